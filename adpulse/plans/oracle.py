@@ -1,7 +1,61 @@
-"""DuckDB SQL stating what the queries return, for comparing results in tests."""
+"""DuckDB SQL stating what the queries return, keyed by query name.
+
+The SQL runs over views named after the landing tables and is used by the tests
+to compare results; queries whose output is open (wording, write times,
+estimates) have no entry.
+"""
 
 from __future__ import annotations
 
+from adpulse.plans import kpi_sql as k
+from adpulse.plans import loading_sql as l
+
 
 def all_sql() -> dict[str, str]:
-    return {}
+    out = {
+        "landing_header_check": l.LANDING_HEADER_CHECK_SQL,
+        "landing_row_validation": l.LANDING_ROW_VALIDATION_SQL,
+        "load_ledger": l.LOAD_LEDGER_SQL,
+        "raw_ad_load": l.RAW_AD_LOAD_SQL,
+        "raw_payment_load": l.RAW_PAYMENT_LOAD_SQL,
+        "load_restart_resume": l.UNIT_ROW_COUNTS_SQL,
+        "streaming_raw_append": l.UNIT_ROW_COUNTS_SQL,
+        "ad_daily_agg": k.AD_DAILY_AGG_SQL,
+        "payment_daily_agg": k.PAYMENT_DAILY_AGG_SQL,
+        "join_daily": k.JOIN_DAILY_SQL,
+        "kpi_rates": k.KPI_RATES_SQL,
+        "daily_campaign_kpi": k.DAILY_CAMPAIGN_KPI_SQL,
+        "rebuild_mart": k.DAILY_CAMPAIGN_KPI_SQL,
+        "streaming_campaign_kpi": k.DAILY_CAMPAIGN_KPI_SQL,
+        "mart_day_upsert": k.MART_DAY_UPSERT_SQL,
+        "weekly_campaign_kpi": k.WEEKLY_CAMPAIGN_KPI_SQL,
+        "campaign_period_summary": k.CAMPAIGN_PERIOD_SUMMARY_SQL,
+        "mart_raw_reconciliation": k.MART_RAW_RECONCILIATION_SQL,
+        "dq_row_counts": k.DQ_ROW_COUNTS_SQL,
+        "dq_duplicate_keys": k.DQ_DUPLICATE_KEYS_SQL,
+        "dq_fail_rate": k.DQ_FAIL_RATE_SQL,
+        "dq_score": k.DQ_SCORE_SQL,
+        "daily_batch_run": k.DAILY_BATCH_RUN_SQL,
+        "backfill_days_run": k.BACKFILL_DAYS_RUN_SQL,
+        "export_feed_csv": k.EXPORT_FEED_CSV_SQL,
+        "repeated_landing_rows": k.REPEATED_LANDING_ROWS_SQL,
+        "order_id_repeats": k.ORDER_ID_REPEATS_SQL,
+        "late_deliveries": k.LATE_DELIVERIES_SQL,
+        "redelivered_files": k.REDELIVERED_FILES_SQL,
+        "daily_totals": k.DAILY_TOTALS_SQL,
+        "previous_day": k.PREVIOUS_DAY_SQL,
+        "trailing_7d_avg": k.TRAILING_7D_AVG_SQL,
+        "kpi_change": k.KPI_CHANGE_SQL,
+        "campaign_day_vs_prior": k.CAMPAIGN_DAY_VS_PRIOR_SQL,
+        "campaign_revenue_rank_daily": k.CAMPAIGN_REVENUE_RANK_DAILY_SQL,
+        "mart_slice": k.MART_SLICE_SQL,
+        "roas_top_n": k.ROAS_TOP_N_SQL,
+        "payment_fail_reasons": k.PAYMENT_FAIL_REASONS_SQL,
+        "device_country_kpi": k.DEVICE_COUNTRY_KPI_SQL,
+        "hourly_event_profile": k.HOURLY_EVENT_PROFILE_SQL,
+        "campaign_daily_reach": k.CAMPAIGN_DAILY_REACH_SQL,
+        "streaming_payment_fail_rate": k.STREAMING_PAYMENT_FAIL_RATE_SQL,
+        "streaming_hourly_event_counts": k.STREAMING_HOURLY_EVENT_COUNTS_SQL,
+        "date_seeds": k.DATE_SEEDS_SQL,
+    }
+    return out
