@@ -138,10 +138,10 @@ class DeliveryLoader:
         old_decision = old.groupBy(*UNIT).agg(
             F.first("ad_batch_id").alias("old_ad"), F.first("payment_batch_id").alias("old_pay")
         )
-        history = old.select(*fresh.columns).unionByName(fresh)
-        decision = ledger_ops.decide_pairs(history)
-        decision = _materialise(decision)
-        diff = decision.join(old_decision, UNIT, "left")
+        # The state is rewritten at the end, so nothing below may still read it lazily.
+        history = _materialise(old.select(*fresh.columns).unionByName(fresh))
+        decision = _materialise(ledger_ops.decide_pairs(history))
+        diff = _materialise(decision.join(old_decision, UNIT, "left"))
         ad_changed = diff.where(F.col("ad_batch_id").isNotNull() & ~F.col("ad_batch_id").eqNullSafe(F.col("old_ad")))
         pay_changed = diff.where(F.col("payment_batch_id").isNotNull() & ~F.col("payment_batch_id").eqNullSafe(F.col("old_pay")))
 
