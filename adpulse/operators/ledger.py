@@ -28,9 +28,12 @@ _ORDER = ["arrived_at", "batch_id"]
 
 
 def _real_date(text: Column) -> Column:
-    """True when the text is a real calendar date written yyyy-MM-dd."""
-    parsed = F.try_to_date(text, "yyyy-MM-dd")
-    return text.rlike(DATE_TEXT) & parsed.isNotNull() & (F.date_format(parsed, "yyyy-MM-dd") == text)
+    """True when the text is a real calendar date written yyyy-MM-dd.
+
+    The shape is checked by regex; Spark's date cast then rejects impossible
+    days such as 2026-02-30, so no formatter round trip is needed.
+    """
+    return text.rlike(DATE_TEXT) & text.try_cast("date").isNotNull()
 
 
 def header_names(header: Column) -> Column:
@@ -62,23 +65,39 @@ def header_check(batches: DataFrame) -> DataFrame:
     )
 
 
-def _field_problems(feed: str) -> Column:
-    """Array of (column_name, value, problem) for the failing fields of one row."""
+def _field_problems(feed: str) -> list[Column]:
+    """One problem column per checked field (NULL when the field is fine).
+
+    Most rows carry their file's day, and the day was checked once per file, so
+    the date checks only run in full on rows whose day differs.
+    """
     day = F.col("event_date")
+    same_day = (day == F.col("file_day")) & F.col("file_day_ok")
     date_problem = (
-        F.when(day.isNull(), F.lit("no_date"))
+        F.when(same_day, F.lit(None).cast("string"))
+        .when(day.isNull(), F.lit("no_date"))
         .when(~_real_date(day), F.lit("bad_date"))
         .when(day != F.col("file_day"), F.lit("other_day"))
     )
     ts = F.col("event_ts")
-    ts_ok = ts.rlike(TIMESTAMP_TEXT) & _real_date(F.regexp_extract(ts, TIMESTAMP_TEXT, 1))
-    checks = [("event_date", date_problem), ("event_ts", F.when(ts.isNotNull() & ~ts_ok, F.lit("bad_timestamp")))]
+    ts_day = F.substring(ts, 1, 10)
+    ts_ok = ts.rlike(TIMESTAMP_TEXT) & ((ts_day == F.col("file_day")) & F.col("file_day_ok") | _real_date(ts_day))
+    problems = [
+        date_problem.alias("p_event_date"),
+        F.when(ts.isNotNull() & ~ts_ok, F.lit("bad_timestamp")).alias("p_event_ts"),
+    ]
     for name in schemas.NUMBER_COLUMNS[feed]:
         c = F.col(name)
-        checks.append((name, F.when(c.isNotNull() & ~c.rlike(NUMBER_TEXT), F.lit("bad_number"))))
+        problems.append(F.when(c.isNotNull() & ~c.rlike(NUMBER_TEXT), F.lit("bad_number")).alias(f"p_{name}"))
+    return problems
+
+
+def _problem_items(feed: str) -> Column:
+    """Array of (column_name, value, problem) for the failing fields of one row."""
+    names = ["event_date", "event_ts"] + schemas.NUMBER_COLUMNS[feed]
     items = [
-        F.when(problem.isNotNull(), F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value"), problem.alias("problem")))
-        for name, problem in checks
+        F.when(F.col(f"p_{n}").isNotNull(), F.struct(F.lit(n).alias("column_name"), F.col(n).alias("value"), F.col(f"p_{n}").alias("problem")))
+        for n in names
     ]
     return F.filter(F.array(*items), lambda x: x.isNotNull())
 
@@ -86,7 +105,9 @@ def _field_problems(feed: str) -> Column:
 def _rows_with_day(landing: Landing, feed: str, checked: DataFrame) -> DataFrame:
     rows = landing.rows(feed)
     columns = ["batch_id", "event_date", "event_ts"] + schemas.NUMBER_COLUMNS[feed]
-    meta = checked.where((F.col("feed") == feed) & F.col("header_ok")).select("batch_id", "file_day")
+    meta = checked.where((F.col("feed") == feed) & F.col("header_ok")).select(
+        "batch_id", "file_day", _real_date(F.col("file_day")).alias("file_day_ok")
+    )
     return rows.select(*columns).join(meta, "batch_id")
 
 
@@ -97,8 +118,11 @@ def row_problems(landing: Landing, checked: DataFrame | None = None) -> DataFram
     parts = []
     for feed in (schemas.AD_FEED, schemas.PAYMENT_FEED):
         rows = _rows_with_day(landing, feed, checked)
+        flagged = rows.select("*", *_field_problems(feed))
+        problem_cols = [c for c in flagged.columns if c.startswith("p_")]
+        any_problem = F.coalesce(*[F.col(c) for c in problem_cols]).isNotNull()
         parts.append(
-            rows.select("batch_id", F.lit(feed).alias("feed"), F.inline(_field_problems(feed)))
+            flagged.where(any_problem).select("batch_id", F.lit(feed).alias("feed"), F.inline(_problem_items(feed)))
         )
     return parts[0].unionByName(parts[1])
 
