@@ -127,14 +127,29 @@ def row_problems(landing: Landing, checked: DataFrame | None = None) -> DataFram
     return parts[0].unionByName(parts[1])
 
 
+def batch_row_checks(landing: Landing, checked: DataFrame | None = None) -> DataFrame:
+    """Per delivery with an ok header: its number of data rows and whether any
+    field fails. One pass over the rows, reduced per batch on the map side."""
+    checked = header_check(landing.batches) if checked is None else checked
+    parts = []
+    for feed in (schemas.AD_FEED, schemas.PAYMENT_FEED):
+        flagged = _rows_with_day(landing, feed, checked).select("batch_id", *_field_problems(feed))
+        problem_cols = [c for c in flagged.columns if c.startswith("p_")]
+        bad = F.coalesce(*[F.col(c) for c in problem_cols]).isNotNull()
+        parts.append(flagged.select("batch_id", bad.alias("bad")))
+    rows = parts[0].unionByName(parts[1])
+    return rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"), F.max("bad").alias("has_bad_rows"))
+
+
 def delivery_validity(landing: Landing, checked: DataFrame | None = None) -> DataFrame:
-    """One row per delivery with ``valid``: header ok and no failing field."""
+    """One row per delivery with ``valid`` (header ok and no failing field) and
+    ``rows`` (data rows, counted for deliveries with an ok header)."""
     checked = header_check(landing.batches) if checked is None else checked
-    bad = row_problems(landing, checked).select("batch_id").distinct().withColumn("has_bad_rows", F.lit(True))
     return (
         landing.batches.join(checked.select("batch_id", "header_ok"), "batch_id")
-        .join(bad, "batch_id", "left")
-        .withColumn("valid", F.col("header_ok") & F.col("has_bad_rows").isNull())
+        .join(batch_row_checks(landing, checked), "batch_id", "left")
+        .withColumn("valid", F.col("header_ok") & ~F.coalesce(F.col("has_bad_rows"), F.lit(False)))
+        .withColumn("rows", F.coalesce(F.col("rows"), F.lit(0).cast("bigint")))
         .drop("has_bad_rows")
     )
 
@@ -189,16 +204,15 @@ def _typed_ts(col: Column) -> Column:
     return F.regexp_replace(col, "T", " ").try_cast("timestamp_ntz")
 
 
-def loaded_rows(rows: DataFrame, loaded_batch_ids: DataFrame, feed: str, keep_batch: bool = False) -> DataFrame:
-    """Typed rows of the loaded deliveries of one feed.
+def typed_rows(rows: DataFrame, feed: str, extra: list[str] | None = None) -> DataFrame:
+    """Delivered text rows of one feed as typed raw rows.
 
-    ``loaded_batch_ids`` holds one ``batch_id`` column. Text columns are kept as
-    delivered; timestamps and numbers are cast. Loaded deliveries were validated,
-    so every cast succeeds on them; the casts are still ``try_cast`` because the
-    optimizer may push a filter on a cast column below the join that picks the
-    loaded deliveries, where it also meets rows of refused ones.
+    Text columns are kept as delivered; timestamps and numbers are cast. The
+    rows come from validated deliveries, so every cast succeeds on them; the
+    casts are still ``try_cast`` because the optimizer may push a filter on a
+    cast column below the join that picks the loaded deliveries, where it also
+    meets rows of refused ones.
     """
-    picked = rows.join(loaded_batch_ids, "batch_id", "left_semi")
     out = []
     for name in schemas.REQUIRED_COLUMNS[feed]:
         c = F.col(name)
@@ -207,9 +221,14 @@ def loaded_rows(rows: DataFrame, loaded_batch_ids: DataFrame, feed: str, keep_ba
         elif name in schemas.NUMBER_COLUMNS[feed]:
             c = c.try_cast("double")
         out.append(c.alias(name))
-    if keep_batch:
-        out = [F.col("batch_id")] + out
-    return picked.select(*out)
+    return rows.select(*out, *(extra or []))
+
+
+def loaded_rows(rows: DataFrame, loaded_batch_ids: DataFrame, feed: str, keep_batch: bool = False) -> DataFrame:
+    """Typed rows of the loaded deliveries of one feed; ``loaded_batch_ids``
+    holds one ``batch_id`` column."""
+    picked = rows.join(loaded_batch_ids, "batch_id", "left_semi")
+    return typed_rows(picked, feed, ["batch_id"] if keep_batch else None)
 
 
 def raw_ad_rows(landing: Landing, ledger: DataFrame, keep_batch: bool = False) -> DataFrame:

@@ -21,13 +21,15 @@ grows with the number of files, not with the number of rows.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse import schemas
 from adpulse.operators import ledger as ledger_ops
 from adpulse.operators import mart as mart_ops
-from adpulse.session import ensure_checkpoint_dir
 from adpulse.sources.landing import Landing
 from adpulse.sources.tables import Store, overwrite_partitions, read_partitioned
 
@@ -63,6 +65,10 @@ class DeliveryLoader:
     def state_path(self) -> str:
         return self.store.path("state", "deliveries")
 
+    @property
+    def work_path(self) -> str:
+        return self.store.path("state", "work")
+
     def partial_path(self, name: str) -> str:
         return self.store.path("state", "partials", name)
 
@@ -123,25 +129,20 @@ class DeliveryLoader:
             ad_rows=landing.ad_rows.join(new.select("batch_id"), "batch_id", "left_semi"),
             payment_rows=landing.payment_rows.join(new.select("batch_id"), "batch_id", "left_semi"),
         )
-        validity = ledger_ops.delivery_validity(sub, checked)
-        sizes = sub.ad_rows.select("batch_id").unionByName(sub.payment_rows.select("batch_id")).groupBy("batch_id").agg(
-            F.count(F.lit(1)).alias("rows")
-        )
-        fresh = validity.join(sizes, "batch_id", "left").select(
-            "batch_id", "feed", "file_name", "file_day", "shard", "header", "arrived_at", "header_ok", "valid",
-            F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"),
+        fresh = ledger_ops.delivery_validity(sub, checked).select(
+            "batch_id", "feed", "file_name", "file_day", "shard", "header", "arrived_at", "header_ok", "valid", "rows",
         )
         # Validated once; the result drives every step below.
-        fresh = _materialise(fresh)
+        fresh = _materialise(fresh, self.work_path)
         days = fresh.select("file_day").distinct()
         old = self.state().join(days, "file_day", "left_semi")
         old_decision = old.groupBy(*UNIT).agg(
             F.first("ad_batch_id").alias("old_ad"), F.first("payment_batch_id").alias("old_pay")
         )
         # The state is rewritten at the end, so nothing below may still read it lazily.
-        history = _materialise(old.select(*fresh.columns).unionByName(fresh))
-        decision = _materialise(ledger_ops.decide_pairs(history))
-        diff = _materialise(decision.join(old_decision, UNIT, "left"))
+        history = _materialise(old.select(*fresh.columns).unionByName(fresh), self.work_path)
+        diff = _materialise(ledger_ops.decide_pairs(history).join(old_decision, UNIT, "left"), self.work_path)
+        decision = diff.drop("old_ad", "old_pay")
         ad_changed = diff.where(F.col("ad_batch_id").isNotNull() & ~F.col("ad_batch_id").eqNullSafe(F.col("old_ad")))
         pay_changed = diff.where(F.col("payment_batch_id").isNotNull() & ~F.col("payment_batch_id").eqNullSafe(F.col("old_pay")))
 
@@ -165,10 +166,17 @@ class DeliveryLoader:
     def _replace_units(self, rows: DataFrame, changed: DataFrame, id_col: str, old_col: str, feed: str, history: DataFrame) -> None:
         """Replaces the raw (and partial) partitions of the changed units of one feed."""
         ids = changed.select(F.col(id_col).alias("batch_id"), "shard")
-        typed = ledger_ops.loaded_rows(rows, ids.select("batch_id"), feed, keep_batch=True).join(ids, "batch_id").drop("batch_id")
+        # Group the picked rows by unit once, right after the load join (a loaded
+        # row's event_date is its file_day): the casts, the raw write and the
+        # per-unit partial aggregates then all run on that partitioning, and
+        # adaptive execution splits a unit that holds a large share of rows.
+        picked = rows.join(ids, "batch_id").hint("rebalance", "event_date", "shard")
+        typed = ledger_ops.typed_rows(picked, feed, ["shard"])
+        # The raw table and the partials are written from the same rows; keep
+        # them (spilling to disk) instead of re-reading and re-casting the text.
+        typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
         path = self.store.raw_ads if feed == schemas.AD_FEED else self.store.raw_payments
-        columns = schemas.REQUIRED_COLUMNS[feed]
-        overwrite_partitions(typed.select(*columns, "shard"), path, ["event_date", "shard"])
+        overwrite_partitions(typed, path, ["event_date", "shard"], rebalance=False)
         if self.partials:
             if feed == schemas.AD_FEED:
                 overwrite_partitions(_ad_partials(typed), self.partial_path("ad"), ["event_date", "shard"])
@@ -185,6 +193,7 @@ class DeliveryLoader:
         for unit in empties:
             for table, schema in tables:
                 _clear_partition(self.spark, table, schema, {"event_date": unit["file_day"], "shard": unit["shard"]})
+        typed.unpersist()
 
     def _refresh_mart(self, days: DataFrame) -> None:
         """Recomputes the mart rows of ``days`` from the partial aggregates."""
@@ -200,11 +209,13 @@ class DeliveryLoader:
                 _clear_partition(self.spark, self.store.mart, schemas.MART_SCHEMA, {"event_date": row["event_date"].isoformat()})
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    """Computes a small intermediate result once into the shared checkpoint
-    folder, cutting the lineage so later steps do not re-run validation."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _materialise(df: DataFrame, folder: str) -> DataFrame:
+    """Computes an intermediate result once into a new folder of the store (on
+    the shared file system) and reads it back, cutting the lineage so later
+    steps neither re-run validation nor read tables that are being rewritten."""
+    path = f"{folder}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _clear_partition(spark: SparkSession, table: str, schema: str, spec: dict) -> None:

@@ -70,10 +70,18 @@ def _reorder_partition(ddl: str, parts: tuple[str, ...] = ("event_date", "shard"
     return ", ".join(head + tail)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replaces exactly the partitions present in ``df``; others are untouched."""
+def by_partition(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Groups rows by output partition before a partitioned write, so each
+    partition becomes few files. A rebalance lets adaptive execution split a
+    partition that holds a large share of the rows and merge small ones."""
+    return df.hint("rebalance", *partition_by)
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], rebalance: bool = True) -> None:
+    """Replaces exactly the partitions present in ``df``; others are untouched.
+    Pass ``rebalance=False`` when the rows are already grouped by partition."""
     (
-        df.write.mode("overwrite")
+        (by_partition(df, partition_by) if rebalance else df).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -82,7 +90,12 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
 
 def overwrite_all(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replaces the whole table, including partitions that no longer have rows."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    (
+        by_partition(df, partition_by).write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
