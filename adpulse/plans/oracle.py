@@ -7,6 +7,8 @@ estimates) have no entry.
 
 from __future__ import annotations
 
+from adpulse.plans import audit_sql as a
+from adpulse.plans import insights_sql as i
 from adpulse.plans import kpi_sql as k
 from adpulse.plans import loading_sql as l
 
@@ -57,5 +59,18 @@ def all_sql() -> dict[str, str]:
         "streaming_payment_fail_rate": k.STREAMING_PAYMENT_FAIL_RATE_SQL,
         "streaming_hourly_event_counts": k.STREAMING_HOURLY_EVENT_COUNTS_SQL,
         "date_seeds": k.DATE_SEEDS_SQL,
+        "insight_headline": i.INSIGHT_HEADLINE_SQL,
+        "insight_risk": i.INSIGHT_RISK_SQL,
+        "latest_insight": i.LATEST_INSIGHT_SQL,
+        "risk_level_history": i.RISK_LEVEL_HISTORY_SQL,
+        "insight_store_run": i.INSIGHT_STORE_RUN_SQL,
+        "write_insight_reports": i.WRITE_INSIGHT_REPORTS_SQL,
+        "sql_extract": a.SQL_EXTRACT_SQL,
+        "sql_policy_audit": a.SQL_POLICY_AUDIT_SQL,
+        "sql_policy_audit_strict": a.SQL_POLICY_AUDIT_STRICT_SQL,
+        "sql_column_audit": a.SQL_COLUMN_AUDIT_SQL,
+        "sql_limit_rewrite": a.SQL_LIMIT_REWRITE_SQL,
+        "audit_reason_summary": a.AUDIT_REASON_SUMMARY_SQL,
+        "query_log_audit_run": a.QUERY_LOG_AUDIT_RUN_SQL,
     }
     return out

@@ -3,7 +3,7 @@ smallest tables and on the copy with nulls, repeats and repeated keys."""
 
 import pytest
 
-from adpulse.plans import audit, kpi, loading, oracle, quality, runs, serving, streams, trends, seeds
+from adpulse.plans import audit, insights, kpi, loading, oracle, quality, runs, seeds, serving, streams, trends
 from tests.compare import assert_same, duck
 
 QUERIES = {
@@ -46,6 +46,19 @@ QUERIES = {
     "backfill_days_run": runs.backfill_days_run,
     "daily_batch_run": runs.daily_batch_run,
     "streaming_campaign_kpi": streams.streaming_campaign_kpi,
+    "insight_headline": insights.insight_headline,
+    "insight_risk": insights.insight_risk,
+    "latest_insight": runs.latest_insight,
+    "risk_level_history": runs.risk_level_history,
+    "insight_store_run": runs.insight_store_run,
+    "write_insight_reports": runs.write_insight_reports,
+    "sql_extract": audit.sql_extract,
+    "sql_policy_audit": audit.sql_policy_audit,
+    "sql_policy_audit_strict": audit.sql_policy_audit_strict,
+    "sql_column_audit": audit.sql_column_audit,
+    "sql_limit_rewrite": audit.sql_limit_rewrite,
+    "audit_reason_summary": audit.audit_reason_summary,
+    "query_log_audit_run": audit.query_log_audit_run,
 }
 ORDERED = {"mart_slice"}
 
