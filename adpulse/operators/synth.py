@@ -1,0 +1,159 @@
+"""Test tables at any scale, generated on the executors.
+
+Every random draw is a hash of (day seed, row number, field name) mapped to
+[0, 1), so the rows do not depend on how Spark partitions the work. Rows are
+produced by ``spark.range`` over all days at once and matched to their day by
+an equi-join on the day index; no cross join and no per-day driver loop.
+
+Distributions follow the daily traffic of the application: event kinds 88% /
+10% / 2%, twenty campaigns, four hundred ads, gamma-distributed click cost and
+conversion revenue, payments for 60% of conversions (at least 300 a day) with a
+6% failure rate. Values differ from any other generator; rates match.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from adpulse import schemas
+
+ADS_PER_DAY = 20000
+CAMPAIGNS = 20
+ADS = 400
+MAX_USER = 199999
+# (label, probability) of each categorical field.
+EVENT_TYPES = [("impression", 0.88), ("click", 0.10), ("conversion", 0.02)]
+DEVICES = [("iOS", 0.45), ("Android", 0.45), ("Web", 0.10)]
+COUNTRIES = [("KR", 0.55), ("JP", 0.20), ("US", 0.10), ("SG", 0.10), ("TW", 0.05)]
+FAIL_REASONS = ["timeout", "insufficient_funds", "3ds_failed"]
+# (shape, scale) of the gamma draws.
+CLICK_COST = (2, 0.3)
+CONVERSION_REVENUE = (4, 3.0)
+PAYMENT_AMOUNT = (3, 10.0)
+PAYMENT_SHARE, MIN_PAYMENTS, FAIL_RATE = 0.6, 300, 0.06
+ANOMALY_CAMPAIGN, ANOMALY_REVENUE_FACTOR, ANOMALY_FAIL_RATE = "C007", 0.15, 0.25
+
+_TWO53 = float(1 << 53)
+
+
+def uniform(seed: Column, row: Column, field: str) -> Column:
+    """A draw in [0, 1) fixed by (seed, row, field)."""
+    return F.pmod(F.xxhash64(seed, row, F.lit(field)), F.lit(1 << 53)).cast("double") / _TWO53
+
+
+def pick(u: Column, choices: list[tuple[str, float]]) -> Column:
+    """The label whose cumulative probability band holds ``u``."""
+    out, edge = None, 0.0
+    for label, p in choices[:-1]:
+        edge += p
+        out = (F.when(u < edge, F.lit(label)) if out is None else out.when(u < edge, F.lit(label)))
+    return out.otherwise(F.lit(choices[-1][0]))
+
+
+def gamma(seed: Column, row: Column, field: str, shape: int, scale: float) -> Column:
+    """Gamma(shape, scale) for a whole shape: minus scale times the sum of the
+    logs of ``shape`` uniform draws in (0, 1]."""
+    logs = [F.log(F.lit(1.0) - uniform(seed, row, f"{field}{i}")) for i in range(shape)]
+    total = logs[0]
+    for term in logs[1:]:
+        total = total + term
+    return -scale * total
+
+
+def _second_of_day(day: Column, seed: Column, row: Column, field: str) -> Column:
+    secs = F.floor(uniform(seed, row, field) * 86400).cast("int")
+    return F.timestamp_add("SECOND", secs, F.to_timestamp_ntz(F.concat(day, F.lit(" 00:00:00"))))
+
+
+def _indexed(days: DataFrame) -> DataFrame:
+    return days.select("event_date", "seed", (F.row_number().over(Window.orderBy("event_date")) - 1).alias("day_idx"))
+
+
+def synth_ad_events(spark: SparkSession, days: DataFrame, rows: int = ADS_PER_DAY, anomaly: bool = False) -> DataFrame:
+    """``rows`` ad events for each day of ``days`` (event_date string, seed bigint),
+    in the raw ad schema."""
+    n_days = days.count()
+    ids = spark.range(n_days * rows).select(
+        (F.col("id") / rows).cast("long").alias("day_idx"), (F.col("id") % rows).alias("row")
+    )
+    base = ids.join(_indexed(days), "day_idx")
+    s, r = F.col("seed"), F.col("row")
+    kind = pick(uniform(s, r, "event_type"), EVENT_TYPES)
+    campaign = F.format_string("C%03d", (F.floor(uniform(s, r, "campaign") * CAMPAIGNS) + 1).cast("int"))
+    revenue = F.when(kind == "conversion", gamma(s, r, "revenue", *CONVERSION_REVENUE)).otherwise(F.lit(0.0))
+    if anomaly:
+        revenue = F.when(campaign == ANOMALY_CAMPAIGN, revenue * ANOMALY_REVENUE_FACTOR).otherwise(revenue)
+    return base.select(
+        "event_date",
+        _second_of_day(F.col("event_date"), s, r, "event_ts").alias("event_ts"),
+        kind.alias("event_type"),
+        campaign.alias("campaign_id"),
+        F.format_string("A%04d", (F.floor(uniform(s, r, "ad") * ADS) + 1).cast("int")).alias("ad_id"),
+        (F.floor(uniform(s, r, "user") * MAX_USER) + 1).cast("long").cast("string").alias("user_id"),
+        pick(uniform(s, r, "device"), DEVICES).alias("device_os"),
+        pick(uniform(s, r, "country"), COUNTRIES).alias("country"),
+        F.when(kind == "click", gamma(s, r, "cost", *CLICK_COST)).otherwise(F.lit(0.0)).alias("cost"),
+        revenue.alias("revenue"),
+    )
+
+
+def synth_payment_events(spark: SparkSession, days: DataFrame, ads: DataFrame, anomaly: bool = False) -> DataFrame:
+    """max(floor(0.6 x conversions), 300) payments for each day, in the raw
+    payment schema; campaign and user are drawn independently of the ads."""
+    per_day = ads.groupBy("event_date").agg(F.count_if(F.col("event_type") == "conversion").alias("conv"))
+    counts = per_day.select(
+        "event_date", F.greatest(F.floor(F.col("conv") * PAYMENT_SHARE).cast("long"), F.lit(MIN_PAYMENTS)).alias("m")
+    )
+    indexed = _indexed(days).join(counts, "event_date")
+    most = indexed.agg(F.max("m")).first()[0] or 0
+    n_days = days.count()
+    ids = spark.range(n_days * most).select(
+        (F.col("id") / F.lit(most)).cast("long").alias("day_idx"), (F.col("id") % F.lit(most)).alias("row")
+    )
+    base = ids.join(indexed, "day_idx").where(F.col("row") < F.col("m"))
+    s, r = F.col("seed"), F.col("row")
+    campaign = F.format_string("C%03d", (F.floor(uniform(s, r, "pay_campaign") * CAMPAIGNS) + 1).cast("int"))
+    fail_p = F.when(campaign == ANOMALY_CAMPAIGN, ANOMALY_FAIL_RATE).otherwise(FAIL_RATE) if anomaly else F.lit(FAIL_RATE)
+    failed = uniform(s, r, "status") < fail_p
+    reason = pick(uniform(s, r, "fail_reason"), [(x, 1.0 / len(FAIL_REASONS)) for x in FAIL_REASONS])
+    return base.select(
+        "event_date",
+        _second_of_day(F.col("event_date"), s, r, "pay_ts").alias("event_ts"),
+        F.format_string("O%s%06d", F.regexp_replace("event_date", "-", ""), r).alias("order_id"),
+        (F.floor(uniform(s, r, "pay_user") * MAX_USER) + 1).cast("long").cast("string").alias("user_id"),
+        campaign.alias("campaign_id"),
+        F.round(gamma(s, r, "amount", *PAYMENT_AMOUNT), 2).alias("amount"),
+        F.lit("KRW").alias("currency"),
+        F.when(failed, F.lit("failed")).otherwise(F.lit("success")).alias("status"),
+        F.when(failed, reason).alias("fail_reason"),
+    )
+
+
+def inject_anomaly(ads: DataFrame, payments: DataFrame, campaign: str = ANOMALY_CAMPAIGN) -> tuple[DataFrame, DataFrame]:
+    """Cuts the campaign's conversion revenue to 15% and raises its payment
+    failure rate from 6% to 25%: each success turns into a failure with
+    probability 0.19 / 0.94, drawn from a hash of the order id."""
+    hit = F.col("campaign_id") == campaign
+    ads_out = ads.withColumn(
+        "revenue", F.when(hit & (F.col("event_type") == "conversion"), F.col("revenue") * ANOMALY_REVENUE_FACTOR).otherwise(F.col("revenue"))
+    )
+    flip_p = (ANOMALY_FAIL_RATE - FAIL_RATE) / (1 - FAIL_RATE)
+    seed = F.xxhash64(F.col("order_id"), F.col("event_date"))
+    flip = hit & (F.col("status") == "success") & (uniform(seed, F.lit(0), "anomaly") < flip_p)
+    reason = pick(uniform(seed, F.lit(0), "anomaly_reason"), [(x, 1.0 / len(FAIL_REASONS)) for x in FAIL_REASONS])
+    pays_out = payments.withColumn("fail_reason", F.when(flip, reason).otherwise(F.col("fail_reason"))).withColumn(
+        "status", F.when(flip, F.lit("failed")).otherwise(F.col("status"))
+    )
+    return ads_out, pays_out
+
+
+def as_landing_rows(rows: DataFrame, feed: str, batch_id: Column) -> DataFrame:
+    """Typed rows as delivered text rows of one delivery per day."""
+    text = []
+    for c in schemas.REQUIRED_COLUMNS[feed]:
+        col = F.col(c)
+        if c == "event_ts":
+            col = F.date_format(col, "yyyy-MM-dd HH:mm:ss")
+        text.append(col.cast("string").alias(c))
+    return rows.select(batch_id.alias("batch_id"), *text)

@@ -1,0 +1,64 @@
+"""Generated test tables: target rates, payment counts and independence from partitioning."""
+
+from pyspark.sql import functions as F
+
+from adpulse.operators import synth
+from adpulse.plans.seeds import day_seed
+
+
+def _days(spark, n=3):
+    days = spark.createDataFrame([(f"2026-02-{d:02d}",) for d in range(16, 16 + n)], "event_date string")
+    return days.select("event_date", day_seed(F.col("event_date")).alias("seed"))
+
+
+def test_seed_of_a_day(spark):
+    row = spark.createDataFrame([("2026-02-19",)], "d string").select(day_seed(F.col("d"))).first()
+    assert row[0] == 24943
+
+
+def test_ad_rates_and_ranges(spark):
+    ads = synth.synth_ad_events(spark, _days(spark), rows=20000)
+    stats = ads.agg(
+        F.count(F.lit(1)), F.avg((F.col("event_type") == "click").cast("double")),
+        F.avg((F.col("event_type") == "conversion").cast("double")), F.avg((F.col("device_os") == "Web").cast("double")),
+        F.avg((F.col("country") == "KR").cast("double")), F.count_distinct("campaign_id"),
+        F.avg(F.when(F.col("event_type") == "click", F.col("cost"))), F.avg(F.when(F.col("event_type") == "conversion", F.col("revenue"))),
+        F.min("event_ts"), F.max("event_ts"),
+    ).first()
+    assert stats[0] == 60000
+    assert abs(stats[1] - 0.10) < 0.01 and abs(stats[2] - 0.02) < 0.004
+    assert abs(stats[3] - 0.10) < 0.01 and abs(stats[4] - 0.55) < 0.015
+    assert stats[5] == 20
+    assert abs(stats[6] - 0.6) < 0.05 and abs(stats[7] - 12.0) < 1.2
+    assert str(stats[8]).startswith("2026-02-16") and str(stats[9]).startswith("2026-02-18")
+
+
+def test_payments_count_and_failure_rate(spark):
+    days = _days(spark)
+    ads = synth.synth_ad_events(spark, days, rows=20000)
+    pays = synth.synth_payment_events(spark, days, ads)
+    conv = {r.event_date: r.c for r in ads.groupBy("event_date").agg(F.count_if(F.col("event_type") == "conversion").alias("c")).collect()}
+    got = {r.event_date: r.n for r in pays.groupBy("event_date").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert got == {d: max(int(c * 0.6), 300) for d, c in conv.items()}
+    rate = pays.agg(F.avg((F.col("status") == "failed").cast("double"))).first()[0]
+    assert abs(rate - 0.06) < 0.03
+    assert pays.where((F.col("status") == "failed") != F.col("fail_reason").isNotNull()).count() == 0
+
+
+def test_anomaly_raises_failures_and_cuts_revenue(spark):
+    days = _days(spark, 10)
+    ads = synth.synth_ad_events(spark, days, rows=5000)
+    pays = synth.synth_payment_events(spark, days, ads)
+    ads2, pays2 = synth.inject_anomaly(ads, pays)
+    c7 = pays2.where("campaign_id = 'C007'").agg(F.avg((F.col("status") == "failed").cast("double"))).first()[0]
+    assert abs(c7 - 0.25) < 0.08
+    before = ads.where("campaign_id = 'C007'").agg(F.sum("revenue")).first()[0]
+    after = ads2.where("campaign_id = 'C007'").agg(F.sum("revenue")).first()[0]
+    assert abs(after - before * 0.15) < 1e-6 * max(1.0, before)
+
+
+def test_output_does_not_depend_on_partitioning(spark):
+    days = _days(spark, 2)
+    a = synth.synth_ad_events(spark, days, rows=1000)
+    b = synth.synth_ad_events(spark, days.repartition(5), rows=1000).repartition(7)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
