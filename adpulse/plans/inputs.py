@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adpulse.operators import ledger as ledger_ops
 from adpulse.operators import mart as mart_ops
@@ -18,10 +19,17 @@ class Inputs:
 
     spark: SparkSession
     root: str
+    # Optional inclusive (first, last) file_day: only those deliveries are read.
+    days: tuple[str, str] | None = None
 
     @cached_property
     def landing(self) -> Landing:
-        return read_landing(self.spark, self.root)
+        landing = read_landing(self.spark, self.root)
+        if self.days is None:
+            return landing
+        first, last = self.days
+        batches = landing.batches.where(F.col("file_day").between(F.lit(first), F.lit(last)))
+        return Landing(batches, landing.ad_rows, landing.payment_rows)
 
     @cached_property
     def header_check(self) -> DataFrame:
@@ -43,5 +51,14 @@ class Inputs:
     def mart(self) -> DataFrame:
         return mart_ops.daily_campaign_kpi(self.raw_ads, self.raw_payments)
 
+    def mart_between(self, start: str, end: str) -> DataFrame:
+        """The mart rows of [start, end], computed from those days' deliveries
+        only: a unit's load decision depends only on deliveries of its own day,
+        and a loaded row's event_date is its file_day, so nothing else is read.
+        The day range is a plain string range that also reaches the Parquet scan."""
+        ranged = Inputs(self.spark, self.root, (start, end))
+        in_range = F.col("event_date").between(F.lit(start), F.lit(end))
+        return mart_ops.daily_campaign_kpi(ranged.raw_ads.where(in_range), ranged.raw_payments.where(in_range))
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)

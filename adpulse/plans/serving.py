@@ -14,12 +14,13 @@ ROAS_START, ROAS_END = "2026-02-15", "2026-02-19"
 
 def mart_slice(spark: SparkSession, root: str) -> DataFrame:
     """Day, campaign, revenue and ctr for 2026-02-10 to 2026-02-16."""
-    return s.mart_slice(Inputs(spark, root).mart, SLICE_START, SLICE_END, SLICE_COLUMNS, s.ADHOC_MAX_ROWS)
+    mart = Inputs(spark, root).mart_between(SLICE_START, SLICE_END)
+    return s.mart_slice(mart, SLICE_START, SLICE_END, SLICE_COLUMNS, s.ADHOC_MAX_ROWS)
 
 
 def roas_top_n(spark: SparkSession, root: str) -> DataFrame:
     """Top ten campaigns by ROAS for 2026-02-15 to 2026-02-19."""
-    return s.roas_top_n(Inputs(spark, root).mart, ROAS_START, ROAS_END, 10)
+    return s.roas_top_n(Inputs(spark, root).mart_between(ROAS_START, ROAS_END), ROAS_START, ROAS_END, 10)
 
 
 def payment_fail_reasons(spark: SparkSession, root: str) -> DataFrame:

@@ -46,9 +46,9 @@ def test_catalog_tables_are_created_once(spark):
     store = Store(_folder())
     init_tables(spark, store)
     init_tables(spark, store)
-    cols = {c.name: c.dataType for c in spark.catalog.listColumns("daily_campaign_kpi", "mart")}
+    cols = {c.name: c.dataType for c in spark.catalog.listColumns("mart.daily_campaign_kpi")}
     assert set(cols) == set(schemas.MART_COLUMNS)
-    assert spark.catalog.tableExists("ad_events", "raw")
+    assert spark.catalog.tableExists("raw.ad_events")
 
 
 def test_adhoc_runner_refuses_and_caps(spark, tiny):
