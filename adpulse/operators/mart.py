@@ -18,16 +18,19 @@ from adpulse.functions.numbers import rate_or_zero, ratio_or_null
 KEYS = ["event_date", "campaign_id"]
 
 
-def ad_daily_agg(ads: DataFrame) -> DataFrame:
+def ad_daily_agg(ads: DataFrame, with_rows: bool = False) -> DataFrame:
     """Per (day, campaign as stored): exact-label counts and sums of cost and
-    revenue over all rows, NULLs skipped."""
+    revenue over all rows, NULLs skipped. ``with_rows`` adds the group's row
+    count, so per-day row counts need no second pass over the rows."""
     kind = F.col("event_type")
+    extra = [F.count(F.lit(1)).alias("rows")] if with_rows else []
     return ads.groupBy(as_date(F.col("event_date")).alias("event_date"), "campaign_id").agg(
         F.count_if(kind == "impression").alias("impressions"),
         F.count_if(kind == "click").alias("clicks"),
         F.count_if(kind == "conversion").alias("conversions"),
         F.sum("cost").alias("ad_cost"),
         F.sum("revenue").alias("ad_revenue"),
+        *extra,
     )
 
 
@@ -66,7 +69,12 @@ def kpi_rates(joined: DataFrame) -> DataFrame:
 
 def daily_campaign_kpi(ads: DataFrame, payments: DataFrame) -> DataFrame:
     """The KPI mart, one row per joined (day, campaign), 14 columns in mart order."""
-    return kpi_rates(join_daily(ad_daily_agg(ads), payment_daily_agg(payments))).select(*schemas.MART_COLUMNS)
+    return mart_from_aggregates(ad_daily_agg(ads), payment_daily_agg(payments))
+
+
+def mart_from_aggregates(ad_agg: DataFrame, pay_agg: DataFrame) -> DataFrame:
+    """The KPI mart from the two per-(day, campaign) aggregates."""
+    return kpi_rates(join_daily(ad_agg, pay_agg)).select(*schemas.MART_COLUMNS)
 
 
 def weekly_campaign_kpi(mart: DataFrame) -> DataFrame:

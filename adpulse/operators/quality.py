@@ -91,6 +91,26 @@ def dq_checks(ads: DataFrame, payments: DataFrame, mart: DataFrame) -> DataFrame
     )
 
 
+def dq_checks_from_aggregates(ad_agg: DataFrame, pay_agg: DataFrame, mart: DataFrame) -> DataFrame:
+    """The same checks from the per-(day, campaign) aggregates: the ad aggregate
+    carries each group's row count and the payment aggregate's payments_total is
+    one, so the raw rows are not read again. Every raw row lands in a mart row
+    of its own day, so the mart's days span the raw days too."""
+    days = day_span(mart.select("event_date"))
+    ad_rows = ad_agg.groupBy("event_date").agg(F.sum("rows").alias("ad_rows"))
+    pay_rows = pay_agg.groupBy("event_date").agg(F.sum("payments_total").alias("payment_rows"))
+    mart_rows = _per_day_count(mart, "mart_rows", True)
+    zero = F.lit(0).cast("bigint")
+    counts = (
+        days.join(ad_rows, "event_date", "left").join(pay_rows, "event_date", "left").join(mart_rows, "event_date", "left")
+        .select("event_date", *[F.coalesce(F.col(c), zero).alias(c) for c in ("ad_rows", "payment_rows", "mart_rows")])
+    )
+    out = counts.join(dq_duplicate_keys(mart, days), "event_date").join(dq_fail_rate(mart, days), "event_date")
+    return dq_score(out).select(
+        "event_date", "ad_rows", "payment_rows", "mart_rows", "duplicate_keys", "fail_rate", "score"
+    )
+
+
 def dq_report(scored: DataFrame) -> DataFrame:
     """A short Markdown report per day from the scored checks."""
     rate = F.coalesce(fixed(F.col("fail_rate"), 4), F.lit("N/A"))

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from adpulse.operators import ledger as ledger_ops
 from adpulse.operators import mart as mart_ops
+from adpulse.session import new_run_dir
 from adpulse.sources.landing import Landing, read_landing, read_table
+from adpulse.sources.tables import materialise
 
 
 @dataclass
@@ -35,9 +37,16 @@ class Inputs:
     def header_check(self) -> DataFrame:
         return ledger_ops.header_check(self.landing.batches)
 
+    @cached_property
+    def work_dir(self) -> str:
+        return new_run_dir(self.spark, "work")
+
     @cached_property
     def ledger(self) -> DataFrame:
-        return ledger_ops.decide_pairs(ledger_ops.delivery_validity(self.landing, self.header_check))
+        """The load decision, one row per (file_day, shard), computed once per
+        job and written to the shared folder: every branch of a job reads it
+        instead of validating the deliveries again."""
+        return materialise(ledger_ops.decide_pairs(ledger_ops.delivery_validity(self.landing, self.header_check)), self.work_dir)
 
     @cached_property
     def raw_ads(self) -> DataFrame:
@@ -47,9 +56,19 @@ class Inputs:
     def raw_payments(self) -> DataFrame:
         return ledger_ops.raw_payment_rows(self.landing, self.ledger)
 
+    @cached_property
+    def ad_agg(self) -> DataFrame:
+        """Ad aggregate per (day, campaign) with each group's row count, written once."""
+        return materialise(mart_ops.ad_daily_agg(self.raw_ads, with_rows=True), self.work_dir)
+
+    @cached_property
+    def pay_agg(self) -> DataFrame:
+        """Payment aggregate per (day, campaign), written once."""
+        return materialise(mart_ops.payment_daily_agg(self.raw_payments), self.work_dir)
+
     @cached_property
     def mart(self) -> DataFrame:
-        return mart_ops.daily_campaign_kpi(self.raw_ads, self.raw_payments)
+        return mart_ops.mart_from_aggregates(self.ad_agg.drop("rows"), self.pay_agg)
 
     def mart_between(self, start: str, end: str) -> DataFrame:
         """The mart rows of [start, end], computed from those days' deliveries

@@ -12,18 +12,18 @@ PERIOD_START, PERIOD_END = "2026-02-01", "2026-02-28"
 
 def ad_daily_agg(spark: SparkSession, root: str) -> DataFrame:
     """Ad counts and money per day and campaign."""
-    return mart_ops.ad_daily_agg(Inputs(spark, root).raw_ads)
+    return Inputs(spark, root).ad_agg.drop("rows")
 
 
 def payment_daily_agg(spark: SparkSession, root: str) -> DataFrame:
     """Payment counts and successful amount per day and campaign."""
-    return mart_ops.payment_daily_agg(Inputs(spark, root).raw_payments)
+    return Inputs(spark, root).pay_agg
 
 
 def join_daily(spark: SparkSession, root: str) -> DataFrame:
     """Ad and payment aggregates joined on day and campaign, zero-filled."""
     inputs = Inputs(spark, root)
-    return mart_ops.join_daily(mart_ops.ad_daily_agg(inputs.raw_ads), mart_ops.payment_daily_agg(inputs.raw_payments))
+    return mart_ops.join_daily(inputs.ad_agg.drop("rows"), inputs.pay_agg)
 
 
 def kpi_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -32,9 +32,7 @@ def kpi_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_daily_rates(inputs: Inputs) -> DataFrame:
-    return mart_ops.kpi_rates(
-        mart_ops.join_daily(mart_ops.ad_daily_agg(inputs.raw_ads), mart_ops.payment_daily_agg(inputs.raw_payments))
-    )
+    return mart_ops.kpi_rates(mart_ops.join_daily(inputs.ad_agg.drop("rows"), inputs.pay_agg))
 
 
 def daily_campaign_kpi(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,6 @@ grows with the number of files, not with the number of rows.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +30,7 @@ from adpulse import schemas
 from adpulse.operators import ledger as ledger_ops
 from adpulse.operators import mart as mart_ops
 from adpulse.sources.landing import Landing
-from adpulse.sources.tables import Store, overwrite_partitions, read_partitioned
+from adpulse.sources.tables import Store, materialise, overwrite_partitions, read_partitioned
 
 UNIT = ["file_day", "shard"]
 STATE_SCHEMA = (
@@ -210,12 +209,10 @@ class DeliveryLoader:
 
 
 def _materialise(df: DataFrame, folder: str) -> DataFrame:
-    """Computes an intermediate result once into a new folder of the store (on
-    the shared file system) and reads it back, cutting the lineage so later
-    steps neither re-run validation nor read tables that are being rewritten."""
-    path = f"{folder}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Intermediate results are written once to the store and read back, cutting
+    the lineage so later steps neither re-run validation nor read tables that
+    are being rewritten."""
+    return materialise(df, folder)
 
 
 def _clear_partition(spark: SparkSession, table: str, schema: str, spec: dict) -> None:

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adpulse.functions.dates import day_span
 from adpulse.operators import quality as q
 from adpulse.plans.inputs import Inputs
 
 
 def _days(inputs: Inputs) -> DataFrame:
-    return q.check_days(inputs.raw_ads, inputs.raw_payments, inputs.mart)
+    return day_span(inputs.mart.select("event_date"))
 
 
 def dq_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Raw ad, raw payment and mart rows per calendar day."""
-    i = Inputs(spark, root)
-    return q.dq_row_counts(i.raw_ads, i.raw_payments, i.mart)
+    return dq_score(spark, root).select("event_date", "ad_rows", "payment_rows", "mart_rows")
 
 
 def dq_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -33,7 +33,7 @@ def dq_fail_rate(spark: SparkSession, root: str) -> DataFrame:
 def dq_score(spark: SparkSession, root: str) -> DataFrame:
     """All checks and the 0-100 score per calendar day."""
     i = Inputs(spark, root)
-    return q.dq_checks(i.raw_ads, i.raw_payments, i.mart)
+    return q.dq_checks_from_aggregates(i.ad_agg, i.pay_agg, i.mart)
 
 
 def dq_report(spark: SparkSession, root: str) -> DataFrame:

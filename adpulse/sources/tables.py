@@ -98,6 +98,17 @@ def overwrite_all(df: DataFrame, path: str, partition_by: list[str]) -> None:
     )
 
 
+def materialise(df: DataFrame, folder: str) -> DataFrame:
+    """Computes a result once into a new folder under ``folder`` (on the shared
+    file system) and returns it read back: later steps reuse it instead of
+    recomputing its lineage, and a lost executor does not lose it."""
+    import uuid
+
+    path = f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Reads a table written by the functions above. The schema names the
     partition columns too, so their values keep the declared types."""
