@@ -22,6 +22,8 @@ grows with the number of files, not with the number of rows.
 from __future__ import annotations
 
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,8 +147,15 @@ class DeliveryLoader:
         ad_changed = diff.where(F.col("ad_batch_id").isNotNull() & ~F.col("ad_batch_id").eqNullSafe(F.col("old_ad")))
         pay_changed = diff.where(F.col("payment_batch_id").isNotNull() & ~F.col("payment_batch_id").eqNullSafe(F.col("old_pay")))
 
-        self._replace_units(landing.ad_rows, ad_changed, "ad_batch_id", "old_ad", schemas.AD_FEED, history)
-        self._replace_units(landing.payment_rows, pay_changed, "payment_batch_id", "old_pay", schemas.PAYMENT_FEED, history)
+        # The two feeds' writes are independent jobs; submitting them together
+        # lets Spark run their stages side by side on the cluster.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            jobs = [
+                pool.submit(self._replace_units, landing.ad_rows, ad_changed, "ad_batch_id", "old_ad", schemas.AD_FEED, history),
+                pool.submit(self._replace_units, landing.payment_rows, pay_changed, "payment_batch_id", "old_pay", schemas.PAYMENT_FEED, history),
+            ]
+            for job in jobs:
+                job.result()
 
         changed = decision.join(
             ad_changed.select(*UNIT).unionByName(pay_changed.select(*UNIT)).distinct(), UNIT, "left_semi"
@@ -178,10 +187,12 @@ class DeliveryLoader:
         overwrite_partitions(typed, path, ["event_date", "shard"], rebalance=False)
         if self.partials:
             if feed == schemas.AD_FEED:
-                overwrite_partitions(_ad_partials(typed), self.partial_path("ad"), ["event_date", "shard"])
-                overwrite_partitions(_hourly_partials(typed), self.partial_path("hourly"), ["event_date", "shard"])
+                writes = [(_ad_partials(typed), self.partial_path("ad")), (_hourly_partials(typed), self.partial_path("hourly"))]
             else:
-                overwrite_partitions(_payment_partials(typed), self.partial_path("payment"), ["event_date", "shard"])
+                writes = [(_payment_partials(typed), self.partial_path("payment"))]
+            with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+                for job in [pool.submit(overwrite_partitions, df, target, ["event_date", "shard"]) for df, target in writes]:
+                    job.result()
         # A unit whose new file has no rows, replacing stored rows, is cleared here;
         # there is one small job per such unit, which only redeliveries of empty files cause.
         sizes = history.select(F.col("batch_id").alias(id_col), F.col("rows").alias("_rows"))
