@@ -62,3 +62,44 @@ def test_output_does_not_depend_on_partitioning(spark):
     a = synth.synth_ad_events(spark, days, rows=1000)
     b = synth.synth_ad_events(spark, days.repartition(5), rows=1000).repartition(7)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_generated_tables_load_end_to_end(spark):
+    """Generated rows, delivered as one ad and one payment file per day, load
+    whole and give the mart computed directly from them."""
+    import datetime as dt
+    import os
+    import tempfile
+
+    from adpulse import schemas
+    from adpulse.operators import mart
+    from adpulse.plans.loader import DeliveryLoader
+    from adpulse.sources.landing import Landing
+    from adpulse.sources.tables import Store
+
+    days = _days(spark, 2)
+    ads = synth.synth_ad_events(spark, days, rows=2000)
+    pays = synth.synth_payment_events(spark, days, ads)
+    batch = lambda feed: F.xxhash64(F.lit(feed), F.col("event_date"))
+    ad_rows = synth.as_landing_rows(ads, schemas.AD_FEED, batch("ad_events"))
+    pay_rows = synth.as_landing_rows(pays, schemas.PAYMENT_FEED, batch("payment_events"))
+    batches = days.select(
+        F.explode(F.array(F.lit("ad_events"), F.lit("payment_events"))).alias("feed"), "event_date"
+    ).select(
+        F.xxhash64("feed", "event_date").alias("batch_id"), "feed",
+        F.concat("feed", F.lit("_"), F.regexp_replace("event_date", "-", ""), F.lit(".csv")).alias("file_name"),
+        F.col("event_date").alias("file_day"), F.lit(0).alias("shard"),
+        F.when(F.col("feed") == "ad_events", F.lit(",".join(schemas.AD_COLUMNS))).otherwise(F.lit(",".join(schemas.PAYMENT_COLUMNS))).alias("header"),
+        F.lit(dt.datetime(2026, 3, 1)).cast("timestamp_ntz").alias("arrived_at"),
+    )
+    landing = Landing(batches, ad_rows, pay_rows)
+    loader = DeliveryLoader(spark, Store(os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "s")))
+    loader.apply(landing, batches)
+    assert {r.status for r in loader.ledger().collect()} == {"loaded"}
+    expected = mart.daily_campaign_kpi(ads, pays)
+    key = lambda r: tuple(str(x) for x in r)
+    got = sorted(map(tuple, loader.mart().collect()), key=key)
+    want = sorted(map(tuple, expected.collect()), key=key)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert g[:5] == w[:5] and all(abs(a - b) < 1e-6 for a, b in zip(g[5:9], w[5:9])) and g[9:12] == w[9:12]
