@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.operators import insights as ins
-from adpulse.operators import serving as s
 from adpulse.plans.inputs import Inputs
 
 

@@ -217,13 +217,24 @@ def risk_level_history(spark: SparkSession, root: str) -> DataFrame:
     return s.risk_level_history(store_insights(spark, Inputs(spark, root).table("insight_summaries"), fresh_store(spark, "risk_level_history")))
 
 
-def insight_brief_run(spark: SparkSession, root: str) -> DataFrame:
-    """Totals, comparisons and one brief per day over the whole mart, stored."""
-    context = t.kpi_change(t.comparison_context(t.daily_totals(Inputs(spark, root).mart)))
-    out = context.join(ins.insight_prompts(context), "event_date").select(
+def daily_briefs(mart: DataFrame) -> DataFrame:
+    """Totals, changes and the brief of every day with mart rows, in one plan."""
+    context = t.kpi_change(t.comparison_context(t.daily_totals(mart)))
+    return context.join(ins.insight_prompts(context), "event_date").select(
         "event_date", "ad_revenue", "payments_failed", "revenue_vs_yday", "revenue_vs_w7",
         "failed_vs_yday", "failed_vs_w7", "brief",
     )
+
+
+def brief_for_day(mart: DataFrame, day: str) -> DataFrame:
+    """One day's brief. The day is picked after the comparisons, which need the
+    seven days before it; a day without mart rows gives no row."""
+    return daily_briefs(mart).where(F.col("event_date") == F.to_date(F.lit(day)))
+
+
+def insight_brief_run(spark: SparkSession, root: str) -> DataFrame:
+    """Totals, comparisons and one brief per day over the whole mart, stored."""
+    out = daily_briefs(Inputs(spark, root).mart)
     path = fresh_store(spark, "insight_brief_run").path("briefs")
     overwrite_all(out.select(*[c for c in out.columns if c != "event_date"], "event_date"), path, ["event_date"])
     schema = (

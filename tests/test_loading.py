@@ -186,3 +186,55 @@ def test_day_run_twice_is_the_same(spark):
     assert first == second == [(dt.date(2026, 2, 17), 2, 0, 3, 1, 3, 0, 0.0, 100)]
     reports = os.listdir(store.path("reports", "dq"))
     assert [r for r in reports if r.startswith("day=")] == ["day=20260217"]
+
+
+def test_backfill_equals_daily_runs_in_any_order(spark):
+    l = scenario(spark)
+    days = [dt.date(2026, 2, 16), dt.date(2026, 2, 17)]
+    whole = _store()
+    all_days = spark.createDataFrame([(d,) for d in days], "event_date date")
+    full = sorted(tuple(r) for r in run_days(spark, l, whole, all_days).collect())
+    stepwise = _store()
+    rows = []
+    for d in reversed(days):
+        rows += [tuple(r) for r in run_days(spark, l, stepwise, spark.createDataFrame([(d,)], "event_date date")).collect()]
+    assert sorted(rows) == full
+    assert _tables(DeliveryLoader(spark, whole)) == _tables(DeliveryLoader(spark, stepwise))
+
+
+def test_single_day_brief_is_picked_after_comparisons(spark):
+    from adpulse.plans.runs import brief_for_day, daily_briefs
+    from tests.test_mart import ads, payments
+    from adpulse.operators import mart as mart_ops
+
+    m = mart_ops.daily_campaign_kpi(ads(spark), payments(spark))
+    one = brief_for_day(m, "2026-02-19").collect()
+    assert len(one) == 1 and one[0].revenue_vs_w7 == "100.00%"
+    assert one[0] == [r for r in daily_briefs(m).collect() if r.event_date == dt.date(2026, 2, 19)][0]
+    assert brief_for_day(m, "2026-02-17").count() == 0
+
+
+def test_stop_between_data_writes_and_commit_is_redone(spark, monkeypatch):
+    import adpulse.plans.loader as loader_module
+
+    l = scenario(spark)
+    store = _store()
+    real = loader_module.overwrite_partitions
+
+    def fail_on_commit(df, path, partition_by, rebalance=True):
+        if path.endswith("state/deliveries"):
+            raise RuntimeError("stopped before the commit")
+        return real(df, path, partition_by, rebalance)
+
+    monkeypatch.setattr(loader_module, "overwrite_partitions", fail_on_commit)
+    stopped = DeliveryLoader(spark, store)
+    try:
+        stopped.apply(l, l.batches)
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(loader_module, "overwrite_partitions", real)
+    assert stopped.state().count() == 0
+    resume_load(stopped, l)
+    whole = DeliveryLoader(spark, _store())
+    whole.apply(l, l.batches)
+    assert _tables(stopped) == _tables(whole)

@@ -8,7 +8,6 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from adpulse.operators import insights
 from adpulse.plans import quality, runs, serving, trends
 from adpulse.plans.inputs import Inputs
 
