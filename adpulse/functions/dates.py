@@ -12,8 +12,14 @@ def as_date(text: Column) -> Column:
 
 
 def week_start(day: Column) -> Column:
-    """The Monday of the day's week."""
-    return F.date_trunc("week", day).cast("date")
+    """The Monday of the day's week (day arithmetic, no time zone involved)."""
+    return F.date_sub(day, (F.dayofweek(day) + 5) % 7)
+
+
+def hour_start(ts: Column) -> Column:
+    """A timestamp without time zone cut down to its whole hour, from its own
+    fields, so the session time zone (and its clock changes) plays no part."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
 def compact_day(day: Column) -> Column:

@@ -9,7 +9,7 @@ from adpulse.operators import audit as a
 from adpulse.operators import serving as s
 from adpulse.plans.inputs import Inputs
 from adpulse.plans.runs import fresh_store, store_insights, store_mart
-from adpulse.sources.tables import Store, init_tables
+from adpulse.sources.tables import Store, init_tables, read_partitioned
 
 # The page's default question, as a caller would send it: ROAS per campaign.
 DEFAULT_QUESTION_SQL = (
@@ -27,7 +27,9 @@ def register_serving_tables(spark: SparkSession, store: Store) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {schemas.MART_TABLE}")
     init_tables(spark, store)
     spark.sql(f"ALTER TABLE {schemas.MART_TABLE} RECOVER PARTITIONS")
-    spark.read.parquet(store.insights).createOrReplaceTempView(schemas.INSIGHT_TABLE)
+    read_partitioned(spark, store.insights, schemas.INSIGHT_SCHEMA).select(*schemas.INSIGHT_COLUMNS).createOrReplaceTempView(
+        schemas.INSIGHT_TABLE
+    )
     s.latest_insight(spark.table(schemas.INSIGHT_TABLE)).createOrReplaceTempView(schemas.LATEST_INSIGHT_VIEW)
 
 

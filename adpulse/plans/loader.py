@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse import schemas
+from adpulse.functions.dates import hour_start
 from adpulse.operators import ledger as ledger_ops
 from adpulse.operators import mart as mart_ops
 from adpulse.sources.landing import Landing
@@ -258,7 +259,7 @@ def _hourly_partials(typed: DataFrame) -> DataFrame:
     rows = typed.where(F.col("event_ts").isNotNull())
     return rows.groupBy(
         F.to_date("event_date").alias("event_date"), "shard",
-        F.date_trunc("hour", "event_ts").cast("timestamp_ntz").alias("window_start"), "event_type",
+        hour_start(F.col("event_ts")).alias("window_start"), "event_type",
     ).agg(F.count(F.lit(1)).alias("events")).select("window_start", "event_type", "events", "event_date", "shard")
 
 

@@ -119,3 +119,17 @@ def test_weekly_rollup_recomputes_rates(spark):
     assert c001.impressions == 6 and c001.clicks == 4 and abs(c001.ctr - 4 / 6) < 1e-12
     nulls = weekly.where("campaign_id IS NULL").first()
     assert nulls.days == 1 and nulls.payments_total == 1
+
+
+def test_week_and_hour_cuts_ignore_the_session_time_zone(spark):
+    from adpulse.functions.dates import hour_start, week_start
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        # 02:30 on 2026-03-08 does not exist on that zone's clock; without a zone it is an ordinary hour.
+        df = spark.createDataFrame([(dt.datetime(2026, 3, 8, 2, 30), dt.date(2026, 3, 8))], "ts timestamp_ntz, d date")
+        row = df.select(hour_start(F.col("ts")).alias("h"), week_start(F.col("d")).alias("w")).first()
+        assert row.h == dt.datetime(2026, 3, 8, 2, 0) and row.w == dt.date(2026, 3, 2)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
