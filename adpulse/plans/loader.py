@@ -24,7 +24,6 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -181,16 +180,25 @@ class DeliveryLoader:
         # adaptive execution splits a unit that holds a large share of rows.
         picked = rows.join(ids, "batch_id").hint("rebalance", "event_date", "shard")
         typed = ledger_ops.typed_rows(picked, feed, ["shard"])
-        # The raw table and the partials are written from the same rows; keep
-        # them (spilling to disk) instead of re-reading and re-casting the text.
-        typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
         path = self.store.raw_ads if feed == schemas.AD_FEED else self.store.raw_payments
+        schema = RAW_AD_TABLE_SCHEMA if feed == schemas.AD_FEED else RAW_PAYMENT_TABLE_SCHEMA
         overwrite_partitions(typed, path, ["event_date", "shard"], rebalance=False)
         if self.partials:
+            # Partials are computed from the partitions just written (columnar,
+            # typed), not by parsing the delivered text again and not from a
+            # cache that would hold a whole backfill: the day partitions are
+            # pruned by their (few) values and the units by a semi-join.
+            units = changed.select(F.col("file_day").alias("event_date"), "shard")
+            days = [r[0] for r in units.select("event_date").distinct().collect()]
+            written = (
+                read_partitioned(self.spark, path, schema)
+                .where(F.col("event_date").isin(days))
+                .join(units, ["event_date", "shard"], "left_semi")
+            )
             if feed == schemas.AD_FEED:
-                writes = [(_ad_partials(typed), self.partial_path("ad")), (_hourly_partials(typed), self.partial_path("hourly"))]
+                writes = [(_ad_partials(written), self.partial_path("ad")), (_hourly_partials(written), self.partial_path("hourly"))]
             else:
-                writes = [(_payment_partials(typed), self.partial_path("payment"))]
+                writes = [(_payment_partials(written), self.partial_path("payment"))]
             with ThreadPoolExecutor(max_workers=len(writes)) as pool:
                 for job in [pool.submit(overwrite_partitions, df, target, ["event_date", "shard"]) for df, target in writes]:
                     job.result()
@@ -202,9 +210,8 @@ class DeliveryLoader:
         if self.partials:
             tables += [(self.partial_path("ad"), AD_PARTIAL_SCHEMA), (self.partial_path("hourly"), HOURLY_PARTIAL_SCHEMA)] if feed == schemas.AD_FEED else [(self.partial_path("payment"), PAYMENT_PARTIAL_SCHEMA)]
         for unit in empties:
-            for table, schema in tables:
-                _clear_partition(self.spark, table, schema, {"event_date": unit["file_day"], "shard": unit["shard"]})
-        typed.unpersist()
+            for table, table_schema in tables:
+                _clear_partition(self.spark, table, table_schema, {"event_date": unit["file_day"], "shard": unit["shard"]})
 
     def _refresh_mart(self, days: DataFrame) -> None:
         """Recomputes the mart rows of ``days`` from the partial aggregates."""
