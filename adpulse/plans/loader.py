@@ -135,8 +135,10 @@ class DeliveryLoader:
         )
         # Validated once; the result drives every step below.
         fresh = _materialise(fresh, self.work_path)
-        days = fresh.select("file_day").distinct()
-        old = self.state().join(days, "file_day", "left_semi")
+        # The affected days are few (the days of the new deliveries); listing them
+        # lets the state and partial reads prune partitions by value.
+        day_list = [r[0] for r in fresh.select("file_day").distinct().collect()]
+        old = self.state().where(F.col("file_day").isin(day_list))
         old_decision = old.groupBy(*UNIT).agg(
             F.first("ad_batch_id").alias("old_ad"), F.first("payment_batch_id").alias("old_pay")
         )
@@ -161,7 +163,7 @@ class DeliveryLoader:
             ad_changed.select(*UNIT).unionByName(pay_changed.select(*UNIT)).distinct(), UNIT, "left_semi"
         )
         if self.partials:
-            self._refresh_mart(changed.select(F.to_date("file_day").alias("event_date")).distinct())
+            self._refresh_mart([r[0] for r in changed.select(F.to_date("file_day")).distinct().collect()])
 
         state = history.join(decision, UNIT).select(
             "batch_id", "feed", "file_name", "shard", "header", "arrived_at", "header_ok", "valid", "rows",
@@ -213,18 +215,20 @@ class DeliveryLoader:
             for table, table_schema in tables:
                 _clear_partition(self.spark, table, table_schema, {"event_date": unit["file_day"], "shard": unit["shard"]})
 
-    def _refresh_mart(self, days: DataFrame) -> None:
+    def _refresh_mart(self, days: list) -> None:
         """Recomputes the mart rows of ``days`` from the partial aggregates."""
-        ad = self.partial("ad", AD_PARTIAL_SCHEMA).join(days, "event_date", "left_semi")
-        pay = self.partial("payment", PAYMENT_PARTIAL_SCHEMA).join(days, "event_date", "left_semi")
+        if not days:
+            return
+        in_days = F.col("event_date").isin(days)
+        ad = self.partial("ad", AD_PARTIAL_SCHEMA).where(in_days)
+        pay = self.partial("payment", PAYMENT_PARTIAL_SCHEMA).where(in_days)
         mart = mart_from_partials(ad, pay)
         overwrite_partitions(mart.select(*[c for c in schemas.MART_COLUMNS if c != "event_date"], "event_date"), self.store.mart, ["event_date"])
-        have = mart.select("event_date").distinct()
-        gone = days.join(have, "event_date", "left_anti")
-        if self._exists(self.store.mart):
-            stored = read_partitioned(self.spark, self.store.mart, schemas.MART_SCHEMA).select("event_date").distinct()
-            for row in gone.join(stored, "event_date", "left_semi").collect():
-                _clear_partition(self.spark, self.store.mart, schemas.MART_SCHEMA, {"event_date": row["event_date"].isoformat()})
+        recomputed = {r[0] for r in mart.select("event_date").distinct().collect()}
+        stored = {r[0] for r in self.mart().where(in_days).select("event_date").distinct().collect()}
+        # A day that lost all its rows still holds its old mart partition: clear it.
+        for day in sorted(stored - recomputed):
+            _clear_partition(self.spark, self.store.mart, schemas.MART_SCHEMA, {"event_date": day.isoformat()})
 
 
 def _materialise(df: DataFrame, folder: str) -> DataFrame:

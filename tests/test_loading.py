@@ -238,3 +238,22 @@ def test_stop_between_data_writes_and_commit_is_redone(spark, monkeypatch):
     whole = DeliveryLoader(spark, _store())
     whole.apply(l, l.batches)
     assert _tables(stopped) == _tables(whole)
+
+
+def test_day_emptied_by_redelivery_leaves_no_mart_rows(spark):
+    d = "2026-02-20"
+    batches = [
+        (1, "ad_events", "a", d, 0, AD_HEADER, at(0)),
+        (2, "payment_events", "p", d, 0, PAY_HEADER, at(0)),
+        (3, "ad_events", "a", d, 0, AD_HEADER, at(5)),
+        (4, "payment_events", "p", d, 0, PAY_HEADER, at(5)),
+    ]
+    # Files 3 and 4 are redeliveries holding only a header.
+    l = landing(spark, batches, [ad(1, d), ad(1, d, "click", cost="1")], [pay(2, d)])
+    loader = DeliveryLoader(spark, _store())
+    loader.apply(l, l.batches.where("batch_id <= 2"))
+    assert loader.mart().count() == 1 and loader.raw_ads().count() == 2
+    loader.apply(l, l.batches)
+    assert loader.mart().count() == 0 and loader.raw_ads().count() == 0 and loader.raw_payments().count() == 0
+    units = {(r.file_day, r.shard): (r.ad_batch_id, r.payment_batch_id, r.ad_rows, r.payment_rows) for r in unit_row_counts(loader).collect()}
+    assert units == {(d, 0): (3, 4, 0, 0)}
