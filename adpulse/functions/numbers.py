@@ -23,11 +23,37 @@ def pct_change(current: Column, base: Column) -> Column:
     return F.when(b != 0, (c - b) / b * 100.0)
 
 
+def _format(col: Column, pattern: str) -> Column:
+    return F.call_function("format_number", col, F.lit(pattern))
+
+
 def fixed(col: Column, decimals: int) -> Column:
     """Plain decimal text with exactly ``decimals`` places, rounded half to even on
-    the binary value, without grouping or exponent; NULL stays NULL."""
+    the exact binary value, without grouping or exponent; NULL stays NULL.
+
+    Java's formatter rounds the shortest decimal form of the double, which is
+    right except when that form is itself a tie (its last digit a 5 just past
+    the kept places, as for 5e-05). Then the double lies slightly above or below
+    the tie, and the side is decided exactly: x * 10^decimals is computed as an
+    unevaluated sum p + e (Dekker's split product), and compared with the tie.
+    """
     pattern = "0." + "0" * decimals if decimals else "0"
-    return F.call_function("format_number", col.cast("double"), F.lit(pattern))
+    x = col.cast("double")
+    a = F.abs(x)
+    plain = _format(x, pattern)
+    shortest = _format(a, "0." + "#" * 25)
+    tie_text = r"^[0-9]+\.[0-9]{%d}5\z" % decimals if decimals else r"^[0-9]+\.5\z"
+    kept = F.regexp_replace(F.regexp_replace(shortest, r"\.", ""), "5$", "").cast("double")
+    scale = float(10 ** decimals)
+    p = a * scale
+    c = a * 134217729.0
+    hi = c - (c - a)
+    lo = a - hi
+    e = (hi * scale - p) + lo * scale
+    side = (p - (kept + 0.5)) + e
+    units = F.when(side > 0, kept + 1).when(side < 0, kept).otherwise(kept + kept % 2)
+    exact = F.concat(F.when(x < 0, F.lit("-")).otherwise(F.lit("")), _format(units / scale, pattern))
+    return F.when(shortest.rlike(tie_text) & (a < 1e15), exact).otherwise(plain)
 
 
 def pct_label(col: Column) -> Column:

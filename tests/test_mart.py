@@ -133,3 +133,13 @@ def test_week_and_hour_cuts_ignore_the_session_time_zone(spark):
         assert row.h == dt.datetime(2026, 3, 8, 2, 0) and row.w == dt.date(2026, 3, 2)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_fixed_decimals_round_the_exact_binary_value(spark):
+    from adpulse.functions.numbers import fixed
+
+    values = [5e-05, -5e-05, 0.00015, 2.675, 2.665, 0.125, 1 / 160, 0.0, 12345.6785, 2.5, -2.5]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for places in (2, 4):
+        got = [r[0] for r in df.select(fixed(F.col("x"), places)).collect()]
+        assert got == [f"{v:.{places}f}" for v in values]
