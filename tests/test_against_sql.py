@@ -1,4 +1,4 @@
-"""Every query that has reference SQL gives the same rows as the SQL, on the
+"""Every query that has SQL stating its expected rows gives the same rows, on the
 smallest tables and on the copy with nulls, repeats and repeated keys."""
 
 import pytest
