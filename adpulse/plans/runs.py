@@ -144,7 +144,7 @@ def unit_row_counts(loader: DeliveryLoader) -> DataFrame:
 def write_dq_reports(spark: SparkSession, root: str) -> DataFrame:
     """One quality report file per day, read back."""
     i = Inputs(spark, root)
-    reports = q.dq_report(q.dq_checks(i.raw_ads, i.raw_payments, i.mart))
+    reports = q.dq_report(q.dq_checks_from_aggregates(i.ad_agg, i.pay_agg, i.mart))
     path = fresh_store(spark, "write_dq_reports").path("reports", "dq")
     write_text_by_day(reports.select(compact_day(F.col("event_date")).alias("day"), "report"), path)
     return read_text_by_day(spark, path)
