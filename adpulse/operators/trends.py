@@ -124,3 +124,46 @@ def campaign_revenue_rank_daily(mart: DataFrame, n: int = 5) -> DataFrame:
         "event_date", F.row_number().over(by_day).alias("rank"), "campaign_id", "ad_revenue", "ad_cost", "ctr"
     )
     return ranked.where(F.col("rank") <= n).withColumn("rank", F.col("rank").cast("int"))
+
+
+# A revenue drop: on a day with at least MIN_CONVERSIONS conversions, ad revenue
+# is at most REVENUE_DROP_SHARE of conversions times the trailing week's revenue
+# per conversion. A failure spike: at least MIN_FAILED failed payments and a
+# binomial z-score of at least FAIL_Z against the trailing week's pooled failure
+# rate (floored at MIN_FAIL_RATE so a clean week does not make one failure a spike).
+MIN_CONVERSIONS = 5
+REVENUE_DROP_SHARE = 0.5
+MIN_FAILED = 3
+FAIL_Z = 3.0
+MIN_FAIL_RATE = 0.01
+
+
+def campaign_anomaly_flags(mart: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
+    """Campaign days whose revenue per conversion collapsed or whose payment
+    failures spiked against the campaign's own trailing week (missing days
+    skipped). Each campaign holds one row per day, so the range frames stay
+    small whatever the event volume."""
+    rows = mart.where(F.col("campaign_id").isNotNull()).select(
+        "event_date", "campaign_id", "conversions", "ad_revenue", "payments_total", "payments_failed",
+        F.unix_date("event_date").alias("_d"),
+    )
+    week = Window.partitionBy("campaign_id").orderBy("_d").rangeBetween(-days, -1)
+    per_conversion = F.try_divide(F.sum("ad_revenue").over(week), F.sum("conversions").over(week).cast("double"))
+    w7_rate = F.try_divide(F.sum("payments_failed").over(week).cast("double"), F.sum("payments_total").over(week).cast("double"))
+    out = rows.select(
+        "event_date", "campaign_id", "conversions", "ad_revenue",
+        (F.col("conversions") * per_conversion).alias("expected_revenue"),
+        "payments_total", "payments_failed", w7_rate.alias("w7_fail_rate"),
+    )
+    p = F.greatest(F.col("w7_fail_rate"), F.lit(MIN_FAIL_RATE))
+    n = F.col("payments_total").cast("double")
+    z = (F.col("payments_failed") - n * p) / F.sqrt(n * p * (1 - p))
+    out = out.withColumn("fail_z", F.when(F.col("w7_fail_rate").isNotNull() & (n > 0), z))
+    drop = (
+        (F.col("conversions") >= MIN_CONVERSIONS)
+        & (F.col("expected_revenue") > 0)
+        & (F.col("ad_revenue") <= F.col("expected_revenue") * REVENUE_DROP_SHARE)
+    )
+    spike = (F.col("payments_failed") >= MIN_FAILED) & (F.col("fail_z") >= FAIL_Z)
+    flagged = out.select("*", F.coalesce(drop, F.lit(False)).alias("revenue_drop"), F.coalesce(spike, F.lit(False)).alias("fail_spike"))
+    return flagged.where(F.col("revenue_drop") | F.col("fail_spike"))

@@ -248,3 +248,27 @@ WHERE event_date IN (SELECT DISTINCT CAST(file_day AS DATE) FROM landing_batches
 
 EXPORT_FEED_CSV_SQL = LOAD_CHAIN_SQL + """
 SELECT strftime(CAST(event_date AS DATE), '%Y%m%d') AS day, count(*) AS rows FROM raw_ad GROUP BY 1"""
+
+CAMPAIGN_ANOMALY_FLAGS_SQL = LOAD_CHAIN_SQL + """,
+c AS (SELECT * FROM mart WHERE campaign_id IS NOT NULL),
+x AS (
+  SELECT c.event_date, c.campaign_id, c.conversions, c.ad_revenue,
+    c.conversions * (SELECT CASE WHEN sum(w.conversions) = 0 THEN NULL ELSE sum(w.ad_revenue) / sum(w.conversions) END
+       FROM c w WHERE w.campaign_id = c.campaign_id AND w.event_date BETWEEN c.event_date - 7 AND c.event_date - 1) AS expected_revenue,
+    c.payments_total, c.payments_failed,
+    (SELECT CASE WHEN sum(w.payments_total) = 0 THEN NULL ELSE sum(w.payments_failed) / sum(w.payments_total) END
+       FROM c w WHERE w.campaign_id = c.campaign_id AND w.event_date BETWEEN c.event_date - 7 AND c.event_date - 1) AS w7_fail_rate
+  FROM c
+),
+z AS (
+  SELECT *, CASE WHEN w7_fail_rate IS NOT NULL AND payments_total > 0 THEN
+              (payments_failed - payments_total * greatest(w7_fail_rate, 0.01))
+              / sqrt(payments_total * greatest(w7_fail_rate, 0.01) * (1 - greatest(w7_fail_rate, 0.01))) END AS fail_z
+  FROM x
+),
+f AS (
+  SELECT *, coalesce(conversions >= 5 AND expected_revenue > 0 AND ad_revenue <= expected_revenue * 0.5, false) AS revenue_drop,
+         coalesce(payments_failed >= 3 AND fail_z >= 3.0, false) AS fail_spike
+  FROM z
+)
+SELECT * FROM f WHERE revenue_drop OR fail_spike"""

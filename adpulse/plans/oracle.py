@@ -50,6 +50,7 @@ def all_sql() -> dict[str, str]:
         "kpi_change": k.KPI_CHANGE_SQL,
         "campaign_day_vs_prior": k.CAMPAIGN_DAY_VS_PRIOR_SQL,
         "campaign_revenue_rank_daily": k.CAMPAIGN_REVENUE_RANK_DAILY_SQL,
+        "campaign_anomaly_flags": k.CAMPAIGN_ANOMALY_FLAGS_SQL,
         "mart_slice": k.MART_SLICE_SQL,
         "roas_top_n": k.ROAS_TOP_N_SQL,
         "payment_fail_reasons": k.PAYMENT_FAIL_REASONS_SQL,

@@ -56,3 +56,8 @@ def campaign_day_vs_prior(spark: SparkSession, root: str) -> DataFrame:
 def campaign_revenue_rank_daily(spark: SparkSession, root: str) -> DataFrame:
     """The five campaigns with the most ad revenue each day."""
     return t.campaign_revenue_rank_daily(Inputs(spark, root).mart)
+
+
+def campaign_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Campaign days with a revenue drop or a failure spike against their own week."""
+    return t.campaign_anomaly_flags(Inputs(spark, root).mart)

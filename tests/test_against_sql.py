@@ -35,6 +35,7 @@ QUERIES = {
     "kpi_change": trends.kpi_change,
     "campaign_day_vs_prior": trends.campaign_day_vs_prior,
     "campaign_revenue_rank_daily": trends.campaign_revenue_rank_daily,
+    "campaign_anomaly_flags": trends.campaign_anomaly_flags,
     "mart_slice": serving.mart_slice,
     "roas_top_n": serving.roas_top_n,
     "payment_fail_reasons": serving.payment_fail_reasons,
