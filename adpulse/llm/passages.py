@@ -51,7 +51,8 @@ def window_anchors(hashes: np.ndarray, offsets: np.ndarray, length: int, gram: i
 def _known(anchors: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
     """Which anchors are among those that the rows bring along."""
     shared = batch.column("anchors").flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-    return np.isin(anchors, shared)
+    borders = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
+    return np.repeat(np.isin(anchors[borders], shared), np.diff(np.append(borders, len(anchors))))
 
 
 def _alive(batch: pa.RecordBatch, units: Units, gram: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
