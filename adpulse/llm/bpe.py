@@ -170,12 +170,9 @@ def encoded_documents(spark: SparkSession, documents: DataFrame, path: str) -> D
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Token counts and digests of the ids and of the decoded text of every document."""
-    return document_token_digests(spark, spark.read.parquet(f"{root}/documents.parquet"))
-
-
-def document_token_digests(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return encoded_documents(spark, documents, path).select(
+    documents = spark.read.parquet(f"{root}/documents.parquet")
+    encoded = encoded_documents(spark, documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return encoded.select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -119,17 +119,23 @@ def _cut(text: pa.Array, cuts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
 
-def remove_repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+@F.arrow_udf(T.StringType())
+def whole_characters(kept: pa.Array) -> pa.Array:
+    """What was kept of a text as text again, without characters cut in two."""
+    return pa.array((b.as_py().decode("utf-8", "ignore") for b in kept), pa.string())
+
+
+def remove_repeated_strings(documents: DataFrame, length: int = LENGTH, keep: tuple[str, ...] = ()) -> DataFrame:
     """Removes every byte covered by a ``length``-byte string that starts anywhere else,
     in any text; strings are judged on the input, and overlaps count.
 
-    Returns doc_id, n_bytes, n_removed, n_spans (maximal removed stretches) and kept
+    Returns doc_id, the columns named in ``keep``, n_bytes, n_removed, n_spans (maximal removed stretches) and kept
     (the remaining bytes, which may end inside a character), one row for each row of
     ``documents``. A null text counts as empty. Rows with a null id are neither cut nor
     compared; ids must not repeat, or the rows that share one get each other's cuts.
     """
     units = passages.Units(_bytes_as_units, length)
-    texts = documents.select("doc_id", "text")
+    texts = documents.select("doc_id", "text", *keep)
     judged = texts.where("doc_id IS NOT NULL")
     anchors = passages.shared_anchors(judged, units, GRAM)
     marked = judged.join(anchors, "doc_id")
@@ -143,7 +149,10 @@ def remove_repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataF
     )
     found = passages.compare_runs(kinds, _decide(length))
     cuts = passages.ranges_by_document(passages.shared_runs(marked, units, GRAM).join(found, ["anchor", "digest"]), length)
-    return texts.join(cuts, "doc_id", "left").select("doc_id", _cut("text", "cuts").alias("c")).select("doc_id", "c.*")
+    # The same rows as above, so that their exchange by doc_id is used again.
+    whole = texts.where("doc_id IS NULL").withColumn("cuts", F.lit(None).cast(cuts.schema["cuts"].dataType))
+    cut = judged.join(cuts, "doc_id", "left").unionByName(whole)
+    return cut.select("doc_id", *keep, _cut("text", "cuts").alias("c")).select("doc_id", *keep, "c.*")
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -84,7 +84,10 @@ def remove_earlier_passages(documents: DataFrame, levels: tuple[int, ...] = LEVE
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("n").alias("end")))
     later = runs.select("doc_id", "start", F.when(at_home, F.col("ranges")).otherwise(whole).alias("ranges"))
     cuts = passages.ranges_by_document(later, units.length)
-    return texts.join(cuts, "doc_id", "left").select("doc_id", _cut("text", "cuts").alias("c")).select("doc_id", "c.*")
+    # The same rows as above, so that their exchange by doc_id is used again.
+    unjudged = texts.where("doc_id IS NULL").withColumn("cuts", F.lit(None).cast(cuts.schema["cuts"].dataType))
+    cut = judged.join(cuts, "doc_id", "left").unionByName(unjudged)
+    return cut.select("doc_id", _cut("text", "cuts").alias("c")).select("doc_id", "c.*")
 
 
 def documents_without_earlier_passages(spark: SparkSession, root: str) -> DataFrame:
