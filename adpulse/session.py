@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution (runtime
@@ -20,9 +21,15 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "adpulse") -> SparkSession:
-    """A session with the settings above; for tests and single-machine runs."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "adpulse", shared: str | None = None
+) -> SparkSession:
+    """A session with the settings above; for tests and single-machine runs.
+    ``shared`` names the folder for intermediate tables (``spark.checkpoint.dir``)
+    where the Spark configuration doesn't name one."""
     builder = SparkSession.builder.master(master).appName(app)
+    if shared and "spark.checkpoint.dir" not in dict(SparkConf().getAll()):
+        builder = builder.config("spark.checkpoint.dir", shared)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -32,29 +39,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
-
-    Falls back to the context's checkpoint folder, then to the warehouse folder,
-    so that a session without the setting still has a shared place to write.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    """The cluster-wide folder named by ``spark.checkpoint.dir``, else the context's
+    checkpoint folder. Without either there is no place that all executors share."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir")
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return base.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Sets the context's checkpoint folder from the session setting if unset."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    base = shared_dir(spark)
-    spark.sparkContext.setCheckpointDir(base)
-    return spark.sparkContext.getCheckpointDir() or base
-
-
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/adpulse/{name}-{uuid.uuid4().hex}"

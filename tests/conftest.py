@@ -13,10 +13,7 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", 4)
-    if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    yield session
+    yield build_session("local[4]", 4, shared=tempfile.mkdtemp(prefix="run-"))
 
 
 @pytest.fixture(scope="session")
