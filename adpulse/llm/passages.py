@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.llm import arrays
+from adpulse.sources.tables import materialise
 
 
 @dataclass(frozen=True)
@@ -63,10 +64,15 @@ def _alive(batch: pa.RecordBatch, units: Units, gram: int | None) -> tuple[np.nd
     return hashes, offsets, _known(window_anchors(hashes, offsets, units.length, gram)[0], batch)
 
 
-def shared_anchors(documents: DataFrame, units: Units, gram: int, shorter: int | None = None) -> DataFrame:
+def shared_anchors(documents: DataFrame, units: Units, gram: int, folder: str, shorter: int | None = None) -> DataFrame:
     """doc_id and anchors: those of its anchors that occur at more than one place in
     all of ``documents``. With ``shorter``, documents bring the anchors of that length,
-    and only windows that have one of them are looked at."""
+    and only windows that have one of them are looked at.
+
+    The repeated anchors are written under ``folder``. Read back, they are dealt out anew
+    for the join, so that adaptive execution can split an anchor that a large part of all
+    documents have.
+    """
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.slices(batches):
@@ -82,7 +88,7 @@ def shared_anchors(documents: DataFrame, units: Units, gram: int, shorter: int |
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     places = documents.mapInArrow(anchors, f"anchor long, doc_id {kind}")
-    repeated = places.groupBy("anchor").count().where("count > 1").select("anchor")
+    repeated = materialise(places.groupBy("anchor").count().where("count > 1").select("anchor"), folder)
     # A text's anchors are at most as many as its units.
     return places.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
 

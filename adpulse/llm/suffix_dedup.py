@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adpulse.llm import arrays, passages
+from adpulse.session import new_run_dir
 
 LENGTH = 200
 GRAM = 24
@@ -137,7 +138,7 @@ def remove_repeated_strings(documents: DataFrame, length: int = LENGTH, keep: tu
     units = passages.Units(_bytes_as_units, length)
     texts = documents.select("doc_id", "text", *keep)
     judged = texts.where("doc_id IS NOT NULL")
-    anchors = passages.shared_anchors(judged, units, GRAM)
+    anchors = passages.shared_anchors(judged, units, GRAM, new_run_dir(documents.sparkSession, "repeated-strings"))
     marked = judged.join(anchors, "doc_id")
 
     def content(batch: pa.RecordBatch, _: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> list[bytes]:

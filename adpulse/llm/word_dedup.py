@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adpulse.llm import arrays, passages
+from adpulse.session import new_run_dir
 
 LEVELS = (5, 10, 20)
 IN_WORD = arrays.separated_by(arrays.WHITE_SPACE)
@@ -65,9 +66,9 @@ def remove_earlier_passages(documents: DataFrame, levels: tuple[int, ...] = LEVE
     units = passages.Units(_words_as_units, levels[-1])
     texts = documents.select("doc_id", "text")
     judged = texts.where("doc_id IS NOT NULL")
-    marked, shorter = judged, None
+    marked, shorter, folder = judged, None, new_run_dir(documents.sparkSession, "earlier-passages")
     for level in levels[:-1]:
-        marked = judged.join(passages.shared_anchors(marked, units, level, shorter), "doc_id")
+        marked = judged.join(passages.shared_anchors(marked, units, level, folder, shorter), "doc_id")
         shorter = level
 
     def content(_: pa.RecordBatch, hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> list[bytes]:
