@@ -25,8 +25,8 @@ WORDS = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 # Encoded words, and checked token pairs, that a worker keeps between batches.
-MAX_KEPT = 300_000
-TEXTS_AT_ONCE = 256
+MAX_KEPT = 800_000
+TEXTS_AT_ONCE = 512
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -55,9 +55,9 @@ class Codec:
             self.spelling[i] = token
         for text, i in self.special.items():
             self.spelling[i] = text.encode()
-        self.longest = max(map(len, self.ids))
         self.splitter = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.known: dict[str, bytes] = {}
+        self.packed = {token: i.to_bytes(4, "little") for token, i in self.ids.items()}
+        self.known: dict[str, bytes] = {text: i.to_bytes(4, "little") for text, i in self.special.items()}
         self.fits: dict[tuple[bytes, bytes], bool] = {}
 
     def merge(self, parts: list[bytes]) -> list[bytes]:
@@ -72,38 +72,44 @@ class Codec:
         return parts
 
     def stand_side_by_side(self, left: bytes, right: bytes) -> bool:
-        """Whether BPE leaves the border between two tokens as it is."""
-        pair = left, right
-        if pair not in self.fits:
-            if len(self.fits) > MAX_KEPT:
-                self.fits.clear()
-            self.fits[pair] = self.merge([bytes([b]) for b in left + right]) == ([left, right] if left else [right])
-        return self.fits[pair]
+        """Whether ``right`` is a token and BPE leaves the border before it as it is."""
+        if len(self.fits) > MAX_KEPT:
+            self.fits.clear()
+        parts = [left, right] if left else [right]
+        fits = right in self.packed and self.merge([bytes([b]) for b in left + right]) == parts
+        self.fits[left, right] = fits
+        return fits
 
     def learn(self, words: list[str]) -> None:
         """Encodes new words, in the depth-first order of their trie."""
-        spelled = sorted((w.encode(), w) for w in words)
+        fits, packed = self.fits, self.packed
         before, last = b"", [b""]
-        for word, text in spelled:
-            shared = len(os.path.commonprefix((before, word)))
+        for word, text in sorted((w.encode(), w) for w in words):
+            shared = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                shared += 1
             del last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - self.longest), end):
+                # Exactly one token fits; short ones are the likeliest.
+                for start in range(end - 1, -1, -1):
                     token = word[start:end]
-                    if token in self.ids and self.stand_side_by_side(last[start], token):
+                    known = fits.get((last[start], token))
+                    if known or known is None and self.stand_side_by_side(last[start], token):
                         last.append(token)
                         break
             tokens, end = [], len(word)
             while end:
-                tokens.append(self.ids[last[end]])
+                tokens.append(packed[last[end]])
                 end -= len(last[end])
-            self.known[text] = np.array(tokens[::-1], "<u4").tobytes()
+            self.known[text] = b"".join(tokens[::-1])
             before = word
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text as packed little-endian 32-bit numbers."""
         if len(self.known) > MAX_KEPT:
-            self.known.clear()
+            self.known = {text: i.to_bytes(4, "little") for text, i in self.special.items()}
         split = []
         for text in texts:
             if text and any(s in text for s in self.special):
@@ -112,10 +118,7 @@ class Codec:
             else:
                 words = WORDS.findall(text or "")
             split.append(words)
-        new = [w for w in set().union(*split) if w not in self.known]
-        for word in self.special.keys() & set(new):
-            self.known[word] = np.array([self.special[word]], "<u4").tobytes()
-        self.learn([w for w in new if w not in self.special])
+        self.learn([w for w in set().union(*split) if w not in self.known])
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def decode(self, packed: bytes | None) -> str:
