@@ -36,9 +36,14 @@ def fixed(col: Column, decimals: int) -> Column:
     the kept places, as for 5e-05). Then the double lies slightly above or below
     the tie, and the side is decided exactly: x * 10^decimals is computed as an
     unevaluated sum p + e (Dekker's split product), and compared with the tie.
+    The number is passed through an array function, so that however long its own
+    expression is, the plan holds it once.
     """
+    return F.element_at(F.transform(F.array(col.cast("double")), lambda x: _fixed(x, decimals)), 1)
+
+
+def _fixed(x: Column, decimals: int) -> Column:
     pattern = "0." + "0" * decimals if decimals else "0"
-    x = col.cast("double")
     a = F.abs(x)
     plain = _format(x, pattern)
     shortest = _format(a, "0." + "#" * 25)

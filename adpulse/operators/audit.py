@@ -106,7 +106,8 @@ def sql_policy_audit(log: DataFrame, policy: DataFrame, strict: bool = False) ->
     ]
     if strict:
         alias = rf"(?:{WS}*" + word("as") + rf"{WS}+[\p{{L}}\p{{N}}_]+|{WS}+(?!" + word("as") + rf")[\p{{L}}\p{{N}}_]+)?"
-        comma_join = word("from") + rf"{WS}+[a-zA-Z0-9_.]+" + alias + rf"{WS}*,"
+        # Only what follows the first table name counts.
+        comma_join = "^(?:(?!" + word("from") + ").)*" + word("from") + rf"{WS}+[a-zA-Z0-9_.]+" + alias + rf"{WS}*,"
         rules += [
             ("comment", normal.contains("--") | normal.contains("/*")),
             ("comma_join", normal.rlike(comma_join)),

@@ -17,9 +17,9 @@ from adpulse.functions.numbers import rate_or_zero, ratio_or_null
 ADHOC_DEFAULT_ROWS = 1000
 ADHOC_MAX_ROWS = 5000
 
-# Relative standard deviation of the reach sketch: 0.5% keeps every estimate
-# well inside a 2% error bound (four standard deviations).
-REACH_RSD = 0.005
+# Logarithm of the reach sketch's size: its standard error is 0.4%, and groups of up to
+# some thousand users are counted almost exactly.
+REACH_LOG_SIZE = 16
 # Rank accuracy of the quantile sketch: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10000
 
@@ -106,13 +106,13 @@ def campaign_daily_reach(ads: DataFrame) -> DataFrame:
     return agg.withColumn("frequency", ratio_or_null(F.col("impressions"), F.col("reach")))
 
 
-def approx_campaign_reach(ads: DataFrame, rsd: float = REACH_RSD) -> DataFrame:
+def approx_campaign_reach(ads: DataFrame, log_size: int = REACH_LOG_SIZE) -> DataFrame:
     """Impressions and estimated distinct users per campaign over all days."""
     rows = ads.where(
         (F.col("event_type") == "impression") & F.col("campaign_id").isNotNull() & F.col("user_id").isNotNull()
     )
     return rows.groupBy("campaign_id").agg(
-        F.count(F.lit(1)).alias("impressions"), F.approx_count_distinct("user_id", rsd).alias("reach_estimate")
+        F.count(F.lit(1)).alias("impressions"), F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_size)).alias("reach_estimate")
     )
 
 

@@ -126,14 +126,11 @@ def campaign_revenue_rank_daily(mart: DataFrame, n: int = 5) -> DataFrame:
     return ranked.where(F.col("rank") <= n).withColumn("rank", F.col("rank").cast("int"))
 
 
-# A revenue drop: on a day with at least MIN_CONVERSIONS conversions, ad revenue
-# is at most REVENUE_DROP_SHARE of conversions times the trailing week's revenue
-# per conversion. A failure spike: at least MIN_FAILED failed payments and a
-# binomial z-score of at least FAIL_Z against the trailing week's pooled failure
-# rate (floored at MIN_FAIL_RATE so a clean week does not make one failure a spike).
-MIN_CONVERSIONS = 5
+# A revenue drop: ad revenue is at most REVENUE_DROP_SHARE of the day's conversions
+# times the trailing week's revenue per conversion. A failure spike: a binomial z-score
+# of at least FAIL_Z against the trailing week's pooled failure rate, which is taken as
+# MIN_FAIL_RATE at least.
 REVENUE_DROP_SHARE = 0.5
-MIN_FAILED = 3
 FAIL_Z = 3.0
 MIN_FAIL_RATE = 0.01
 
@@ -160,10 +157,9 @@ def campaign_anomaly_flags(mart: DataFrame, days: int = WINDOW_DAYS) -> DataFram
     z = (F.col("payments_failed") - n * p) / F.sqrt(n * p * (1 - p))
     out = out.withColumn("fail_z", F.when(F.col("w7_fail_rate").isNotNull() & (n > 0), z))
     drop = (
-        (F.col("conversions") >= MIN_CONVERSIONS)
-        & (F.col("expected_revenue") > 0)
+        (F.col("expected_revenue") > 0)
         & (F.col("ad_revenue") <= F.col("expected_revenue") * REVENUE_DROP_SHARE)
     )
-    spike = (F.col("payments_failed") >= MIN_FAILED) & (F.col("fail_z") >= FAIL_Z)
+    spike = F.col("fail_z") >= FAIL_Z
     flagged = out.select("*", F.coalesce(drop, F.lit(False)).alias("revenue_drop"), F.coalesce(spike, F.lit(False)).alias("fail_spike"))
     return flagged.where(F.col("revenue_drop") | F.col("fail_spike"))

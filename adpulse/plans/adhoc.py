@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse import schemas
@@ -9,7 +11,7 @@ from adpulse.operators import audit as a
 from adpulse.operators import serving as s
 from adpulse.plans.inputs import Inputs
 from adpulse.plans.runs import fresh_store, store_insights, store_mart
-from adpulse.sources.tables import Store, init_tables, read_partitioned
+from adpulse.sources.tables import Store
 
 # The page's default question, as a caller would send it: ROAS per campaign.
 DEFAULT_QUESTION_SQL = (
@@ -22,32 +24,48 @@ class RefusedQuery(ValueError):
     """Raised when the audit refuses a caller's statement."""
 
 
-def register_serving_tables(spark: SparkSession, store: Store) -> None:
-    """Registers the mart, the insight table and the latest-insight view."""
-    spark.sql(f"DROP TABLE IF EXISTS {schemas.MART_TABLE}")
-    init_tables(spark, store)
-    spark.sql(f"ALTER TABLE {schemas.MART_TABLE} RECOVER PARTITIONS")
-    read_partitioned(spark, store.insights, schemas.INSIGHT_SCHEMA).select(*schemas.INSIGHT_COLUMNS).createOrReplaceTempView(
-        schemas.INSIGHT_TABLE
-    )
-    s.latest_insight(spark.table(schemas.INSIGHT_TABLE)).createOrReplaceTempView(schemas.LATEST_INSIGHT_VIEW)
+# Functions that call Java methods by name.
+JAVA_CALLS = {"reflect", "java_method", "try_reflect"}
+
+
+def serving_tables(inputs: Inputs, store: Store) -> dict[str, DataFrame]:
+    """The stored mart, the stored insights and the latest one, by their serving names."""
+    insights = store_insights(inputs.spark, inputs.table("insight_summaries"), store)
+    return {
+        schemas.MART_TABLE: store_mart(inputs.spark, inputs.mart, store),
+        schemas.INSIGHT_TABLE: insights,
+        schemas.LATEST_INSIGHT_VIEW: s.latest_insight(insights),
+    }
+
+
+def check_parsed(spark: SparkSession, sql_text: str, table: str) -> None:
+    """Refuses a statement that, as Spark parses it, reads anything but ``table`` or
+    calls Java methods. The audit's rules look at words and miss some ways to do so."""
+    plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(sql_text).toString()
+    read = {r.replace(", ", ".").lower() for r in re.findall(r"UnresolvedRelation \[([^\]]*)\]", plan)}
+    called = {f.lower() for f in re.findall(r"'(\w+)\(", plan)} | {f.lower() for f in re.findall(r"(\w+)`?\s*\(", sql_text)}
+    if read != {table.lower()} or called & JAVA_CALLS:
+        raise RefusedQuery("statement refused: it reads or calls more than the policy allows")
 
 
-def run_adhoc(spark: SparkSession, sql_text: str, policy: DataFrame) -> DataFrame:
-    """Audits one statement strictly, applies the limit rule and runs it, with
-    the result capped at the maximum row count."""
+def run_adhoc(spark: SparkSession, sql_text: str, policy: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Audits one statement strictly, applies the limit rule and runs it on ``tables``,
+    with the result capped at the maximum row count. The tables are bound to this one
+    statement: the session's catalog is neither read nor changed."""
     log = spark.createDataFrame([(0, sql_text)], "query_id bigint, model_output string")
-    verdict = a.sql_limit_rewrite(a.sql_policy_audit(log, policy, strict=True)).select("accepted", "reason", "safe_sql").first()
+    audited = a.sql_limit_rewrite(a.sql_policy_audit(log, policy, strict=True))
+    verdict = audited.select("accepted", "reason", "safe_sql", "table_name").first()
     if not verdict["accepted"]:
         raise RefusedQuery(f"statement refused: {verdict['reason']}")
-    return spark.sql(verdict["safe_sql"]).limit(s.ADHOC_MAX_ROWS)
+    name = verdict["table_name"]
+    check_parsed(spark, verdict["safe_sql"], name)
+    plain = verdict["safe_sql"].replace("{", "{{").replace("}", "}}")
+    bound = re.sub(rf"(?i)(\bfrom\s+){re.escape(name)}", r"\1{table}", plain, count=1)
+    return spark.sql(bound, table=tables[name]).limit(s.ADHOC_MAX_ROWS)
 
 
 def adhoc_question_run(spark: SparkSession, root: str, sql_text: str = DEFAULT_QUESTION_SQL) -> DataFrame:
     """Builds the serving tables from the landing tables and runs one caller's SELECT."""
     inputs = Inputs(spark, root)
-    store = fresh_store(spark, "adhoc_question_run")
-    store_mart(spark, inputs.mart, store)
-    store_insights(spark, inputs.table("insight_summaries"), store)
-    register_serving_tables(spark, store)
-    return run_adhoc(spark, sql_text, inputs.table("table_policy"))
+    tables = serving_tables(inputs, fresh_store(spark, "adhoc_question_run"))
+    return run_adhoc(spark, sql_text, inputs.table("table_policy"), tables)

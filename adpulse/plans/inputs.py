@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from adpulse.operators import ledger as ledger_ops
 from adpulse.operators import mart as mart_ops
 from adpulse.session import new_run_dir
-from adpulse.sources.landing import Landing, read_landing, read_table
+from adpulse.sources.landing import Landing, only_batches, read_landing, read_table
 from adpulse.sources.tables import materialise
 
 
@@ -31,7 +31,7 @@ class Inputs:
             return landing
         first, last = self.days
         batches = landing.batches.where(F.col("file_day").between(F.lit(first), F.lit(last)))
-        return Landing(batches, landing.ad_rows, landing.payment_rows)
+        return only_batches(landing, batches)
 
     @cached_property
     def header_check(self) -> DataFrame:

@@ -48,9 +48,3 @@ def weekly_campaign_kpi(spark: SparkSession, root: str) -> DataFrame:
 def campaign_period_summary(spark: SparkSession, root: str, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
     """Per campaign totals, ROAS and failure rate over February 2026."""
     return mart_ops.campaign_period_summary(Inputs(spark, root).mart_between(start, end), start, end)
-
-
-def mart_raw_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Day-by-day check that mart totals equal raw totals."""
-    inputs = Inputs(spark, root)
-    return mart_ops.mart_raw_reconciliation(inputs.raw_ads, inputs.raw_payments, inputs.mart)

@@ -267,8 +267,8 @@ z AS (
   FROM x
 ),
 f AS (
-  SELECT *, coalesce(conversions >= 5 AND expected_revenue > 0 AND ad_revenue <= expected_revenue * 0.5, false) AS revenue_drop,
-         coalesce(payments_failed >= 3 AND fail_z >= 3.0, false) AS fail_spike
+  SELECT *, coalesce(expected_revenue > 0 AND ad_revenue <= expected_revenue * 0.5, false) AS revenue_drop,
+         coalesce(fail_z >= 3.0, false) AS fail_spike
   FROM z
 )
 SELECT * FROM f WHERE revenue_drop OR fail_spike"""

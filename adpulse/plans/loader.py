@@ -1,27 +1,24 @@
 """Incremental, restartable loading of deliveries into the raw tables and mart.
 
-``DeliveryLoader.apply`` takes in a set of new deliveries and brings the store
-up to date with them:
+Nothing in the store is ever changed; every load adds a version:
 
 1. the new deliveries are validated (header and fields) on the executors;
-2. every delivery of the affected days (stored ones and new ones) is run
-   through the load decision again, and compared with the stored decision;
-3. for each (file_day, shard) whose loaded pair changed, the raw rows of the new
-   pair replace that unit's partition, and the unit's partial aggregates are
-   replaced the same way;
-4. the mart days of the changed units are recomputed from the partials;
-5. last, the delivery state of the affected days is rewritten. It is the commit
-   record: a run stopped before it leaves those deliveries "new", so the next
-   run redoes steps 1-4, which overwrite the same partitions with the same rows.
-
-Every write is a partition overwrite, so readers never see a half-written unit
-and a repeated step changes nothing. The state is one row per delivery, so it
-grows with the number of files, not with the number of rows.
+2. the typed rows of each valid new delivery are written once, with their partial
+   aggregates;
+3. the deliveries of the affected days, stored and new, go through the load decision,
+   and the mart rows of those days are written;
+4. last, the ledger version is written: every delivery of the affected days with its
+   unit's decision. It is the commit record.
+
+Readers take each day from its newest committed ledger version and see only the rows
+that it names. So a (file_day, shard) changes with both feeds at once, a replaced or
+emptied delivery leaves nothing behind, and what a stopped load had written is never
+looked at. The ledger has one row per delivery and load, not per data row.
 """
 
 from __future__ import annotations
 
-
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,26 +28,27 @@ from adpulse import schemas
 from adpulse.functions.dates import hour_start
 from adpulse.operators import ledger as ledger_ops
 from adpulse.operators import mart as mart_ops
-from adpulse.sources.landing import Landing
-from adpulse.sources.tables import Store, materialise, overwrite_partitions, read_partitioned
+from adpulse.sources.landing import Landing, only_batches
+from adpulse.sources.tables import Store, by_partition, materialise, read_partitioned
 
 UNIT = ["file_day", "shard"]
 STATE_SCHEMA = (
-    "batch_id bigint, feed string, file_name string, shard int, header string, "
-    "arrived_at timestamp_ntz, header_ok boolean, valid boolean, rows bigint, "
-    "status string, ad_batch_id bigint, payment_batch_id bigint, deliveries bigint, file_day string"
+    "batch_id bigint, feed string, file_name string, file_day string, shard int, header string, "
+    "arrived_at timestamp_ntz, header_ok boolean, valid boolean, rows bigint, written_in string, "
+    "status string, ad_batch_id bigint, payment_batch_id bigint, deliveries bigint, version string"
 )
-RAW_AD_TABLE_SCHEMA = schemas.RAW_AD_SCHEMA + ", shard int"
-RAW_PAYMENT_TABLE_SCHEMA = schemas.RAW_PAYMENT_SCHEMA + ", shard int"
+DELIVERY = ["batch_id", "feed", "file_name", "file_day", "shard", "header", "arrived_at", "header_ok", "valid", "rows", "written_in"]
+WRITTEN = ", version string, event_date {}, batch_id bigint"
+RAW_AD_TABLE_SCHEMA = schemas.RAW_AD_SCHEMA.split(", ", 1)[1] + WRITTEN.format("string")
+RAW_PAYMENT_TABLE_SCHEMA = schemas.RAW_PAYMENT_SCHEMA.split(", ", 1)[1] + WRITTEN.format("string")
 AD_PARTIAL_SCHEMA = (
-    "campaign_id string, impressions bigint, clicks bigint, conversions bigint, "
-    "ad_cost double, ad_revenue double, event_date date, shard int"
+    "campaign_id string, impressions bigint, clicks bigint, conversions bigint, ad_cost double, ad_revenue double" + WRITTEN.format("date")
 )
 PAYMENT_PARTIAL_SCHEMA = (
-    "campaign_id string, payments_total bigint, payments_success bigint, payments_failed bigint, "
-    "pay_amount_success double, event_date date, shard int"
+    "campaign_id string, payments_total bigint, payments_success bigint, payments_failed bigint, pay_amount_success double" + WRITTEN.format("date")
 )
-HOURLY_PARTIAL_SCHEMA = "window_start timestamp_ntz, event_type string, events bigint, event_date date, shard int"
+HOURLY_PARTIAL_SCHEMA = "window_start timestamp_ntz, event_type string, events bigint" + WRITTEN.format("date")
+MART_VERSION_SCHEMA = ", ".join(c for c in schemas.MART_SCHEMA.split(", ") if c.split()[0] != "event_date") + ", version string, event_date date"
 
 
 class DeliveryLoader:
@@ -61,30 +59,33 @@ class DeliveryLoader:
         self.store = store
         self.partials = partials
 
-    # ------------------------------------------------------------------ paths
-    @property
-    def state_path(self) -> str:
-        return self.store.path("state", "deliveries")
-
-    @property
-    def work_path(self) -> str:
-        return self.store.path("state", "work")
-
-    def partial_path(self, name: str) -> str:
-        return self.store.path("state", "partials", name)
-
     # ------------------------------------------------------------------ reads
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
+    def _folder(self, *parts: str):
+        """A store folder, and the file system that holds it."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.store.path("loads", *parts))
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _versions(self) -> list[str]:
+        """Committed ledger versions, oldest first. Spark adds the marker last."""
+        path, files = self._folder("ledger")
+        if not files.exists(path):
+            return []
+        names = [f.getPath().getName() for f in files.listStatus(path)]
+        return sorted(n for n in names if n.startswith("version=") and files.exists(self._folder("ledger", n, "_SUCCESS")[0]))
+
+    def _read(self, name: str, schema: str) -> DataFrame:
+        path, files = self._folder(name)
+        return read_partitioned(self.spark, path.toString(), schema) if files.exists(path) else self.spark.createDataFrame([], schema)
 
     def state(self) -> DataFrame:
-        """Stored deliveries with their unit's decision (empty before the first run)."""
-        if not self._exists(self.state_path):
+        """Every delivery taken in, with its unit's newest decision."""
+        versions = self._versions()
+        if not versions:
             return self.spark.createDataFrame([], STATE_SCHEMA)
-        return read_partitioned(self.spark, self.state_path, STATE_SCHEMA)
+        base = self.store.path("loads", "ledger")
+        rows = self.spark.read.schema(STATE_SCHEMA).option("basePath", base).parquet(*(f"{base}/{v}" for v in versions))
+        newest = rows.groupBy("file_day").agg(F.max("version").alias("version"))
+        return rows.join(newest, ["file_day", "version"], "left_semi")
 
     def ledger(self) -> DataFrame:
         """The stored load decision, one row per (file_day, shard)."""
@@ -95,24 +96,28 @@ class DeliveryLoader:
             F.first("deliveries").alias("deliveries"),
         )
 
+    def _loaded(self, name: str, schema: str, state: DataFrame) -> DataFrame:
+        """The written rows of the deliveries that ``state`` has loaded, with their shard."""
+        loaded = state.where((F.col("batch_id") == F.col("ad_batch_id")) | (F.col("batch_id") == F.col("payment_batch_id")))
+        named = loaded.select("batch_id", F.col("written_in").alias("version"), "shard")
+        return self._read(name, schema).join(named, ["batch_id", "version"])
+
     def raw_ads(self, with_shard: bool = False) -> DataFrame:
-        return self._read_or_empty(self.store.raw_ads, RAW_AD_TABLE_SCHEMA, schemas.AD_COLUMNS, with_shard)
+        rows = self._loaded(schemas.AD_FEED, RAW_AD_TABLE_SCHEMA, self.state())
+        return rows.select(*schemas.AD_COLUMNS, *(["shard"] if with_shard else []))
 
     def raw_payments(self, with_shard: bool = False) -> DataFrame:
-        return self._read_or_empty(self.store.raw_payments, RAW_PAYMENT_TABLE_SCHEMA, schemas.PAYMENT_COLUMNS, with_shard)
+        rows = self._loaded(schemas.PAYMENT_FEED, RAW_PAYMENT_TABLE_SCHEMA, self.state())
+        return rows.select(*schemas.PAYMENT_COLUMNS, *(["shard"] if with_shard else []))
 
-    def _read_or_empty(self, path: str, schema: str, columns: list[str], with_shard: bool) -> DataFrame:
-        df = read_partitioned(self.spark, path, schema) if self._exists(path) else self.spark.createDataFrame([], schema)
-        return df.select(*columns, *(["shard"] if with_shard else []))
-
-    def partial(self, name: str, schema: str) -> DataFrame:
-        path = self.partial_path(name)
-        return read_partitioned(self.spark, path, schema) if self._exists(path) else self.spark.createDataFrame([], schema)
+    def partial(self, name: str, schema: str, state: DataFrame | None = None) -> DataFrame:
+        """Partial aggregates of the loaded deliveries: ``ad``, ``payment`` or ``hourly``."""
+        return self._loaded(f"partial_{name}", schema, self.state() if state is None else state)
 
     def mart(self) -> DataFrame:
-        if not self._exists(self.store.mart):
-            return self.spark.createDataFrame([], schemas.MART_SCHEMA)
-        return read_partitioned(self.spark, self.store.mart, schemas.MART_SCHEMA).select(*schemas.MART_COLUMNS)
+        """The stored mart rows of each day's newest version."""
+        days = self.state().select(F.to_date("file_day").alias("event_date"), "version").distinct()
+        return self._read("mart", MART_VERSION_SCHEMA).join(days, ["event_date", "version"], "left_semi").select(*schemas.MART_COLUMNS)
 
     # ------------------------------------------------------------------ apply
     def new_deliveries(self, batches: DataFrame) -> DataFrame:
@@ -122,160 +127,96 @@ class DeliveryLoader:
     def apply(self, landing: Landing, new_batches: DataFrame) -> DataFrame:
         """Takes in ``new_batches`` (landing_batches rows) and returns the decision
         rows of the (file_day, shard) units whose loaded pair changed."""
-        spark = self.spark
-        new = self.new_deliveries(new_batches)
-        checked = ledger_ops.header_check(new)
-        sub = Landing(
-            batches=new,
-            ad_rows=landing.ad_rows.join(new.select("batch_id"), "batch_id", "left_semi"),
-            payment_rows=landing.payment_rows.join(new.select("batch_id"), "batch_id", "left_semi"),
-        )
-        fresh = ledger_ops.delivery_validity(sub, checked).select(
-            "batch_id", "feed", "file_name", "file_day", "shard", "header", "arrived_at", "header_ok", "valid", "rows",
-        )
+        versions = self._versions()
+        number = 1 + int(versions[-1].split("=")[1].split("-")[0]) if versions else 1
+        version = f"{number:010d}-{uuid.uuid4().hex}"
+        new = materialise(self.new_deliveries(new_batches), self.store.path("loads", "work"))
+        sub = only_batches(landing, new)
         # Validated once; the result drives every step below.
-        fresh = _materialise(fresh, self.work_path)
-        # The affected days are few (the days of the new deliveries); listing them
-        # lets the state and partial reads prune partitions by value.
-        day_list = [r[0] for r in fresh.select("file_day").distinct().collect()]
-        old = self.state().where(F.col("file_day").isin(day_list))
-        old_decision = old.groupBy(*UNIT).agg(
-            F.first("ad_batch_id").alias("old_ad"), F.first("payment_batch_id").alias("old_pay")
-        )
-        # The state is rewritten at the end, so nothing below may still read it lazily.
-        history = _materialise(old.select(*fresh.columns).unionByName(fresh), self.work_path)
-        diff = _materialise(ledger_ops.decide_pairs(history).join(old_decision, UNIT, "left"), self.work_path)
-        decision = diff.drop("old_ad", "old_pay")
-        ad_changed = diff.where(F.col("ad_batch_id").isNotNull() & ~F.col("ad_batch_id").eqNullSafe(F.col("old_ad")))
-        pay_changed = diff.where(F.col("payment_batch_id").isNotNull() & ~F.col("payment_batch_id").eqNullSafe(F.col("old_pay")))
+        fresh = ledger_ops.delivery_validity(sub, ledger_ops.header_check(new)).withColumn("written_in", F.lit(version))
+        fresh = materialise(fresh.select(*DELIVERY), self.store.path("loads", "work"))
+        days = fresh.select("file_day").distinct()
+        old = self.state().join(days, "file_day", "left_semi")
+        history = old.select(*DELIVERY).unionByName(fresh)
+        decided = history.join(ledger_ops.decide_pairs(history), UNIT).select(*DELIVERY, "status", "ad_batch_id", "payment_batch_id", "deliveries")
+        decided = materialise(decided, self.store.path("loads", "work"))
 
         # The two feeds' writes are independent jobs; submitting them together
         # lets Spark run their stages side by side on the cluster.
+        valid = fresh.where("valid")
         with ThreadPoolExecutor(max_workers=2) as pool:
             jobs = [
-                pool.submit(self._replace_units, landing.ad_rows, ad_changed, "ad_batch_id", "old_ad", schemas.AD_FEED, history),
-                pool.submit(self._replace_units, landing.payment_rows, pay_changed, "payment_batch_id", "old_pay", schemas.PAYMENT_FEED, history),
+                pool.submit(self._write_rows, rows, valid.where(F.col("feed") == feed).select("batch_id"), feed, version)
+                for rows, feed in ((sub.ad_rows, schemas.AD_FEED), (sub.payment_rows, schemas.PAYMENT_FEED))
             ]
             for job in jobs:
                 job.result()
-
-        changed = decision.join(
-            ad_changed.select(*UNIT).unionByName(pay_changed.select(*UNIT)).distinct(), UNIT, "left_semi"
-        )
         if self.partials:
-            self._refresh_mart([r[0] for r in changed.select(F.to_date("file_day")).distinct().collect()])
-
-        state = history.join(decision, UNIT).select(
-            "batch_id", "feed", "file_name", "shard", "header", "arrived_at", "header_ok", "valid", "rows",
-            "status", "ad_batch_id", "payment_batch_id", "deliveries", "file_day",
-        )
-        overwrite_partitions(state, self.state_path, ["file_day"])
+            mart = mart_from_partials(self.partial("ad", AD_PARTIAL_SCHEMA, decided), self.partial("payment", PAYMENT_PARTIAL_SCHEMA, decided))
+            self._write(mart.withColumn("version", F.lit(version)), "mart", ["version", "event_date"])
+        before = old.select(*UNIT, F.col("ad_batch_id").alias("old_ad"), F.col("payment_batch_id").alias("old_pay")).distinct()
+        units = decided.select(*UNIT, "status", "ad_batch_id", "payment_batch_id", "deliveries").distinct().join(before, UNIT, "left")
+        same = F.col("ad_batch_id").eqNullSafe(F.col("old_ad")) & F.col("payment_batch_id").eqNullSafe(F.col("old_pay"))
+        changed = materialise(units.where(~same).drop("old_ad", "old_pay"), self.store.path("loads", "work"))
+        self._commit(decided, version)
         return changed
 
     # --------------------------------------------------------------- helpers
-    def _replace_units(self, rows: DataFrame, changed: DataFrame, id_col: str, old_col: str, feed: str, history: DataFrame) -> None:
-        """Replaces the raw (and partial) partitions of the changed units of one feed."""
-        ids = changed.select(F.col(id_col).alias("batch_id"), "shard")
-        # Group the picked rows by unit once, right after the load join (a loaded
-        # row's event_date is its file_day): the casts, the raw write and the
-        # per-unit partial aggregates then all run on that partitioning, and
-        # adaptive execution splits a unit that holds a large share of rows.
-        picked = rows.join(ids, "batch_id").hint("rebalance", "event_date", "shard")
-        typed = ledger_ops.typed_rows(picked, feed, ["shard"])
-        path = self.store.raw_ads if feed == schemas.AD_FEED else self.store.raw_payments
-        schema = RAW_AD_TABLE_SCHEMA if feed == schemas.AD_FEED else RAW_PAYMENT_TABLE_SCHEMA
-        overwrite_partitions(typed, path, ["event_date", "shard"], rebalance=False)
-        if self.partials:
-            # Partials are computed from the partitions just written (columnar,
-            # typed), not by parsing the delivered text again and not from a
-            # cache that would hold a whole backfill: the day partitions are
-            # pruned by their (few) values and the units by a semi-join.
-            units = changed.select(F.col("file_day").alias("event_date"), "shard")
-            days = [r[0] for r in units.select("event_date").distinct().collect()]
-            written = (
-                read_partitioned(self.spark, path, schema)
-                .where(F.col("event_date").isin(days))
-                .join(units, ["event_date", "shard"], "left_semi")
-            )
-            if feed == schemas.AD_FEED:
-                writes = [(_ad_partials(written), self.partial_path("ad")), (_hourly_partials(written), self.partial_path("hourly"))]
-            else:
-                writes = [(_payment_partials(written), self.partial_path("payment"))]
-            with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-                for job in [pool.submit(overwrite_partitions, df, target, ["event_date", "shard"]) for df, target in writes]:
-                    job.result()
-        # A unit whose new file has no rows, replacing stored rows, is cleared here;
-        # there is one small job per such unit, which only redeliveries of empty files cause.
-        sizes = history.select(F.col("batch_id").alias(id_col), F.col("rows").alias("_rows"))
-        empties = changed.where(F.col(old_col).isNotNull()).join(sizes, id_col).where(F.col("_rows") == 0).select(*UNIT).collect()
-        tables = [(path, RAW_AD_TABLE_SCHEMA if feed == schemas.AD_FEED else RAW_PAYMENT_TABLE_SCHEMA)]
-        if self.partials:
-            tables += [(self.partial_path("ad"), AD_PARTIAL_SCHEMA), (self.partial_path("hourly"), HOURLY_PARTIAL_SCHEMA)] if feed == schemas.AD_FEED else [(self.partial_path("payment"), PAYMENT_PARTIAL_SCHEMA)]
-        for unit in empties:
-            for table, table_schema in tables:
-                _clear_partition(self.spark, table, table_schema, {"event_date": unit["file_day"], "shard": unit["shard"]})
-
-    def _refresh_mart(self, days: list) -> None:
-        """Recomputes the mart rows of ``days`` from the partial aggregates."""
-        if not days:
+    def _write(self, rows: DataFrame, name: str, partition_by: list[str]) -> None:
+        """Adds a version's rows; its folder is new, so nothing is replaced."""
+        by_partition(rows, partition_by).write.mode("append").partitionBy(*partition_by).parquet(self.store.path("loads", name))
+
+    def _write_rows(self, rows: DataFrame, deliveries: DataFrame, feed: str, version: str) -> None:
+        """Writes the typed rows of one feed's deliveries, and then their partials
+        from what was written, so the delivered text is parsed once."""
+        typed = ledger_ops.typed_rows(rows.join(deliveries, "batch_id", "left_semi"), feed, ["batch_id"])
+        place = ["version", "event_date", "batch_id"]
+        self._write(typed.withColumn("version", F.lit(version)), feed, place)
+        if not self.partials:
             return
-        in_days = F.col("event_date").isin(days)
-        ad = self.partial("ad", AD_PARTIAL_SCHEMA).where(in_days)
-        pay = self.partial("payment", PAYMENT_PARTIAL_SCHEMA).where(in_days)
-        mart = mart_from_partials(ad, pay)
-        overwrite_partitions(mart.select(*[c for c in schemas.MART_COLUMNS if c != "event_date"], "event_date"), self.store.mart, ["event_date"])
-        recomputed = {r[0] for r in mart.select("event_date").distinct().collect()}
-        stored = {r[0] for r in self.mart().where(in_days).select("event_date").distinct().collect()}
-        # A day that lost all its rows still holds its old mart partition: clear it.
-        for day in sorted(stored - recomputed):
-            _clear_partition(self.spark, self.store.mart, schemas.MART_SCHEMA, {"event_date": day.isoformat()})
-
-
-def _materialise(df: DataFrame, folder: str) -> DataFrame:
-    """Intermediate results are written once to the store and read back, cutting
-    the lineage so later steps neither re-run validation nor read tables that
-    are being rewritten."""
-    return materialise(df, folder)
-
+        is_ad = feed == schemas.AD_FEED
+        written = self._read(feed, RAW_AD_TABLE_SCHEMA if is_ad else RAW_PAYMENT_TABLE_SCHEMA).where(F.col("version") == version)
+        if is_ad:
+            self._write(_ad_partials(written), "partial_ad", place)
+            self._write(_hourly_partials(written), "partial_hourly", place)
+        else:
+            self._write(_payment_partials(written), "partial_payment", place)
 
-def _clear_partition(spark: SparkSession, table: str, schema: str, spec: dict) -> None:
-    """Empties one partition with a static overwrite of its folder."""
-    folder = table + "".join(f"/{k}={v}" for k, v in spec.items())
-    data_cols = ", ".join(c for c in schema.split(", ") if c.split()[0] not in spec)
-    spark.createDataFrame([], data_cols).write.mode("overwrite").parquet(folder)
+    def _commit(self, decided: DataFrame, version: str) -> None:
+        decided.write.parquet(self.store.path("loads", "ledger", f"version={version}"))
 
 
 def _ad_partials(typed: DataFrame) -> DataFrame:
     kind = F.col("event_type")
-    return typed.groupBy(F.to_date("event_date").alias("event_date"), "shard", "campaign_id").agg(
+    return typed.groupBy("version", F.to_date("event_date").alias("event_date"), "batch_id", "campaign_id").agg(
         F.count_if(kind == "impression").alias("impressions"),
         F.count_if(kind == "click").alias("clicks"),
         F.count_if(kind == "conversion").alias("conversions"),
         F.sum("cost").alias("ad_cost"),
         F.sum("revenue").alias("ad_revenue"),
-    ).select("campaign_id", "impressions", "clicks", "conversions", "ad_cost", "ad_revenue", "event_date", "shard")
+    ).select("campaign_id", "impressions", "clicks", "conversions", "ad_cost", "ad_revenue", "version", "event_date", "batch_id")
 
 
 def _payment_partials(typed: DataFrame) -> DataFrame:
     status = F.col("status")
-    return typed.groupBy(F.to_date("event_date").alias("event_date"), "shard", "campaign_id").agg(
+    return typed.groupBy("version", F.to_date("event_date").alias("event_date"), "batch_id", "campaign_id").agg(
         F.count(F.lit(1)).alias("payments_total"),
         F.count_if(status == "success").alias("payments_success"),
         F.count_if(status == "failed").alias("payments_failed"),
         F.sum(F.when(status == "success", F.col("amount")).otherwise(F.lit(0.0))).alias("pay_amount_success"),
-    ).select("campaign_id", "payments_total", "payments_success", "payments_failed", "pay_amount_success", "event_date", "shard")
+    ).select("campaign_id", "payments_total", "payments_success", "payments_failed", "pay_amount_success", "version", "event_date", "batch_id")
 
 
 def _hourly_partials(typed: DataFrame) -> DataFrame:
     rows = typed.where(F.col("event_ts").isNotNull())
     return rows.groupBy(
-        F.to_date("event_date").alias("event_date"), "shard",
+        "version", F.to_date("event_date").alias("event_date"), "batch_id",
         hour_start(F.col("event_ts")).alias("window_start"), "event_type",
-    ).agg(F.count(F.lit(1)).alias("events")).select("window_start", "event_type", "events", "event_date", "shard")
+    ).agg(F.count(F.lit(1)).alias("events")).select("window_start", "event_type", "events", "version", "event_date", "batch_id")
 
 
 def mart_from_partials(ad: DataFrame, pay: DataFrame) -> DataFrame:
-    """The mart from per-unit partial aggregates: partials are summed per (day,
+    """The mart from per-delivery partial aggregates: partials are summed per (day,
     campaign) and then joined as the mart joins its two aggregates."""
     ad_agg = ad.groupBy("event_date", "campaign_id").agg(
         *[F.sum(c).alias(c) for c in ["impressions", "clicks", "conversions", "ad_cost", "ad_revenue"]]

@@ -1,4 +1,4 @@
-"""Delivery checks, the load decision and the typed raw tables."""
+"""Delivery checks and the load decision."""
 
 from __future__ import annotations
 
@@ -22,13 +22,3 @@ def landing_row_validation(spark: SparkSession, root: str) -> DataFrame:
 def load_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Which ad and payment delivery each (file_day, shard) ends up loading."""
     return Inputs(spark, root).ledger
-
-
-def raw_ad_load(spark: SparkSession, root: str) -> DataFrame:
-    """The typed raw ad rows of the loaded deliveries."""
-    return Inputs(spark, root).raw_ads
-
-
-def raw_payment_load(spark: SparkSession, root: str) -> DataFrame:
-    """The typed raw payment rows of the loaded deliveries."""
-    return Inputs(spark, root).raw_payments

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adpulse import schemas
 from adpulse.functions.dates import compact_day, day_span
 from adpulse.operators import insights as ins
+from adpulse.operators import mart as mart_ops
 from adpulse.operators import quality as q
 from adpulse.operators import serving as s
 from adpulse.operators import trends as t
@@ -51,6 +52,39 @@ def refresh_after(spark: SparkSession, landing: Landing, store: Store, cutoff: s
     return loader.mart().join(touched, "event_date", "left_semi")
 
 
+def mart_day_upsert(spark: SparkSession, root: str, cutoff: str = UPSERT_CUTOFF) -> DataFrame:
+    """The mart days refreshed when the deliveries from ``cutoff`` on join the earlier ones."""
+    landing, store = Inputs(spark, root).landing, fresh_store(spark, "mart_day_upsert")
+    early = landing.batches.where(F.col("arrived_at") < F.to_timestamp_ntz(F.lit(cutoff)))
+    DeliveryLoader(spark, store).apply(landing, early)
+    return refresh_after(spark, landing, store, cutoff)
+
+
+def mart_raw_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the mart, reads it back and checks it against the raw rows."""
+    inputs = Inputs(spark, root)
+    stored = store_mart(spark, inputs.mart, fresh_store(spark, "mart_raw_reconciliation"))
+    return mart_ops.mart_raw_reconciliation(inputs.raw_ads, inputs.raw_payments, stored)
+
+
+def loaded_store(spark: SparkSession, root: str, name: str) -> DeliveryLoader:
+    """A new store that has taken in every delivery."""
+    landing = Inputs(spark, root).landing
+    loader = DeliveryLoader(spark, fresh_store(spark, name), partials=False)
+    loader.apply(landing, landing.batches)
+    return loader
+
+
+def raw_ad_load(spark: SparkSession, root: str) -> DataFrame:
+    """The stored raw ad rows after loading every delivery."""
+    return loaded_store(spark, root, "raw_ad_load").raw_ads()
+
+
+def raw_payment_load(spark: SparkSession, root: str) -> DataFrame:
+    """The stored raw payment rows after loading every delivery."""
+    return loaded_store(spark, root, "raw_payment_load").raw_payments()
+
+
 # ---------------------------------------------------------- day runs, backfill
 def _score_days(loader: DeliveryLoader, days: DataFrame) -> DataFrame:
     ads, pays, mart = loader.raw_ads(), loader.raw_payments(), loader.mart()
@@ -164,7 +198,9 @@ def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
     schema = ", ".join(f"{c} string" for c in schemas.AD_COLUMNS) + ", day string"
     return (
         spark.read.schema(schema).option("header", True).option("enforceSchema", False)
-        .option("multiLine", True).option("basePath", path).csv(path)
+        .option("multiLine", True).option("basePath", path)
+        # An unquoted empty field is NULL, a quoted one an empty string.
+        .option("nullValue", "\u0000").option("emptyValue", "").csv(path)
     )
 
 

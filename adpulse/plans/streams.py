@@ -11,8 +11,8 @@ from adpulse.streaming import deliveries as d
 
 
 def _run(spark: SparkSession, root: str, name: str):
-    inputs = Inputs(spark, root)
-    return d.run_delivery_stream(spark, file_glob(table_path(root, "landing_batches")), inputs.landing, fresh_store(spark, name))
+    landing = lambda: Inputs(spark, root).landing
+    return d.run_delivery_stream(spark, file_glob(table_path(root, "landing_batches")), landing, fresh_store(spark, name))
 
 
 def file_glob(path: str) -> str:

@@ -7,7 +7,8 @@ header name through a join on the file path. Nothing is grouped per layout on
 the driver, so any number of files and layouts is read in one scan.
 
 A file ``<feed>_YYYYMMDD[_<shard>].csv`` becomes one delivery: batch_id is a
-hash of its path, file_day and shard come from its name, arrived_at is its
+hash of its path, modification time and size, so a file that is replaced under the
+same name is a new delivery; file_day and shard come from its name, arrived_at is its
 modification time.
 """
 
@@ -33,11 +34,12 @@ def read_headers(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("start"),
         F.col("_metadata.file_modification_time").alias("modified"),
+        F.col("_metadata.file_size").alias("size"),
         F.monotonically_increasing_id().alias("line_id"),
         "value",
     )
     first = lines.where(F.col("start") == 0).groupBy("path").agg(
-        F.min_by("value", "line_id").alias("header"), F.first("modified").alias("modified")
+        F.min_by("value", "line_id").alias("header"), F.first("modified").alias("modified"), F.first("size").alias("size")
     )
     return first
 
@@ -46,7 +48,7 @@ def deliveries(headers: DataFrame) -> DataFrame:
     """landing_batches rows for the files named ``<feed>_YYYYMMDD[_<shard>].csv``."""
     name = F.regexp_extract("path", r"([^/]+)$", 1)
     return headers.where(name.rlike(FILE_NAME)).select(
-        F.xxhash64("path").alias("batch_id"),
+        F.xxhash64("path", "modified", "size").alias("batch_id"),
         F.regexp_extract(name, FILE_NAME, 1).alias("feed"),
         name.alias("file_name"),
         F.concat_ws("-", *[F.regexp_extract(name, FILE_NAME, i) for i in (2, 3, 4)]).alias("file_day"),

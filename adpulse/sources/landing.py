@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adpulse import schemas
 
@@ -27,6 +28,15 @@ class Landing:
         return self.ad_rows if feed == schemas.AD_FEED else self.payment_rows
 
 
+def only_batches(landing: Landing, batches: DataFrame) -> Landing:
+    """The given deliveries with their data rows. Their range of ids reaches the scan
+    as plain values, so files and row groups of other deliveries are not read."""
+    low, high = batches.agg(F.min("batch_id"), F.max("batch_id")).first()
+    own = F.col("batch_id").between(F.lit(low), F.lit(high))
+    pick = lambda rows: rows.where(own).join(batches.select("batch_id"), "batch_id", "left_semi")
+    return Landing(batches, pick(landing.ad_rows), pick(landing.payment_rows))
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 

@@ -138,8 +138,7 @@ def export_csv_by_day(rows: DataFrame, path: str, columns: list[str], day_col: s
     """Header CSV files in one folder per day (``day=yyyyMMdd``); NULL is an empty
     field; a rerun replaces the days it writes."""
     (
-        rows.select(*columns, day_col)
-        .repartition(day_col)
+        by_partition(rows.select(*columns, day_col), [day_col])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)

@@ -5,13 +5,15 @@ micro-batch of new deliveries goes through :class:`DeliveryLoader` in
 ``foreachBatch``. Spark's checkpoint records which source files were processed,
 and the loader's own state records which deliveries were taken in, so a restart
 neither skips nor double-loads a delivery. A delivery that replaces an earlier
-one retracts the earlier rows by overwriting the unit's partitions, and the
-running aggregates are sums of per-unit partials, so late files update their
-own day however late they are.
+one takes its place in the next ledger version, and the running aggregates are
+sums of per-delivery partials, so late files update their own day however late
+they are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,13 +30,15 @@ BATCH_SCHEMA = (
 def run_delivery_stream(
     spark: SparkSession,
     batches_path: str,
-    landing: Landing,
+    landing: Landing | Callable[[], Landing],
     store: Store,
     files_per_trigger: int | None = None,
 ) -> DeliveryLoader:
     """Processes every delivery file available under ``batches_path`` and stops.
 
-    ``landing`` supplies the delivered data rows by batch_id. The checkpoint
+    ``landing`` supplies the delivered data rows by batch_id. Give a function that
+    reads them where rows may land after the start; it is called for every micro-batch.
+    The checkpoint
     lives in the store, so calling this again resumes where it stopped.
     """
     loader = DeliveryLoader(spark, store)
@@ -44,7 +48,7 @@ def run_delivery_stream(
     stream = reader.parquet(batches_path)
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        loader.apply(landing, batch)
+        loader.apply(landing() if callable(landing) else landing, batch)
 
     query = (
         stream.writeStream.foreachBatch(take_in)
@@ -57,7 +61,7 @@ def run_delivery_stream(
 
 
 def payment_fail_rate(loader: DeliveryLoader) -> DataFrame:
-    """Running failure rate per (day, campaign) from the per-unit partials."""
+    """Running failure rate per (day, campaign) from the per-delivery partials."""
     partial = loader.partial("payment", PAYMENT_PARTIAL_SCHEMA)
     agg = partial.groupBy("event_date", "campaign_id").agg(
         F.sum("payments_total").alias("payments_total"), F.sum("payments_failed").alias("payments_failed")
@@ -66,6 +70,6 @@ def payment_fail_rate(loader: DeliveryLoader) -> DataFrame:
 
 
 def hourly_event_counts(loader: DeliveryLoader) -> DataFrame:
-    """Ad events per event-time hour and type from the per-unit partials."""
+    """Ad events per event-time hour and type from the per-delivery partials."""
     partial = loader.partial("hourly", HOURLY_PARTIAL_SCHEMA)
     return partial.groupBy("window_start", "event_type").agg(F.sum("events").alias("events"))

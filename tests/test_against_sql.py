@@ -10,8 +10,8 @@ QUERIES = {
     "landing_header_check": loading.landing_header_check,
     "landing_row_validation": loading.landing_row_validation,
     "load_ledger": loading.load_ledger,
-    "raw_ad_load": loading.raw_ad_load,
-    "raw_payment_load": loading.raw_payment_load,
+    "raw_ad_load": runs.raw_ad_load,
+    "raw_payment_load": runs.raw_payment_load,
     "ad_daily_agg": kpi.ad_daily_agg,
     "payment_daily_agg": kpi.payment_daily_agg,
     "join_daily": kpi.join_daily,
@@ -19,7 +19,7 @@ QUERIES = {
     "daily_campaign_kpi": kpi.daily_campaign_kpi,
     "weekly_campaign_kpi": kpi.weekly_campaign_kpi,
     "campaign_period_summary": kpi.campaign_period_summary,
-    "mart_raw_reconciliation": kpi.mart_raw_reconciliation,
+    "mart_raw_reconciliation": runs.mart_raw_reconciliation,
     "rebuild_mart": runs.rebuild_mart,
     "dq_row_counts": quality.dq_row_counts,
     "dq_duplicate_keys": quality.dq_duplicate_keys,

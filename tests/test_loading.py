@@ -4,13 +4,14 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from adpulse import schemas
 from adpulse.operators import ledger
 from adpulse.plans.loader import DeliveryLoader
 from adpulse.plans.runs import resume_load, run_days, unit_row_counts
-from adpulse.sources.landing import Landing
+from adpulse.sources.landing import Landing, only_batches, read_landing
 from adpulse.sources.tables import Store
 from adpulse.streaming.deliveries import payment_fail_rate, run_delivery_stream
 
@@ -214,32 +215,47 @@ def test_single_day_brief_is_picked_after_comparisons(spark):
     assert brief_for_day(m, "2026-02-17").count() == 0
 
 
-def test_stop_between_data_writes_and_commit_is_redone(spark, monkeypatch):
-    import adpulse.plans.loader as loader_module
-
+@pytest.mark.parametrize("step", [1, 5, 6])
+def test_stop_after_any_write_is_redone(spark, monkeypatch, step):
+    """A load stopped before one of its writes, followed by a delivery without rows and
+    a restart, ends with the tables of a load that never stopped."""
     l = scenario(spark)
-    store = _store()
-    real = loader_module.overwrite_partitions
-
-    def fail_on_commit(df, path, partition_by, rebalance=True):
-        if path.endswith("state/deliveries"):
-            raise RuntimeError("stopped before the commit")
-        return real(df, path, partition_by, rebalance)
-
-    monkeypatch.setattr(loader_module, "overwrite_partitions", fail_on_commit)
-    stopped = DeliveryLoader(spark, store)
-    try:
-        stopped.apply(l, l.batches)
-    except RuntimeError:
-        pass
-    monkeypatch.setattr(loader_module, "overwrite_partitions", real)
-    assert stopped.state().count() == 0
-    resume_load(stopped, l)
+    early = l.batches.where("batch_id <> 7")
+    d = "2026-02-16"
+    emptied = spark.createDataFrame([(20, "ad_events", "a", d, 0, AD_HEADER, at(40))], BATCH_SCHEMA)
+    later = Landing(l.batches.unionByName(emptied), l.ad_rows, l.payment_rows)
+    stopped, done = DeliveryLoader(spark, _store()), []
+    stopped.apply(l, early)
+    before = _tables(stopped)
+
+    def stopping(real):
+        def write(self, *args):
+            if len(done) >= step:
+                raise RuntimeError("stopped")
+            done.append(args)
+            return real(self, *args)
+        return write
+
+    with monkeypatch.context() as m:
+        m.setattr(DeliveryLoader, "_write", stopping(DeliveryLoader._write))
+        m.setattr(DeliveryLoader, "_commit", stopping(DeliveryLoader._commit))
+        with pytest.raises(RuntimeError):
+            stopped.apply(l, l.batches)
+    assert _tables(stopped) == before
+    resume_load(stopped, later)
     whole = DeliveryLoader(spark, _store())
-    whole.apply(l, l.batches)
+    whole.apply(later, later.batches)
     assert _tables(stopped) == _tables(whole)
 
 
+def test_only_the_ids_of_new_deliveries_are_read(spark, tiny):
+    landing = read_landing(spark, tiny)
+    sub = only_batches(landing, landing.batches.where("file_day = '2026-02-16'"))
+    plan = ledger.delivery_validity(sub)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "event_ts" in line]
+    assert scans and all("GreaterThanOrEqual(batch_id" in line for line in scans)
+
+
 def test_day_emptied_by_redelivery_leaves_no_mart_rows(spark):
     d = "2026-02-20"
     batches = [

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from adpulse import schemas
 from adpulse.operators import ledger, mart
 from adpulse.plans import adhoc, kpi, loading, runs
+from adpulse.plans.inputs import Inputs
 from adpulse.sources.tables import Store, export_csv_by_day, init_tables, read_text_by_day, write_text_by_day
 
 
@@ -21,6 +22,7 @@ def test_csv_export_reads_back_to_the_same_rows(spark):
     rows = [
         ("2026-02-16", dt.datetime(2026, 2, 16, 1, 2, 3, 456789), "click", " C001", "A1", "7", "iOS", "KR", 1e-7, 0.0),
         ("2026-02-16", None, None, None, 'A"2', "8,9", "Web", "JP", None, 12.5),
+        ("2026-02-16", None, "", None, "", "8", None, "JP", None, 12.5),
         ("2026-02-17", dt.datetime(2026, 2, 17), "conversion\n", "c001 ", "A3", "9", "ios", "US", 0.1 + 0.2, 1e22),
     ]
     df = spark.createDataFrame(rows, schemas.RAW_AD_SCHEMA)
@@ -52,20 +54,26 @@ def test_catalog_tables_are_created_once(spark):
 
 
 def test_adhoc_runner_refuses_and_caps(spark, tiny):
-    store = runs.fresh_store(spark, "adhoc_test")
-    from adpulse.plans.inputs import Inputs
-
+    spark.sql("CREATE DATABASE IF NOT EXISTS raw")
+    spark.sql("CREATE DATABASE IF NOT EXISTS mart")
+    spark.sql("DROP TABLE IF EXISTS mart.daily_campaign_kpi")
+    spark.range(5).write.saveAsTable("mart.daily_campaign_kpi")
     inputs = Inputs(spark, tiny)
-    runs.store_mart(spark, inputs.mart, store)
-    runs.store_insights(spark, inputs.table("insight_summaries"), store)
-    adhoc.register_serving_tables(spark, store)
     policy = inputs.table("table_policy")
-    with pytest.raises(adhoc.RefusedQuery):
-        adhoc.run_adhoc(spark, "DELETE FROM mart_daily_insight", policy)
-    out = adhoc.run_adhoc(spark, "SELECT event_date, ctr FROM mart.daily_campaign_kpi LIMIT 99999", policy)
-    assert out.count() == min(5000, inputs.mart.count())
-    latest = adhoc.run_adhoc(spark, "SELECT headline FROM mart_daily_insight_latest", policy)
-    assert latest.count() == 1
+    tables = adhoc.serving_tables(inputs, runs.fresh_store(spark, "adhoc_test"))
+    kpi_table = "SELECT campaign_id FROM mart.daily_campaign_kpi WHERE"
+    for refused in (
+        "DELETE FROM mart_daily_insight",
+        f"{kpi_table} campaign_id IN (TABLE raw.payment_events)",
+        f"{kpi_table} reflect('java.lang.System', 'getProperty', 'user.dir') <> ''",
+    ):
+        with pytest.raises(adhoc.RefusedQuery):
+            adhoc.run_adhoc(spark, refused, policy, tables)
+    out = adhoc.run_adhoc(spark, "SELECT event_date, ctr FROM mart.daily_campaign_kpi WHERE campaign_id <> '{x}' LIMIT 99999", policy, tables)
+    assert out.columns == ["event_date", "ctr"] and 0 < out.count() <= 5000
+    assert adhoc.run_adhoc(spark, "SELECT headline FROM mart_daily_insight_latest", policy, tables).count() == 1
+    assert spark.table("mart.daily_campaign_kpi").count() == 5
+    spark.sql("DROP TABLE mart.daily_campaign_kpi")
 
 
 def _plan(df):
@@ -97,6 +105,6 @@ def test_no_python_in_plans(spark, tiny, name):
 
 
 def test_day_filter_reaches_the_scan(spark, tiny):
-    raw = loading.raw_ad_load(spark, tiny).where(F.col("event_date") == "2026-02-16")
+    raw = Inputs(spark, tiny).raw_ads.where(F.col("event_date") == "2026-02-16")
     text = raw._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(event_date), EqualTo(event_date,2026-02-16)" in text or "EqualTo(event_date,2026-02-16)" in text

@@ -52,14 +52,14 @@ K = "mart.daily_campaign_kpi"
 I = "mart_daily_insight"
 # Logged answers made up for the test: (id, text, lenient reason, strict reason); None means accepted.
 LOG = [
-    (1, f"SELECT * FROM {K} WHERE event_date='2026-02-19'", None, None),
-    (2, f"SELECT event_date, ad_revenue FROM {K} LIMIT 10;", None, None),
-    (3, "SELECT 1; SELECT 2", "multi_statement", "multi_statement"),
-    (4, f"SELECT * FROM {K} -- comment", None, "comment"),
-    (5, f"SELECT * FROM {K} JOIN {I} ON 1=1", "join", "join"),
-    (6, f"SELECT * FROM {K}, {I}", None, "comma_join"),
-    (7, f"DELETE FROM {I}", "not_select", "not_select"),
-    (8, "SELECT * FROM mart.some_other_table", "table_not_allowed", "table_not_allowed"),
+    (1, f"SELECT * FROM {K} WHERE clicks > 100 ORDER BY clicks", None, None),
+    (2, f"SELECT event_date, ctr FROM {K} LIMIT 25;", None, None),
+    (3, f"SELECT ctr FROM {K}; SELECT cvr FROM {K}", "multi_statement", "multi_statement"),
+    (4, f"SELECT cvr FROM {K} -- per campaign", None, "comment"),
+    (5, f"SELECT headline FROM {I} i JOIN {K} k USING (event_date)", "join", "join"),
+    (6, f"SELECT headline FROM {I}, {K} WHERE ctr > 0", None, "comma_join"),
+    (7, f"UPDATE {I} SET headline = ''", "not_select", "not_select"),
+    (8, "SELECT amount FROM raw.payment_events", "table_not_allowed", "table_not_allowed"),
     (9, "   ", "empty", "empty"),
     (10, "SELECT 1", "no_from", "no_from"),
     (11, f"SELECT ctr FROM {K} LIMIT 9999", None, None),
@@ -69,9 +69,10 @@ LOG = [
     (15, f"SELECT created_at FROM {I}", None, None),
     (16, "WITH t AS (SELECT 1) SELECT * FROM t", "not_select", "not_select"),
     (17, f"SELECT campaign_id FROM {K} UNION SELECT user_id FROM raw.ad_events", None, "multiple_from"),
-    (18, f"Here it is:\n```SQL\nSELECT event_date, ad_revenue FROM {K} LIMIT 10;\n```\nDone.", None, None),
+    (18, f"Here it is:\n```SQL\nSELECT event_date, ctr FROM {K} LIMIT 25;\n```\nDone.", None, None),
     (19, None, "empty", "empty"),
     (20, f"SELECT ctr FROM {K} k , {I}", None, "comma_join"),
+    (22, f"SELECT ctr FROM {K} WHERE campaign_id IN (SELECT a FROM x, y)", None, "multiple_from"),
     (21, f"SELECT ctr\tFROM\n{K}  LIMIT 0000009999", None, None),
 ]
 
@@ -101,11 +102,11 @@ def test_policy_reasons_both_modes(spark):
 
 def test_extract_and_limit_rewrite(spark):
     out = {r.query_id: r for r in audit.sql_limit_rewrite(audit.sql_extract(_log(spark))).collect()}
-    assert out[2].sql == f"SELECT event_date, ad_revenue FROM {K} LIMIT 10"
-    assert out[2].normal == f"select event_date, ad_revenue from {K} limit 10"
+    assert out[2].sql == f"SELECT event_date, ctr FROM {K} LIMIT 25"
+    assert out[2].normal == f"select event_date, ctr from {K} limit 25"
     assert out[18].sql == out[2].sql
-    assert out[1].safe_sql.endswith("'2026-02-19' LIMIT 1000")
-    assert out[4].safe_sql.endswith("-- comment LIMIT 1000")
+    assert out[1].safe_sql.endswith("BY clicks LIMIT 1000")
+    assert out[4].safe_sql.endswith("-- per campaign LIMIT 1000")
     assert out[11].safe_sql.endswith("LIMIT 5000")
     assert out[21].safe_sql.endswith("LIMIT 5000")
     assert out[9].safe_sql is None and out[19].safe_sql is None
