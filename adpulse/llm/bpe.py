@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -57,6 +58,10 @@ class Codec:
             self.spelling[i] = text.encode()
         self.splitter = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.packed = {token: i.to_bytes(4, "little") for token, i in self.ids.items()}
+        self.forget()
+
+    def forget(self) -> None:
+        """Drops what was learned from texts; a worker lives on after its last one."""
         self.known: dict[str, bytes] = {text: i.to_bytes(4, "little") for text, i in self.special.items()}
         self.fits: dict[tuple[bytes, bytes], bool] = {}
 
@@ -82,7 +87,7 @@ class Codec:
 
     def learn(self, words: list[str]) -> None:
         """Encodes new words, in the depth-first order of their trie."""
-        fits, packed = self.fits, self.packed
+        packed = self.packed
         before, last = b"", [b""]
         for word, text in sorted((w.encode(), w) for w in words):
             shared = 0
@@ -95,7 +100,7 @@ class Codec:
                 # Exactly one token fits; short ones are the likeliest.
                 for start in range(end - 1, -1, -1):
                     token = word[start:end]
-                    known = fits.get((last[start], token))
+                    known = self.fits.get((last[start], token))
                     if known or known is None and self.stand_side_by_side(last[start], token):
                         last.append(token)
                         break
@@ -109,7 +114,7 @@ class Codec:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text as packed little-endian 32-bit numbers."""
         if len(self.known) > MAX_KEPT:
-            self.known = {text: i.to_bytes(4, "little") for text, i in self.special.items()}
+            self.forget()
         split = []
         for text in texts:
             if text and any(s in text for s in self.special):
@@ -140,11 +145,14 @@ class Tokenizer:
             definition = spark.sparkContext.broadcast(file.read())
 
         @F.arrow_udf("binary")
-        def encode(texts: pa.Array) -> pa.Array:
-            codec, out = _codec(definition.value), []
-            for at in range(0, len(texts), TEXTS_AT_ONCE):
-                out += codec.encode(texts[at:at + TEXTS_AT_ONCE].to_pylist())
-            return pa.array(out, pa.binary())
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            codec = _codec(definition.value)
+            for texts in batches:
+                out = []
+                for at in range(0, len(texts), TEXTS_AT_ONCE):
+                    out += codec.encode(texts[at:at + TEXTS_AT_ONCE].to_pylist())
+                yield pa.array(out, pa.binary())
+            codec.forget()
 
         @F.arrow_udf("string")
         def decode(packed: pa.Array) -> pa.Array:

@@ -21,6 +21,10 @@ from adpulse.llm import arrays
 from adpulse.sources.tables import materialise
 
 
+# Runs that are compared at a time.
+GROUP_ROWS = 2048
+
+
 @dataclass(frozen=True)
 class Units:
     """How a batch of texts is cut into units: hashes of the units, and the n + 1
@@ -131,14 +135,19 @@ def shared_runs(documents: DataFrame, units: Units, gram: int, content: Callable
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Sorted batches regrouped so that no value of ``key`` is cut in two."""
+    """Sorted batches regrouped into tables of about ``GROUP_ROWS`` rows, so that no
+    value of ``key`` is cut in two."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         keys = batch.column(key).to_numpy(zero_copy_only=False)
         borders = np.flatnonzero(keys[1:] != keys[:-1]) + 1
         if len(borders):
-            yield pa.Table.from_batches([*held, batch.slice(0, borders[-1])])
-            held, batch = [], batch.slice(borders[-1])
+            near = borders[np.searchsorted(borders, np.arange(GROUP_ROWS, borders[-1], GROUP_ROWS))]
+            start = 0
+            for cut in np.unique(np.append(near, borders[-1])).tolist():
+                yield pa.Table.from_batches([*held, batch.slice(start, cut - start)])
+                held, start = [], cut
+            batch = batch.slice(start)
         held.append(batch)
     if held:
         yield pa.Table.from_batches(held)
