@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text that are worked on at a time; temporaries take about 60 times this.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 BASE = 0x9E3779B97F4A7C15
 WHITE_SPACE = b" \t\n\v\f\r"
 

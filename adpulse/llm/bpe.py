@@ -12,7 +12,6 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +60,7 @@ class Codec:
         self.forget()
 
     def forget(self) -> None:
-        """Drops what was learned from texts; a worker lives on after its last one."""
+        """Drops what was learned from texts."""
         self.known: dict[str, bytes] = {text: i.to_bytes(4, "little") for text, i in self.special.items()}
         self.fits: dict[tuple[bytes, bytes], bool] = {}
 
@@ -126,16 +125,11 @@ class Codec:
         self.learn([w for w in set().union(*split) if w not in self.known])
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
-    def decode(self, packed: bytes | None) -> str:
-        ids = np.frombuffer(packed or b"", "<u4").tolist()
+    def decode(self, packed: bytes) -> str:
+        ids = np.frombuffer(packed, "<u4").tolist()
         return b"".join(map(self.spelling.__getitem__, ids)).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
-def _codec(definition: str) -> Codec:
-    return Codec(definition)
-
-
 class Tokenizer:
     """Encodes and decodes columns with one vocabulary file, which the driver reads
     and sends to the executors."""
@@ -144,39 +138,32 @@ class Tokenizer:
         with open(path, encoding="utf-8") as file:
             definition = spark.sparkContext.broadcast(file.read())
 
-        @F.arrow_udf("binary")
-        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = _codec(definition.value)
+        # One function does both, so a task needs one Python worker; what the codec
+        # has learned goes with the task.
+        @F.arrow_udf("struct<token_ids: binary, decoded: string>")
+        def codes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            codec = Codec(definition.value)
             for texts in batches:
-                out = []
+                packed = []
                 for at in range(0, len(texts), TEXTS_AT_ONCE):
-                    out += codec.encode(texts[at:at + TEXTS_AT_ONCE].to_pylist())
-                yield pa.array(out, pa.binary())
-            codec.forget()
-
-        @F.arrow_udf("string")
-        def decode(packed: pa.Array) -> pa.Array:
-            codec = _codec(definition.value)
-            return pa.array((codec.decode(ids.as_py()) for ids in packed), pa.string())
-
-        self._encode, self._decode = encode, decode
+                    packed += codec.encode(texts[at:at + TEXTS_AT_ONCE].to_pylist())
+                columns = [pa.array(packed, pa.binary()), pa.array(map(codec.decode, packed), pa.string())]
+                yield pa.StructArray.from_arrays(columns, ["token_ids", "decoded"])
 
-    def encode(self, text: Column | str) -> Column:
-        """Token ids of whole texts, packed as little-endian unsigned 32-bit numbers; a
-        null or empty text has none. A special token's string becomes that token."""
-        return self._encode(text)
+        self._codes = codes
 
-    def decode(self, packed: Column | str) -> Column:
-        """The text of packed token ids, special tokens included; null reads as empty."""
-        return self._decode(packed)
+    def codes(self, text: Column | str) -> Column:
+        """token_ids and decoded of whole texts: the ids packed as little-endian unsigned
+        32-bit numbers, and the text that they decode to, special tokens included. A
+        null or empty text has no ids. A special token's string becomes that token."""
+        return self._codes(text)
 
 
-def encoded_documents(spark: SparkSession, documents: DataFrame, path: str) -> DataFrame:
-    """doc_id, token_ids (packed) and decoded, for every row of ``documents``. Rows
-    with the same id each keep their own result."""
-    tokenizer = Tokenizer(spark, path)
-    encoded = documents.select("doc_id", tokenizer.encode("text").alias("token_ids"))
-    return encoded.withColumn("decoded", tokenizer.decode("token_ids"))
+def encoded_documents(spark: SparkSession, documents: DataFrame, path: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, the columns named in ``keep``, token_ids (packed), n_tokens and decoded, for
+    every row of ``documents``. Rows with the same id each keep their own result."""
+    encoded = documents.select("doc_id", *keep, Tokenizer(spark, path).codes("text").alias("codes")).select("doc_id", *keep, "codes.*")
+    return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("bigint"))
 
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
@@ -185,7 +172,7 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
     encoded = encoded_documents(spark, documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return encoded.select(
         "doc_id",
-        (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
+        "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm.bpe import Tokenizer
+from adpulse.llm.bpe import encoded_documents
 from adpulse.llm.decontaminate import find_items
 from adpulse.llm.near_dedup import near_duplicate_groups
 from adpulse.llm.suffix_dedup import remove_repeated_strings, whole_characters
@@ -49,9 +49,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids (packed 32-bit numbers) and the text that they decode to."""
-    tokenizer = Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoded = docs.select("doc_id", "lang", "source", tokenizer.encode("text").alias("token_ids"))
-    return encoded.select("*", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"), tokenizer.decode("token_ids").alias("text"))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return encoded_documents(spark, docs, path, keep=("lang", "source")).withColumnRenamed("decoded", "text")
 
 
 STAGES = [
