@@ -143,6 +143,18 @@ def evidence_tables(texts: list[str], toxic: np.ndarray) -> np.ndarray:
     return np.log((found[1] / n[1] + doubt) / (found[0] / n[0] + doubt)).astype(np.float32)
 
 
+def training_windows(tables: np.ndarray, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Inputs of all windows (window, word, input) and the text that each is from."""
+    inputs, owners, before = [np.zeros((0, WINDOW, len(tables)), np.float32)], [np.zeros(0, np.int64)], 0
+    for batch in arrays.slices([pa.record_batch([pa.array(texts, pa.large_string())], ["text"])]):
+        rows, word_offsets = word_inputs(tables, *arrays.text_bytes(batch.column("text")))
+        window, text = windows(word_offsets, len(rows) - 1)
+        inputs.append(rows[window])
+        owners.append(text + before)
+        before += batch.num_rows
+    return np.concatenate(inputs), np.concatenate(owners)
+
+
 def fit(texts: list[str], labels: list[int], steps: int = 600, seed: int = 1) -> dict:
     """Trains on whole texts. The evidence comes from one half of them and the network
     from the other. A toxic text teaches by its most suspect window, a clean one by its
@@ -151,12 +163,11 @@ def fit(texts: list[str], labels: list[int], steps: int = 600, seed: int = 1) ->
     half = random.random(len(texts)) < 0.5
     tables = evidence_tables([t for t, h in zip(texts, half) if h], toxic[half])
     rest = [t for t, h in zip(texts, half) if not h]
-    rows, word_offsets = word_inputs(tables, *arrays.text_bytes(pa.array(rest, pa.large_string())))
-    window, text = windows(word_offsets, len(rows) - 1)
+    inputs, text = training_windows(tables, rest)
     shape = lambda *n: (random.standard_normal(n) / np.sqrt(n[-2] if len(n) > 1 else n[0])).astype(np.float32)
-    net = {"w": shape(2, rows.shape[1], 3 * HIDDEN), "b": np.zeros((2, 3 * HIDDEN), np.float32), "u": shape(2, HIDDEN, 3 * HIDDEN), "v": shape(2 * HIDDEN), "o": shape(2 * HIDDEN), "c": np.zeros((), np.float32)}
-    if len(window) and 0 < toxic[~half].sum() < len(rest):
-        suspicion = np.maximum(rows, 0).sum(axis=1)[window].max(axis=1)
+    net = {"w": shape(2, inputs.shape[2], 3 * HIDDEN), "b": np.zeros((2, 3 * HIDDEN), np.float32), "u": shape(2, HIDDEN, 3 * HIDDEN), "v": shape(2 * HIDDEN), "o": shape(2 * HIDDEN), "c": np.zeros((), np.float32)}
+    if len(inputs) and 0 < toxic[~half].sum() < len(rest):
+        suspicion = np.maximum(inputs, 0).sum(axis=2).max(axis=1)
         order = np.lexsort((-suspicion, text))
         worst = order[np.r_[True, np.diff(text[order]) > 0]]
         target = toxic[~half][text]
@@ -165,8 +176,8 @@ def fit(texts: list[str], labels: list[int], steps: int = 600, seed: int = 1) ->
         moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in net.items()}
         for step in range(1, steps + 1):
             part = random.choice(chosen, 64)
-            inputs = rows[window[part]].reshape(-1, rows.shape[1])
-            for k, g in gradients(net, inputs, np.arange(len(inputs)).reshape(-1, WINDOW), target[part]).items():
+            words = inputs[part].reshape(-1, inputs.shape[2])
+            for k, g in gradients(net, words, np.arange(len(words)).reshape(-1, WINDOW), target[part]).items():
                 m = moments[k]
                 m[0], m[1] = 0.9 * m[0] + 0.1 * g, 0.99 * m[1] + 0.01 * g * g
                 net[k] = (net[k] - 0.01 * (m[0] / (1 - 0.9 ** step)) / (np.sqrt(m[1] / (1 - 0.99 ** step)) + 1e-6)).astype(np.float32)
