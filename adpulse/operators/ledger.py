@@ -25,6 +25,7 @@ TIMESTAMP_TEXT = (
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 _ORDER = ["arrived_at", "batch_id"]
+UNIT = ["file_day", "shard"]
 
 
 def _real_date(text: Column) -> Column:
@@ -154,20 +155,15 @@ def delivery_validity(landing: Landing, checked: DataFrame | None = None) -> Dat
     )
 
 
-def decide_pairs(deliveries: DataFrame) -> DataFrame:
-    """The load decision per (file_day, shard) from deliveries carrying ``valid``.
-
-    Deliveries are taken in (arrived_at, batch_id) order. After each one, the pair
-    is the latest ad and the latest payment delivery so far; the loaded pair is
-    the last pair in which both exist and both are valid, so a bad later pair
-    leaves the earlier loaded pair in place.
-    """
-    unit = ["file_day", "shard"]
-    so_far = Window.partitionBy(*unit).orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _pairs(deliveries: DataFrame) -> DataFrame:
+    """After every delivery, the latest ad and the latest payment delivery of its
+    (file_day, shard) so far, in (arrived_at, batch_id) order. ``pair`` is NULL
+    unless both exist and both are valid."""
+    so_far = Window.partitionBy(*UNIT).orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_ad = F.col("feed") == schemas.AD_FEED
     is_pay = F.col("feed") == schemas.PAYMENT_FEED
     steps = deliveries.select(
-        *unit, "arrived_at", "batch_id",
+        *UNIT, "arrived_at", "batch_id",
         F.last(F.when(is_ad, F.col("batch_id")), ignorenulls=True).over(so_far).alias("ad_id"),
         F.last(F.when(is_ad, F.col("valid")), ignorenulls=True).over(so_far).alias("ad_ok"),
         F.last(F.when(is_pay, F.col("batch_id")), ignorenulls=True).over(so_far).alias("pay_id"),
@@ -175,8 +171,18 @@ def decide_pairs(deliveries: DataFrame) -> DataFrame:
         is_ad.alias("is_ad"), is_pay.alias("is_pay"),
     )
     good = F.col("ad_id").isNotNull() & F.col("pay_id").isNotNull() & F.col("ad_ok") & F.col("pay_ok")
-    decided = steps.groupBy(*unit).agg(
-        F.max(F.when(good, F.struct("arrived_at", "batch_id", "ad_id", "pay_id"))).alias("pair"),
+    pair = F.when(good, F.struct("arrived_at", "batch_id", "ad_id", "pay_id"))
+    return steps.select(*UNIT, pair.alias("pair"), "is_ad", "is_pay")
+
+
+def decide_pairs(deliveries: DataFrame) -> DataFrame:
+    """The load decision per (file_day, shard) from deliveries carrying ``valid``.
+
+    The loaded pair is the last one in which both deliveries exist and are valid, so
+    a bad later pair leaves the earlier loaded pair in place.
+    """
+    decided = _pairs(deliveries).groupBy(*UNIT).agg(
+        F.max("pair").alias("pair"),
         F.count(F.lit(1)).alias("deliveries"),
         F.max(F.col("is_ad").cast("int")).alias("has_ad"),
         F.max(F.col("is_pay").cast("int")).alias("has_pay"),
@@ -187,7 +193,7 @@ def decide_pairs(deliveries: DataFrame) -> DataFrame:
         .otherwise(F.lit("refused"))
     )
     return decided.select(
-        *unit, status.alias("status"),
+        *UNIT, status.alias("status"),
         F.col("pair.ad_id").alias("ad_batch_id"), F.col("pair.pay_id").alias("payment_batch_id"),
         "deliveries",
     )
@@ -241,3 +247,35 @@ def raw_payment_rows(landing: Landing, ledger: DataFrame, keep_batch: bool = Fal
     """The typed raw payment table: every data row of the loaded payment deliveries."""
     ids = ledger.where(F.col("payment_batch_id").isNotNull()).select(F.col("payment_batch_id").alias("batch_id"))
     return loaded_rows(landing.payment_rows, ids, schemas.PAYMENT_FEED, keep_batch)
+
+
+def restated_kpi_days(landing: Landing, deliveries: DataFrame) -> DataFrame:
+    """Per file day, its totals as first loaded and as loaded now.
+
+    ``deliveries`` carry ``valid``. The rows are summed per delivery before they meet
+    the first and the last loaded pair of each (file_day, shard), so a delivery that is
+    in both is read once.
+    """
+    units = _pairs(deliveries).where("pair IS NOT NULL").groupBy(*UNIT).agg(F.min("pair").alias("first"), F.max("pair").alias("final"))
+    sides = F.explode(F.array(*[
+        F.struct(F.lit(side).alias("side"), F.col(f"{side}.{i}").alias("batch_id"))
+        for side in ("first", "final") for i in ("ad_id", "pay_id")
+    ]))
+    used = units.select("file_day", sides.alias("u")).select("file_day", "u.*")
+    zero = F.lit(0).cast("bigint")
+    ads = typed_rows(landing.ad_rows, schemas.AD_FEED, ["batch_id"]).groupBy("batch_id").agg(
+        F.count_if(F.col("event_type") == "click").alias("clicks"), F.sum("revenue").alias("ad_revenue"),
+        zero.alias("payments"), F.lit(0.0).alias("pay_amount"),
+    )
+    payments = typed_rows(landing.payment_rows, schemas.PAYMENT_FEED, ["batch_id"]).groupBy("batch_id").agg(
+        zero.alias("clicks"), F.lit(0.0).alias("ad_revenue"),
+        F.count(F.lit(1)).alias("payments"), F.sum(F.when(F.col("status") == "success", F.col("amount"))).alias("pay_amount"),
+    )
+    measures = ["clicks", "ad_revenue", "payments", "pay_amount"]
+    totals = used.join(ads.unionByName(payments), "batch_id").groupBy("file_day").agg(*[
+        F.sum(F.when(F.col("side") == side, F.col(m))).alias(f"{side}_{m}") for m in measures for side in ("first", "final")
+    ])
+    changed = (F.col("first.ad_id") != F.col("final.ad_id")) | (F.col("first.pay_id") != F.col("final.pay_id"))
+    days = units.groupBy("file_day").agg(F.count(F.lit(1)).alias("shards"), F.count_if(changed).alias("restated_shards"))
+    filled = [F.coalesce(c, F.lit(0)).alias(c) for c in totals.columns if c != "file_day"]
+    return days.join(totals, "file_day", "left").select("file_day", "shards", "restated_shards", *filled)

@@ -8,23 +8,30 @@ keys, so the full outer join needs no further exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from adpulse import schemas
-from adpulse.functions.dates import as_date, week_start
+from adpulse.functions.dates import as_date, hour_start, week_start
 from adpulse.functions.numbers import rate_or_zero, ratio_or_null
 
 KEYS = ["event_date", "campaign_id"]
+HOUR_KEYS = ["event_date", "event_hour", "campaign_id"]
 
 
-def ad_daily_agg(ads: DataFrame, with_rows: bool = False) -> DataFrame:
+def _groups(rows: DataFrame, by_hour: bool) -> GroupedData:
+    hour = [hour_start(F.col("event_ts")).alias("event_hour")] if by_hour else []
+    return rows.groupBy(as_date(F.col("event_date")).alias("event_date"), *hour, "campaign_id")
+
+
+def ad_daily_agg(ads: DataFrame, with_rows: bool = False, by_hour: bool = False) -> DataFrame:
     """Per (day, campaign as stored): exact-label counts and sums of cost and
     revenue over all rows, NULLs skipped. ``with_rows`` adds the group's row
-    count, so per-day row counts need no second pass over the rows."""
+    count, so per-day row counts need no second pass over the rows. ``by_hour``
+    groups by the hour of the event time as well."""
     kind = F.col("event_type")
     extra = [F.count(F.lit(1)).alias("rows")] if with_rows else []
-    return ads.groupBy(as_date(F.col("event_date")).alias("event_date"), "campaign_id").agg(
+    return _groups(ads, by_hour).agg(
         F.count_if(kind == "impression").alias("impressions"),
         F.count_if(kind == "click").alias("clicks"),
         F.count_if(kind == "conversion").alias("conversions"),
@@ -34,11 +41,11 @@ def ad_daily_agg(ads: DataFrame, with_rows: bool = False) -> DataFrame:
     )
 
 
-def payment_daily_agg(payments: DataFrame) -> DataFrame:
+def payment_daily_agg(payments: DataFrame, by_hour: bool = False) -> DataFrame:
     """Per (day, campaign as stored): all, 'success' and 'failed' rows and the
     amount of successful rows; other statuses count in the total only."""
     status = F.col("status")
-    return payments.groupBy(as_date(F.col("event_date")).alias("event_date"), "campaign_id").agg(
+    return _groups(payments, by_hour).agg(
         F.count(F.lit(1)).alias("payments_total"),
         F.count_if(status == "success").alias("payments_success"),
         F.count_if(status == "failed").alias("payments_failed"),
@@ -46,15 +53,15 @@ def payment_daily_agg(payments: DataFrame) -> DataFrame:
     )
 
 
-def join_daily(ad_agg: DataFrame, pay_agg: DataFrame) -> DataFrame:
-    """Full outer join on (day, campaign) with plain equality, so NULL campaigns of
+def join_daily(ad_agg: DataFrame, pay_agg: DataFrame, keys: list[str] = KEYS) -> DataFrame:
+    """Full outer join on ``keys`` with plain equality, so NULL campaigns of
     the two feeds stay apart; missing or NULL measures become 0."""
-    joined = ad_agg.join(pay_agg, KEYS, "full")
+    joined = ad_agg.join(pay_agg, keys, "full")
     filled = []
     for m in schemas.MEASURES:
         zero = F.lit(0.0) if m in schemas.MONEY_MEASURES else F.lit(0).cast("bigint")
         filled.append(F.coalesce(F.col(m), zero).alias(m))
-    return joined.select(*KEYS, *filled)
+    return joined.select(*keys, *filled)
 
 
 def kpi_rates(joined: DataFrame) -> DataFrame:
@@ -77,6 +84,13 @@ def mart_from_aggregates(ad_agg: DataFrame, pay_agg: DataFrame) -> DataFrame:
     return kpi_rates(join_daily(ad_agg, pay_agg)).select(*schemas.MART_COLUMNS)
 
 
+def hourly_campaign_kpi(ads: DataFrame, payments: DataFrame) -> DataFrame:
+    """The KPI mart by the hour. The day is the stored one, whatever the event time
+    says; rows without an event time are under a NULL hour, each feed's by themselves."""
+    joined = join_daily(ad_daily_agg(ads, by_hour=True), payment_daily_agg(payments, by_hour=True), HOUR_KEYS)
+    return kpi_rates(joined).select(*HOUR_KEYS, *[c for c in schemas.MART_COLUMNS if c not in KEYS])
+
+
 def weekly_campaign_kpi(mart: DataFrame) -> DataFrame:
     """Mart rows rolled up to (Monday, campaign); rates from the weekly sums."""
     sums = ["impressions", "clicks", "conversions", "ad_cost", "ad_revenue", "payments_total", "payments_failed"]

@@ -127,3 +127,28 @@ def approx_payment_amount_quantiles(payments: DataFrame, accuracy: int = QUANTIL
         F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy).alias("q"),
     )
     return agg.select("campaign_id", "n", *[F.col("q")[i].alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
+
+
+def payer_cohort_value(payments: DataFrame) -> DataFrame:
+    """Successful payments by the week in which their user first paid.
+
+    Per cohort and week since: how many of its payers paid, how much, and what a payer
+    of the cohort has brought in so far. Weeks start on Monday; rows without a user are
+    left out. Rows are summed per user and week first, so each window spans only the
+    weeks of one user or one cohort.
+    """
+    paid = payments.where((F.col("status") == "success") & F.col("user_id").isNotNull())
+    weekly = paid.groupBy("user_id", week_start(as_date(F.col("event_date"))).alias("week")).agg(
+        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount")
+    )
+    cohort = F.min("week").over(Window.partitionBy("user_id"))
+    weeks = weekly.withColumn("cohort_week", cohort).groupBy(
+        "cohort_week", F.floor(F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_since")
+    ).agg(F.count(F.lit(1)).alias("active_payers"), F.sum("amount").alias("pay_amount"))
+    so_far = Window.partitionBy("cohort_week").orderBy("weeks_since").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Every payer of a cohort paid in its week 0.
+    payers = F.first("active_payers").over(so_far)
+    return weeks.select(
+        "cohort_week", "weeks_since", payers.alias("cohort_payers"), "active_payers", "pay_amount",
+        (F.sum("pay_amount").over(so_far) / payers).alias("value_to_date"),
+    )

@@ -40,6 +40,12 @@ def daily_campaign_kpi(spark: SparkSession, root: str) -> DataFrame:
     return Inputs(spark, root).mart
 
 
+def hourly_campaign_kpi(spark: SparkSession, root: str) -> DataFrame:
+    """The KPI mart by the hour, for watching campaigns within the day."""
+    inputs = Inputs(spark, root)
+    return mart_ops.hourly_campaign_kpi(inputs.raw_ads, inputs.raw_payments)
+
+
 def weekly_campaign_kpi(spark: SparkSession, root: str) -> DataFrame:
     """The mart rolled up to weeks per campaign."""
     return mart_ops.weekly_campaign_kpi(Inputs(spark, root).mart)

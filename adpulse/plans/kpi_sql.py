@@ -272,3 +272,61 @@ f AS (
   FROM z
 )
 SELECT * FROM f WHERE revenue_drop OR fail_spike"""
+
+HOURLY_CAMPAIGN_KPI_SQL = LOAD_CHAIN_SQL + """,
+a AS (
+  SELECT CAST(event_date AS DATE) d, date_trunc('hour', event_ts) h, campaign_id c,
+         count(*) FILTER (event_type = 'impression') impressions, count(*) FILTER (event_type = 'click') clicks,
+         count(*) FILTER (event_type = 'conversion') conversions, sum(cost) cost, sum(revenue) revenue
+  FROM raw_ad GROUP BY ALL
+),
+p AS (
+  SELECT CAST(event_date AS DATE) d, date_trunc('hour', event_ts) h, campaign_id c, count(*) total,
+         count(*) FILTER (status = 'success') success, count(*) FILTER (status = 'failed') failed,
+         sum(amount) FILTER (status = 'success') amount
+  FROM raw_pay GROUP BY ALL
+)
+SELECT coalesce(a.d, p.d) event_date, coalesce(a.h, p.h) event_hour, coalesce(a.c, p.c) campaign_id,
+       coalesce(impressions, 0) impressions, coalesce(clicks, 0) clicks, coalesce(conversions, 0) conversions,
+       coalesce(clicks / nullif(impressions, 0), 0.0) ctr, coalesce(conversions / nullif(clicks, 0), 0.0) cvr,
+       coalesce(cost, 0.0) ad_cost, coalesce(revenue, 0.0) ad_revenue,
+       coalesce(total, 0) payments_total, coalesce(success, 0) payments_success, coalesce(failed, 0) payments_failed,
+       coalesce(success / nullif(total, 0), 0.0) payment_success_rate, coalesce(amount, 0.0) pay_amount_success
+FROM a FULL JOIN p ON a.d = p.d AND a.h = p.h AND a.c = p.c"""
+
+PAYER_COHORT_VALUE_SQL = LOAD_CHAIN_SQL + """,
+paid AS (
+  SELECT user_id, date_trunc('week', CAST(event_date AS DATE))::DATE AS week, coalesce(amount, 0.0) AS amount
+  FROM raw_pay WHERE status = 'success' AND user_id IS NOT NULL
+),
+cohorts AS (SELECT user_id, min(week) AS cohort_week FROM paid GROUP BY user_id),
+sizes AS (SELECT cohort_week, count(*) AS payers FROM cohorts GROUP BY cohort_week),
+weeks AS (
+  SELECT cohort_week, (week - cohort_week) // 7 AS n, count(DISTINCT user_id) AS active, sum(amount) AS amount
+  FROM paid JOIN cohorts USING (user_id) GROUP BY ALL
+)
+SELECT w.cohort_week, w.n::INTEGER AS weeks_since, s.payers AS cohort_payers, w.active AS active_payers, w.amount AS pay_amount,
+       (SELECT sum(amount) FROM weeks v WHERE v.cohort_week = w.cohort_week AND v.n <= w.n) / s.payers AS value_to_date
+FROM weeks w JOIN sizes s USING (cohort_week)"""
+
+RESTATED_KPI_DAYS_SQL = LOAD_CHAIN_SQL + """,
+ends AS (
+  SELECT file_day, shard, arg_max(ad_id, rn) AS ad_1, arg_max(pay_id, rn) AS pay_1, arg_min(ad_id, rn) AS ad_2, arg_min(pay_id, rn) AS pay_2
+  FROM good GROUP BY ALL
+),
+ad_sums AS (
+  SELECT batch_id, count(*) FILTER (event_type = 'click') AS clicks, coalesce(sum(TRY_CAST(revenue AS DOUBLE)), 0.0) AS revenue
+  FROM ad_events GROUP BY batch_id
+),
+pay_sums AS (
+  SELECT batch_id, count(*) AS n, coalesce(sum(TRY_CAST(amount AS DOUBLE)) FILTER (status = 'success'), 0.0) AS amount
+  FROM payment_events GROUP BY batch_id
+)
+SELECT file_day, count(*) AS shards, count(*) FILTER (ad_1 <> ad_2 OR pay_1 <> pay_2) AS restated_shards,
+       coalesce(sum(a1.clicks), 0)::BIGINT AS first_clicks, coalesce(sum(a2.clicks), 0)::BIGINT AS final_clicks,
+       coalesce(sum(a1.revenue), 0.0) AS first_ad_revenue, coalesce(sum(a2.revenue), 0.0) AS final_ad_revenue,
+       coalesce(sum(p1.n), 0)::BIGINT AS first_payments, coalesce(sum(p2.n), 0)::BIGINT AS final_payments,
+       coalesce(sum(p1.amount), 0.0) AS first_pay_amount, coalesce(sum(p2.amount), 0.0) AS final_pay_amount
+FROM ends LEFT JOIN ad_sums a1 ON a1.batch_id = ad_1 LEFT JOIN ad_sums a2 ON a2.batch_id = ad_2
+     LEFT JOIN pay_sums p1 ON p1.batch_id = pay_1 LEFT JOIN pay_sums p2 ON p2.batch_id = pay_2
+GROUP BY file_day"""

@@ -22,3 +22,9 @@ def landing_row_validation(spark: SparkSession, root: str) -> DataFrame:
 def load_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Which ad and payment delivery each (file_day, shard) ends up loading."""
     return Inputs(spark, root).ledger
+
+
+def restated_kpi_days(spark: SparkSession, root: str) -> DataFrame:
+    """How far each day's figures moved because files were delivered again."""
+    inputs = Inputs(spark, root)
+    return ledger_ops.restated_kpi_days(inputs.landing, ledger_ops.delivery_validity(inputs.landing, inputs.header_check))

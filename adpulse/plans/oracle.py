@@ -32,6 +32,9 @@ def all_sql() -> dict[str, str]:
         "mart_day_upsert": k.MART_DAY_UPSERT_SQL,
         "weekly_campaign_kpi": k.WEEKLY_CAMPAIGN_KPI_SQL,
         "campaign_period_summary": k.CAMPAIGN_PERIOD_SUMMARY_SQL,
+        "hourly_campaign_kpi": k.HOURLY_CAMPAIGN_KPI_SQL,
+        "payer_cohort_value": k.PAYER_COHORT_VALUE_SQL,
+        "restated_kpi_days": k.RESTATED_KPI_DAYS_SQL,
         "mart_raw_reconciliation": k.MART_RAW_RECONCILIATION_SQL,
         "dq_row_counts": k.DQ_ROW_COUNTS_SQL,
         "dq_duplicate_keys": k.DQ_DUPLICATE_KEYS_SQL,

@@ -51,3 +51,8 @@ def approx_campaign_reach(spark: SparkSession, root: str) -> DataFrame:
 def approx_payment_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Estimated quantiles of successful payment amounts per campaign."""
     return s.approx_payment_amount_quantiles(Inputs(spark, root).raw_payments)
+
+
+def payer_cohort_value(spark: SparkSession, root: str) -> DataFrame:
+    """What each week's new payers bring in over the following weeks."""
+    return s.payer_cohort_value(Inputs(spark, root).raw_payments)

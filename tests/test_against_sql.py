@@ -19,6 +19,9 @@ QUERIES = {
     "daily_campaign_kpi": kpi.daily_campaign_kpi,
     "weekly_campaign_kpi": kpi.weekly_campaign_kpi,
     "campaign_period_summary": kpi.campaign_period_summary,
+    "hourly_campaign_kpi": kpi.hourly_campaign_kpi,
+    "payer_cohort_value": serving.payer_cohort_value,
+    "restated_kpi_days": loading.restated_kpi_days,
     "mart_raw_reconciliation": runs.mart_raw_reconciliation,
     "rebuild_mart": runs.rebuild_mart,
     "dq_row_counts": quality.dq_row_counts,
