@@ -52,49 +52,51 @@ def _first_table(normal: Column) -> Column:
     return F.when(normal.rlike(TABLE_AFTER_FROM), F.regexp_extract(normal, TABLE_AFTER_FROM, 1))
 
 
-def sql_column_audit(extracted: DataFrame, policy: DataFrame) -> DataFrame:
-    """Select-list words not allowed for the statement's table, for statements
-    whose first table is a policy table; three or more reject the statement."""
-    with_table = extracted.withColumn("table_name", _first_table(F.col("normal")))
-    joined = with_table.join(policy.select("table_name", "allowed_columns"), "table_name")
-    listed = F.when(F.col("normal").rlike(SELECT_LIST), strip(F.regexp_extract("normal", SELECT_LIST, 1)))
-    joined = joined.withColumn("_list", listed)
-    skip = F.col("_list").isNull() | (F.col("_list") == "*") | F.col("_list").startswith("* ")
+def _with_unknown_words(extracted: DataFrame, policy: DataFrame) -> DataFrame:
+    """Adds table_name, _allowed (null for a table outside the policy) and unknown: the
+    select-list words that the table's policy doesn't allow, null where none are checked."""
+    rules = policy.select(F.col("table_name").alias("_allowed"), "allowed_columns")
+    joined = extracted.withColumn("table_name", _first_table(F.col("normal"))).join(rules, F.col("table_name") == F.col("_allowed"), "left")
+    joined = joined.withColumn("_list", F.when(F.col("normal").rlike(SELECT_LIST), strip(F.regexp_extract("normal", SELECT_LIST, 1))))
+    skip = F.col("_allowed").isNull() | F.col("_list").isNull() | (F.col("_list") == "*") | F.col("_list").startswith("* ")
     parts = F.transform(F.split(F.col("_list"), ",", -1), lambda p: F.regexp_replace(p, ALIAS, ""))
     words = F.array_distinct(F.flatten(F.transform(parts, lambda p: F.regexp_extract_all(p, F.lit(IDENTIFIER), 0))))
     known = F.array_union(
         F.col("allowed_columns"),
         F.array(F.element_at(F.split(F.col("table_name"), r"\.", -1), -1), *[F.lit(w) for w in SQL_WORDS]),
     )
-    unknown = F.array_sort(F.array_except(words, known))
-    out = joined.select(
+    return joined.withColumn("unknown", F.when(~skip, F.array_sort(F.array_except(words, known)))).drop("_list", "allowed_columns")
+
+
+def sql_column_audit(extracted: DataFrame, policy: DataFrame) -> DataFrame:
+    """Select-list words not allowed for the statement's table, for statements
+    whose first table is a policy table; three or more reject the statement."""
+    count = F.when(F.col("unknown").isNotNull(), F.size("unknown"))
+    return _with_unknown_words(extracted, policy).where("_allowed IS NOT NULL").select(
         "query_id", "table_name",
-        F.when(~skip, F.size(unknown)).alias("unknown_count"),
-        F.when(~skip, F.slice(unknown, 1, REPORTED_UNKNOWN_WORDS)).alias("unknown_words"),
+        count.alias("unknown_count"),
+        F.slice("unknown", 1, REPORTED_UNKNOWN_WORDS).alias("unknown_words"),
+        (count >= MAX_UNKNOWN_WORDS).alias("rejected"),
     )
-    return out.withColumn("rejected", F.col("unknown_count") >= MAX_UNKNOWN_WORDS)
 
 
 def _contains_any_word(normal: Column, words: list[str]) -> Column:
     return normal.rlike(word("|".join(words)))
 
 
-def sql_policy_audit(log: DataFrame, policy: DataFrame, strict: bool = False) -> DataFrame:
-    """Adds ``accepted``, ``reason`` (the first failing rule) and ``table_name``.
-
-    The lenient rules are those the serving check applies; ``strict`` adds
-    refusals of comments, comma joins and more than one FROM.
-    """
-    extracted = sql_extract(log)
-    columns = sql_column_audit(extracted, policy).select("query_id", F.col("rejected").alias("_rejected"))
-    allowed = policy.select(F.col("table_name").alias("_allowed"))
-    base = (
-        extracted.withColumn("table_name", _first_table(F.col("normal")))
-        .join(allowed, F.col("table_name") == F.col("_allowed"), "left")
-        .join(columns, "query_id", "left")
-    )
+def _first_failing(rules: list[tuple[str, Column]]) -> Column:
+    reason = F.lit(None).cast("string")
+    for name, failed in reversed(rules):
+        reason = F.when(failed, F.lit(name)).otherwise(reason)
+    return reason
+
+
+def policy_verdicts(log: DataFrame, policy: DataFrame) -> DataFrame:
+    """The extracted log with ``table_name``, ``lenient_reason`` (the first failing rule of
+    the serving check) and ``strict_reason``, which also refuses comments, comma joins and
+    more than one FROM. Both come from one pass over the log."""
     normal = F.col("normal")
-    rules = [
+    lenient = [
         ("empty", is_blank(F.col("model_output"))),
         ("multi_statement", F.col("sql").contains(";")),
         ("not_select", ~normal.startswith("select ")),
@@ -102,23 +104,26 @@ def sql_policy_audit(log: DataFrame, policy: DataFrame, strict: bool = False) ->
         ("blocked_keyword", _contains_any_word(normal, BLOCKED_WORDS)),
         ("no_from", F.col("table_name").isNull()),
         ("table_not_allowed", F.col("_allowed").isNull()),
-        ("unknown_columns", F.coalesce(F.col("_rejected"), F.lit(False))),
+        ("unknown_columns", F.coalesce(F.size("unknown") >= MAX_UNKNOWN_WORDS, F.lit(False))),
     ]
-    if strict:
-        alias = rf"(?:{WS}*" + word("as") + rf"{WS}+[\p{{L}}\p{{N}}_]+|{WS}+(?!" + word("as") + rf")[\p{{L}}\p{{N}}_]+)?"
-        # Only what follows the first table name counts.
-        comma_join = "^(?:(?!" + word("from") + ").)*" + word("from") + rf"{WS}+[a-zA-Z0-9_.]+" + alias + rf"{WS}*,"
-        rules += [
-            ("comment", normal.contains("--") | normal.contains("/*")),
-            ("comma_join", normal.rlike(comma_join)),
-            ("multiple_from", F.size(F.regexp_extract_all(normal, F.lit(word("from")), 0)) > 1),
-        ]
-    reason = F.lit(None).cast("string")
-    for name, failed in reversed(rules):
-        reason = F.when(failed, F.lit(name)).otherwise(reason)
-    return base.select(
-        "query_id", "model_output", "sql", "normal",
-        reason.isNull().alias("accepted"), reason.alias("reason"), "table_name",
+    alias = rf"(?:{WS}*" + word("as") + rf"{WS}+[\p{{L}}\p{{N}}_]+|{WS}+(?!" + word("as") + rf")[\p{{L}}\p{{N}}_]+)?"
+    # Only what follows the first table name counts.
+    comma_join = "^(?:(?!" + word("from") + ").)*" + word("from") + rf"{WS}+[a-zA-Z0-9_.]+" + alias + rf"{WS}*,"
+    strict = [
+        ("comment", normal.contains("--") | normal.contains("/*")),
+        ("comma_join", normal.rlike(comma_join)),
+        ("multiple_from", F.size(F.regexp_extract_all(normal, F.lit(word("from")), 0)) > 1),
+    ]
+    judged = _with_unknown_words(sql_extract(log), policy).withColumn("lenient_reason", _first_failing(lenient))
+    return judged.withColumn("strict_reason", F.coalesce("lenient_reason", _first_failing(strict))).drop("_allowed", "unknown")
+
+
+def sql_policy_audit(log: DataFrame, policy: DataFrame, strict: bool = False) -> DataFrame:
+    """Adds ``accepted``, ``reason`` (the first failing rule) and ``table_name``, by the
+    lenient rules or the strict ones."""
+    reason = F.col("strict_reason" if strict else "lenient_reason")
+    return policy_verdicts(log, policy).select(
+        "query_id", "model_output", "sql", "normal", reason.isNull().alias("accepted"), reason.alias("reason"), "table_name"
     )
 
 

@@ -137,9 +137,9 @@ def _value(c: str, how) -> Column:
     return _int(c) if how == "int" else _num(c, how)
 
 
-def insight_prompts(context: DataFrame, heading: str = SUMMARY_HEADING) -> DataFrame:
-    """One text brief per day from daily totals, previous day, trailing week and
-    changes, ending with the outline the summary writer is asked to follow."""
+def brief(heading: str = SUMMARY_HEADING) -> Column:
+    """A day's text brief from its totals, previous day, trailing week and changes,
+    ending with the outline the summary writer is asked to follow."""
     day = F.date_format("event_date", "yyyy-MM-dd")
     lines = [F.concat(F.lit("# Daily KPI brief for "), day), F.lit(""), F.lit("## Today")]
     lines += [_line(c, _value(c, how)) for c, how in _TODAY]
@@ -162,4 +162,9 @@ def insight_prompts(context: DataFrame, heading: str = SUMMARY_HEADING) -> DataF
         F.lit("## 4) 다음 액션"),
         F.lit("- next checks or actions, with an owner"),
     ]
-    return context.select("event_date", F.concat_ws("\n", *lines).alias("brief"))
+    return F.concat_ws("\n", *lines)
+
+
+def insight_prompts(context: DataFrame) -> DataFrame:
+    """One text brief per day."""
+    return context.select("event_date", brief().alias("brief"))

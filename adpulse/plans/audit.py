@@ -51,14 +51,11 @@ def audit_reason_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def audit_verdicts(log: DataFrame, policy: DataFrame) -> DataFrame:
     """One verdict row per logged answer under both policies, with the capped SQL."""
-    strict = a.sql_policy_audit(log, policy, strict=True)
-    lenient = a.sql_policy_audit(log, policy).select(
-        "query_id", F.coalesce("reason", F.lit("accepted")).alias("lenient_reason"), F.col("table_name").alias("_t")
-    )
-    limited = a.sql_limit_rewrite(strict)
-    return limited.join(lenient, "query_id").select(
-        "query_id", "accepted", "reason", "lenient_reason", F.col("_t").alias("table_name"),
-        F.when(F.col("accepted"), F.col("safe_sql")).alias("safe_sql"),
+    accepted = F.col("strict_reason").isNull()
+    return a.sql_limit_rewrite(a.policy_verdicts(log, policy)).select(
+        "query_id", accepted.alias("accepted"), F.col("strict_reason").alias("reason"),
+        F.coalesce("lenient_reason", F.lit("accepted")).alias("lenient_reason"), "table_name",
+        F.when(accepted, F.col("safe_sql")).alias("safe_sql"),
     )
 
 

@@ -1,6 +1,7 @@
 """DuckDB SQL for headlines, risk levels and stored insights over the
 insight_summaries view."""
 
+from adpulse.plans.kpi_sql import DAILY_TOTALS_SQL, DQ_SCORE_SQL, KPI_CHANGE_SQL
 from adpulse.plans.loading_sql import WS
 
 _BREAK = r"\r\n|[\n\x0B\f\r\x1C-\x1E\x{85}\x{2028}\x{2029}]"
@@ -53,3 +54,9 @@ SELECT d.event_date, s.summary_id, s.headline, s.risk_level,
 FROM (SELECT DISTINCT event_date FROM insight_summaries) d LEFT JOIN stored s ON s.event_date = d.event_date"""
 WRITE_INSIGHT_REPORTS_SQL = _LABELLED + """
 SELECT strftime(CAST(event_date AS DATE), '%Y%m%d') AS day, summary_md || chr(10) AS report FROM stored"""
+DAILY_OVERVIEW_SQL = f"""
+SELECT coalesce(strftime(q.event_date, '%Y-%m-%d'), i.event_date) AS event_date, t.ad_cost, t.ad_revenue, t.conversions,
+       t.payments_total, t.payments_failed, c.revenue_vs_yday_pct, c.revenue_vs_w7_pct, q.score, i.headline, i.risk_level
+FROM ({DQ_SCORE_SQL}) q LEFT JOIN ({DAILY_TOTALS_SQL}) t ON t.event_date = q.event_date
+     LEFT JOIN ({KPI_CHANGE_SQL}) c ON c.event_date = q.event_date
+     FULL JOIN ({_LABELLED} SELECT * FROM stored) i ON i.event_date = strftime(q.event_date, '%Y-%m-%d')"""

@@ -330,3 +330,21 @@ SELECT file_day, count(*) AS shards, count(*) FILTER (ad_1 <> ad_2 OR pay_1 <> p
 FROM ends LEFT JOIN ad_sums a1 ON a1.batch_id = ad_1 LEFT JOIN ad_sums a2 ON a2.batch_id = ad_2
      LEFT JOIN pay_sums p1 ON p1.batch_id = pay_1 LEFT JOIN pay_sums p2 ON p2.batch_id = pay_2
 GROUP BY file_day"""
+
+
+PAYMENT_ATTRIBUTION_SQL = LOAD_CHAIN_SQL + """,
+paid AS (SELECT row_number() OVER () AS n, * FROM raw_pay WHERE status = 'success'),
+credited AS (
+  SELECT p.n, any_value(p.campaign_id) AS campaign_id, any_value(coalesce(p.amount, 0.0)) AS amount,
+         arg_max(c.campaign_id, (c.event_ts, c.campaign_id)) AS credited_id
+  FROM paid p LEFT JOIN raw_ad c
+    ON c.event_type = 'click' AND c.campaign_id IS NOT NULL AND c.user_id = p.user_id AND c.event_ts <= p.event_ts
+  GROUP BY p.n
+),
+sides AS (
+  SELECT campaign_id, 1 AS r, amount AS ra, 0 AS c, 0.0 AS ca FROM credited
+  UNION ALL SELECT credited_id, 0, 0.0, 1, amount FROM credited
+)
+SELECT campaign_id, sum(r)::BIGINT AS recorded_payments, sum(ra) AS recorded_amount,
+       sum(c)::BIGINT AS credited_payments, sum(ca) AS credited_amount
+FROM sides GROUP BY campaign_id"""

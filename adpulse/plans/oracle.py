@@ -35,6 +35,8 @@ def all_sql() -> dict[str, str]:
         "hourly_campaign_kpi": k.HOURLY_CAMPAIGN_KPI_SQL,
         "payer_cohort_value": k.PAYER_COHORT_VALUE_SQL,
         "restated_kpi_days": k.RESTATED_KPI_DAYS_SQL,
+        "payment_attribution_run": k.PAYMENT_ATTRIBUTION_SQL,
+        "daily_overview_run": i.DAILY_OVERVIEW_SQL,
         "mart_raw_reconciliation": k.MART_RAW_RECONCILIATION_SQL,
         "dq_row_counts": k.DQ_ROW_COUNTS_SQL,
         "dq_duplicate_keys": k.DQ_DUPLICATE_KEYS_SQL,

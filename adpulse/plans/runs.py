@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adpulse import schemas
 from adpulse.functions.dates import compact_day, day_span
+from adpulse.operators import attribution
 from adpulse.operators import insights as ins
 from adpulse.operators import mart as mart_ops
 from adpulse.operators import quality as q
@@ -17,7 +18,7 @@ from adpulse.plans.loader import DeliveryLoader
 from adpulse.session import new_run_dir
 from adpulse.sources.landing import Landing
 from adpulse.sources.tables import (
-    Store, export_csv_by_day, overwrite_all, overwrite_partitions, read_partitioned,
+    Store, export_csv_by_day, materialise, overwrite_all, overwrite_partitions, publish_table, read_partitioned,
     read_text_by_day, write_text_by_day,
 )
 
@@ -256,7 +257,7 @@ def risk_level_history(spark: SparkSession, root: str) -> DataFrame:
 def daily_briefs(mart: DataFrame) -> DataFrame:
     """Totals, changes and the brief of every day with mart rows, in one plan."""
     context = t.kpi_change(t.comparison_context(t.daily_totals(mart)))
-    return context.join(ins.insight_prompts(context), "event_date").select(
+    return context.withColumn("brief", ins.brief()).select(
         "event_date", "ad_revenue", "payments_failed", "revenue_vs_yday", "revenue_vs_w7",
         "failed_vs_yday", "failed_vs_w7", "brief",
     )
@@ -278,3 +279,55 @@ def insight_brief_run(spark: SparkSession, root: str) -> DataFrame:
         "failed_vs_yday string, failed_vs_w7 string, brief string, event_date date"
     )
     return read_partitioned(spark, path, schema).select(*out.columns)
+
+
+# ------------------------------------------------------- tables for other readers
+def publish_serving_tables(inputs: Inputs, folder: str) -> list[str]:
+    """Fills the raw tables, the mart and the insights under their catalog names, and
+    returns the names. The latest insight is a view, so it follows the insights."""
+    for database in ("raw", "mart"):
+        inputs.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    publish_table(schemas.RAW_AD_TABLE, inputs.raw_ads, folder)
+    publish_table(schemas.RAW_PAYMENT_TABLE, inputs.raw_payments, folder)
+    publish_table(schemas.MART_TABLE, inputs.mart, folder)
+    publish_table(schemas.INSIGHT_TABLE, ins.labelled_insights(inputs.table("insight_summaries")), folder)
+    insights, latest = schemas.INSIGHT_TABLE, schemas.LATEST_INSIGHT_VIEW
+    inputs.spark.sql(f"CREATE OR REPLACE VIEW {latest} AS SELECT * FROM {insights} WHERE event_date = (SELECT max(event_date) FROM {insights})")
+    return [schemas.RAW_AD_TABLE, schemas.RAW_PAYMENT_TABLE, schemas.MART_TABLE, insights, latest]
+
+
+def serving_store_run(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the serving tables and says, by name, how many rows and days each holds."""
+    out = None
+    for name in publish_serving_tables(Inputs(spark, root), new_run_dir(spark, "serving_store_run")):
+        held = spark.table(name).agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("event_date").alias("days"),
+            F.min("event_date").cast("string").alias("first_day"),
+            F.max("event_date").cast("string").alias("last_day"),
+        )
+        out = held if out is None else out.unionByName(held)
+    return out
+
+
+def daily_overview_run(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's figures, changes, quality score and insight side by side, stored. A day
+    that only some of them know has nulls for the others."""
+    inputs = Inputs(spark, root)
+    day = F.date_format("event_date", "yyyy-MM-dd").alias("event_date")
+    scored = q.dq_checks_from_aggregates(inputs.ad_agg, inputs.pay_agg, inputs.mart).select("event_date", "score")
+    changes = t.kpi_change(t.comparison_context(t.daily_totals(inputs.mart)))
+    figures = ["ad_cost", "ad_revenue", "conversions", "payments_total", "payments_failed", "revenue_vs_yday_pct", "revenue_vs_w7_pct"]
+    known = scored.join(changes, "event_date", "left").select(day, *figures, "score")
+    insights = ins.labelled_insights(inputs.table("insight_summaries")).select("event_date", "headline", "risk_level")
+    return materialise(known.join(insights, "event_date", "full"), fresh_store(spark, "daily_overview_run").path("daily_overview"))
+
+
+def payment_attribution_run(spark: SparkSession, root: str) -> DataFrame:
+    """Stores every successful payment with the campaign that its user last clicked, and
+    compares that with the campaign recorded on it."""
+    inputs = Inputs(spark, root)
+    credited = attribution.last_click_credit(inputs.raw_ads, inputs.raw_payments)
+    stored = materialise(credited, fresh_store(spark, "payment_attribution_run").path("credited_payments"))
+    return attribution.attribution_by_campaign(stored)

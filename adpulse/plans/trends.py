@@ -37,12 +37,6 @@ def kpi_change(spark: SparkSession, root: str) -> DataFrame:
     return out.select("event_date", *cols)
 
 
-def briefs(spark: SparkSession, root: str) -> DataFrame:
-    """Context, changes and brief per day, in one plan."""
-    context = t.kpi_change(t.comparison_context(_totals(spark, root)))
-    return context.join(ins.insight_prompts(context), "event_date")
-
-
 def insight_prompts(spark: SparkSession, root: str) -> DataFrame:
     """One text brief per day for the summary writer."""
     return ins.insight_prompts(t.kpi_change(t.comparison_context(_totals(spark, root))))

@@ -52,6 +52,8 @@ INSIGHT_SCHEMA = (
     "event_date string, headline string, risk_level string, summary_md string, created_at timestamp_ntz"
 )
 
+RAW_AD_TABLE = "raw.ad_events"
+RAW_PAYMENT_TABLE = "raw.payment_events"
 MART_TABLE = "mart.daily_campaign_kpi"
 INSIGHT_TABLE = "mart_daily_insight"
 LATEST_INSIGHT_VIEW = "mart_daily_insight_latest"

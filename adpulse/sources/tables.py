@@ -9,13 +9,12 @@ that partition.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse import schemas
-
 
 @dataclass(frozen=True)
 class Store:
@@ -43,31 +42,19 @@ class Store:
         return "/".join([self.root, *parts])
 
 
-def init_tables(spark: SparkSession, store: Store) -> None:
-    """Registers the raw, mart and insight tables in the catalog if missing."""
-    spark.sql("CREATE DATABASE IF NOT EXISTS raw")
-    spark.sql("CREATE DATABASE IF NOT EXISTS mart")
-    raw_ad = "event_date string, " + schemas.RAW_AD_SCHEMA.split(", ", 1)[1] + ", shard int"
-    raw_pay = "event_date string, " + schemas.RAW_PAYMENT_SCHEMA.split(", ", 1)[1] + ", shard int"
-    ddl = [
-        ("raw.ad_events", _reorder_partition(raw_ad), "event_date, shard", store.raw_ads),
-        ("raw.payment_events", _reorder_partition(raw_pay), "event_date, shard", store.raw_payments),
-        (schemas.MART_TABLE, _reorder_partition(schemas.MART_SCHEMA, ("event_date",)), "event_date", store.mart),
-        (schemas.INSIGHT_TABLE, _reorder_partition(schemas.INSIGHT_SCHEMA, ("event_date",)), "event_date", store.insights),
-    ]
-    for name, columns, parts, location in ddl:
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
-            f"PARTITIONED BY ({parts}) LOCATION '{location}'"
-        )
-
-
-def _reorder_partition(ddl: str, parts: tuple[str, ...] = ("event_date", "shard")) -> str:
-    """Puts the partition columns last, as a partitioned table stores them."""
-    cols = [c.strip() for c in ddl.split(",")]
-    head = [c for c in cols if c.split()[0] not in parts]
-    tail = [c for p in parts for c in cols if c.split()[0] == p]
-    return ", ".join(head + tail)
+def publish_table(name: str, rows: DataFrame, folder: str, day_col: str = "event_date") -> None:
+    """Makes ``rows`` the content of the catalog table ``name``, creating it if missing.
+
+    The rows go to a new folder under ``folder``, sorted by day so that a day's readers
+    skip the other row groups, and the table is then pointed there. Readers see the old
+    rows or the new ones, and the old files stay for whoever still reads them.
+    """
+    spark, path = rows.sparkSession, f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    by_partition(rows, [day_col]).sortWithinPartitions(day_col).write.parquet(path)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    else:
+        spark.catalog.createTable(name, path, source="parquet", schema=rows.schema)
 
 
 def by_partition(df: DataFrame, partition_by: list[str]) -> DataFrame:
@@ -102,8 +89,6 @@ def materialise(df: DataFrame, folder: str) -> DataFrame:
     """Computes a result once into a new folder under ``folder`` (on the shared
     file system) and returns it read back: later steps reuse it instead of
     recomputing its lineage, and a lost executor does not lose it."""
-    import uuid
-
     path = f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -24,6 +24,8 @@ QUERIES = {
     "restated_kpi_days": loading.restated_kpi_days,
     "mart_raw_reconciliation": runs.mart_raw_reconciliation,
     "rebuild_mart": runs.rebuild_mart,
+    "payment_attribution_run": runs.payment_attribution_run,
+    "daily_overview_run": runs.daily_overview_run,
     "dq_row_counts": quality.dq_row_counts,
     "dq_duplicate_keys": quality.dq_duplicate_keys,
     "dq_fail_rate": quality.dq_fail_rate,

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from adpulse import schemas
-from adpulse.operators import ledger, mart
+from adpulse.operators import attribution, ledger, mart
 from adpulse.plans import adhoc, kpi, loading, runs
 from adpulse.plans.inputs import Inputs
-from adpulse.sources.tables import Store, export_csv_by_day, init_tables, read_text_by_day, write_text_by_day
+from adpulse.sources.tables import export_csv_by_day, publish_table, read_text_by_day, write_text_by_day
 
 
 def _folder():
@@ -44,13 +44,37 @@ def test_reports_replace_only_their_days(spark):
     assert got == {"20260101": "a\r\nb\n", "20260102": "new\n"}
 
 
-def test_catalog_tables_are_created_once(spark):
-    store = Store(_folder())
-    init_tables(spark, store)
-    init_tables(spark, store)
-    cols = {c.name: c.dataType for c in spark.catalog.listColumns("mart.daily_campaign_kpi")}
-    assert set(cols) == set(schemas.MART_COLUMNS)
-    assert spark.catalog.tableExists("raw.ad_events")
+def test_serving_tables_are_published_by_name(spark, tiny):
+    spark.sql("CREATE DATABASE IF NOT EXISTS mart")
+    spark.sql("CREATE OR REPLACE VIEW mart.own AS SELECT 1 AS one")
+    first, second = ({r.table_name: r for r in runs.serving_store_run(spark, tiny).collect()} for _ in range(2))
+    assert first == second and len(first) == 5
+    assert first["raw.ad_events"].row_count == runs.raw_ad_load(spark, tiny).count()
+    assert first["mart_daily_insight_latest"].row_count == 1
+    assert first["mart_daily_insight_latest"].first_day == first["mart_daily_insight"].last_day
+    assert {c.name for c in spark.catalog.listColumns("mart.daily_campaign_kpi")} == set(schemas.MART_COLUMNS)
+    assert spark.table("mart.own").first().one == 1
+    # The view follows its table.
+    newer = spark.table("mart_daily_insight").limit(1).withColumn("event_date", F.lit("2999-01-01"))
+    publish_table("mart_daily_insight", newer, _folder())
+    assert spark.table("mart_daily_insight_latest").first().event_date == "2999-01-01"
+
+
+def test_payments_are_credited_to_the_last_click(spark):
+    at = lambda day, hour: dt.datetime(2026, 2, day, hour)
+    # Made up for the test: user, time, campaign; then what each payment is credited to.
+    clicks = [("u", at(1, 9), "C1"), ("u", at(1, 9), "C2"), ("u", at(3, 9), "C3"), ("v", at(1, 1), None), ("w", None, "C9"), (None, at(1, 1), "C9")]
+    paid = [
+        ("u", at(1, 8), 1.0, None), ("u", at(1, 9), 2.0, "C2"), ("u", at(2, 5), 3.0, "C2"), ("u", at(3, 8), 4.0, "C2"),
+        ("u", at(3, 9), 5.0, "C3"), ("u", at(9, 1), 6.0, "C3"), ("v", at(2, 1), 7.0, None), ("w", at(2, 1), 8.0, None),
+        (None, at(2, 1), 9.0, None), ("u", None, None, None),
+    ]
+    ads = spark.createDataFrame([(*c, "click") for c in clicks], "user_id string, event_ts timestamp_ntz, campaign_id string, event_type string")
+    payments = spark.createDataFrame([(u, ts, a, "C1", "success") for u, ts, a, _ in paid], "user_id string, event_ts timestamp_ntz, amount double, campaign_id string, status string")
+    credited = attribution.last_click_credit(ads, payments)
+    assert {(r.amount, r.credited_campaign_id) for r in credited.collect()} == {(a, c) for _, _, a, c in paid}
+    got = {r.campaign_id: tuple(r)[1:] for r in attribution.attribution_by_campaign(credited).collect()}
+    assert got == {"C1": (10, 45.0, 0, 0.0), "C2": (0, 0.0, 3, 9.0), "C3": (0, 0.0, 2, 11.0), None: (0, 0.0, 5, 25.0)}
 
 
 def test_adhoc_runner_refuses_and_caps(spark, tiny):
