@@ -56,6 +56,24 @@ def test_odd_rows(spark):
     assert near_duplicate_groups(spark, documents.limit(0)).count() == 0
 
 
+def test_pairs_inside_a_templated_family(spark, monkeypatch):
+    """Made-up pages of one template that resemble each other at just under 0.8, in pairs
+    that resemble each other a little more."""
+    rnd = random.Random(6)
+    words = lambda n: [f"w{rnd.randrange(10**9)}" for _ in range(n)]
+    template, texts = words(352), []
+    for _ in range(60):
+        shared = words(6)
+        texts += [" ".join(template + shared + words(40)) for _ in range(2)]
+    rows = list(enumerate(texts))
+    want = brute_groups(rows)
+    assert len(set(want.values())) == 60
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    for block in (256, 16):
+        monkeypatch.setattr("adpulse.llm.near_dedup.BLOCK", block)
+        assert {r["doc_id"]: r["group_id"] for r in near_duplicate_groups(spark, documents).collect()} == want
+
+
 def test_signature_estimates_weighted_similarity():
     random = np.random.default_rng(2)
     keys = random.integers(1, 1 << 63, 200, dtype=np.uint64)
