@@ -4,7 +4,8 @@ A window is ``length`` consecutive units (words or bytes) of one text. Of the sh
 runs of ``gram`` units inside a window, the one with the least hash is its anchor. Equal
 windows have equal anchors, and neighbouring windows mostly share theirs, so only a few
 anchors per text have to be counted to rule out nearly everything that occurs once.
-What is left travels as runs: neighbouring windows with the same anchor.
+What is left travels as runs: neighbouring windows with the same anchor. Where a common
+line gives very many windows the same anchor, they can be keyed by longer anchors.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ from adpulse.sources.tables import materialise
 
 # Runs that are compared at a time.
 GROUP_ROWS = 2048
+# An anchor that occurs at more places is crowded.
+MOST_PLACES = 8192
+# The anchor of runs whose windows are all known to be repeated.
+REPEATED = 1
 
 
 @dataclass(frozen=True)
@@ -53,11 +58,42 @@ def window_anchors(hashes: np.ndarray, offsets: np.ndarray, length: int, gram: i
     return _slide(grams, length - gram + 1, np.minimum), arrays.within(offsets, length, len(hashes)), grams
 
 
+def _among(anchors: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Which anchors are among the chosen ones; neighbours are mostly equal."""
+    borders = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
+    return np.repeat(np.isin(anchors[borders], chosen), np.diff(np.append(borders, len(anchors))))
+
+
 def _known(anchors: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
     """Which anchors are among those that the rows bring along."""
-    shared = batch.column("anchors").flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-    borders = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
-    return np.repeat(np.isin(anchors[borders], shared), np.diff(np.append(borders, len(anchors))))
+    return _among(anchors, batch.column("anchors").flatten().to_numpy(zero_copy_only=False).view(np.uint64))
+
+
+def _anchor_places(least: np.ndarray, grams: np.ndarray, length: int, gram: int) -> np.ndarray:
+    """Where the anchors of all windows with one stand; the others have 0 in ``least``."""
+    edge = np.zeros(length - gram, np.uint64)
+    return np.flatnonzero(_slide(np.concatenate((edge, least, edge)), length - gram + 1, np.maximum) == grams)
+
+
+@dataclass(frozen=True)
+class Keys:
+    """Windows are keyed by their anchor of the first length in ``grams``; those whose
+    anchor is crowded by that of the next length, and so on. Equal windows have equal keys."""
+
+    grams: tuple[int, ...]
+    crowded: tuple[np.ndarray, ...] = ()
+
+    def levels(self, hashes: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length the keys of its windows, 0 for all others, and all grams."""
+        left = None
+        for level, gram in enumerate(self.grams[:len(self.crowded) + 1]):
+            least, inside, grams = window_anchors(hashes, offsets, length, gram)
+            left = inside if left is None else left
+            if not left.any():
+                return
+            more = left & _among(least, self.crowded[level]) if level < len(self.crowded) else np.zeros(len(left), bool)
+            yield gram, np.where(left & ~more, least, 0), grams
+            left = more
 
 
 def _alive(batch: pa.RecordBatch, units: Units, gram: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
@@ -85,8 +121,7 @@ def shared_anchors(documents: DataFrame, units: Units, gram: int, folder: str, s
             if not len(least):
                 continue
             least = np.where(inside if alive is None else inside & alive, least, 0)
-            edge = np.zeros(units.length - gram, np.uint64)
-            chosen = np.flatnonzero(_slide(np.concatenate((edge, least, edge)), units.length - gram + 1, np.maximum) == grams)
+            chosen = _anchor_places(least, grams, units.length, gram)
             text = np.searchsorted(offsets, chosen, side="right") - 1
             yield pa.record_batch([pa.array(grams[chosen].view(np.int64)), batch.column("doc_id").take(pa.array(text))], ["anchor", "doc_id"])
 
@@ -97,22 +132,55 @@ def shared_anchors(documents: DataFrame, units: Units, gram: int, folder: str, s
     return places.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
 
 
-def shared_runs(documents: DataFrame, units: Units, gram: int, content: Callable[..., list[bytes]] | None = None) -> DataFrame:
-    """Runs of windows with a shared anchor: anchor, digest (equal for equal runs),
+def shared_keys(documents: DataFrame, units: Units, grams: tuple[int, ...], folder: str) -> tuple[DataFrame, Keys]:
+    """doc_id and anchors: those of its keys that occur at more than one place in all of
+    ``documents``; and how the windows are keyed. The last of ``grams`` is the length of
+    a window, so what is still crowded there is repeated and needs no comparison."""
+    kind = documents.schema["doc_id"].dataType.simpleString()
+
+    def places(keys: Keys, only: int | None = None) -> DataFrame:
+        def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in arrays.slices(batches):
+                hashes, offsets = units.split(*arrays.text_bytes(batch.column("text")))
+                for gram, least, all_grams in keys.levels(hashes, offsets, units.length):
+                    if only in (None, gram):
+                        chosen = _anchor_places(least, all_grams, units.length, gram)
+                        text = np.searchsorted(offsets, chosen, side="right") - 1
+                        yield pa.record_batch([pa.array(all_grams[chosen].view(np.int64)), batch.column("doc_id").take(pa.array(text))], ["anchor", "doc_id"])
+
+        return documents.mapInArrow(anchors, f"anchor long, doc_id {kind}")
+
+    keys, repeated = Keys(grams), None
+    for gram in grams:
+        counted = materialise(places(keys, gram).groupBy("anchor").count().where("count > 1"), folder)
+        repeated = counted if repeated is None else repeated.union(counted)
+        # One number for every MOST_PLACES places at most.
+        crowded = [r["anchor"] for r in counted.where(F.col("count") > MOST_PLACES).select("anchor").collect()] if gram < units.length else []
+        if not crowded:
+            break
+        keys = Keys(grams, (*keys.crowded, np.array(crowded, np.int64).view(np.uint64)))
+    return places(keys).join(repeated.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")), keys
+
+
+def shared_runs(documents: DataFrame, units: Units, keys: Keys, content: Callable[..., list[bytes]] | None = None) -> DataFrame:
+    """Runs of windows with a shared key: anchor, digest (equal for equal runs),
     doc_id, start and n (first window and number of windows), content.
 
     ``documents`` bring their shared anchors. ``content`` gets the batch, the unit
     hashes and the runs' starts and sizes, and says what is needed to compare runs;
-    without it that column is null.
+    without it that column is null. Where whole windows are the keys, the anchor is
+    REPEATED.
     """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.slices(batches):
             hashes, offsets = units.split(*arrays.text_bytes(batch.column("text")))
-            least, inside, _ = window_anchors(hashes, offsets, units.length, gram)
-            if not len(least):
+            least = np.zeros(max(0, len(hashes) - units.length + 1), np.uint64)
+            for gram, own, _ in keys.levels(hashes, offsets, units.length):
+                own = np.where((own > 0) & _known(own, batch), own, 0)
+                least |= own if gram < units.length else np.where(own > 0, np.uint64(REPEATED), np.uint64(0))
+            if not least.any():
                 continue
-            least = np.where(inside & _known(least, batch), least, 0)
             text = np.searchsorted(offsets, np.arange(len(least)), side="right") - 1
             borders = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (text[1:] != text[:-1])])
             sizes = np.diff(np.append(borders, len(least)))

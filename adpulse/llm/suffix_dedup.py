@@ -138,18 +138,25 @@ def remove_repeated_strings(documents: DataFrame, length: int = LENGTH, keep: tu
     units = passages.Units(_bytes_as_units, length)
     texts = documents.select("doc_id", "text", *keep)
     judged = texts.where("doc_id IS NOT NULL")
-    anchors = passages.shared_anchors(judged, units, GRAM, new_run_dir(documents.sparkSession, "repeated-strings"))
+    grams = (GRAM, (GRAM + length) // 2, length)
+    anchors, keys = passages.shared_keys(judged, units, grams, new_run_dir(documents.sparkSession, "repeated-strings"))
     marked = judged.join(anchors, "doc_id")
 
     def content(batch: pa.RecordBatch, _: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> list[bytes]:
         data = arrays.text_bytes(batch.column("text"))[0].tobytes()
         return [data[a:a + n + length - 1] for a, n in zip(starts.tolist(), sizes.tolist())]
 
-    kinds = passages.shared_runs(marked, units, GRAM, content).groupBy("anchor", "digest").agg(
+    kinds = passages.shared_runs(marked, units, keys, content).where(F.col("anchor") != passages.REPEATED).groupBy("anchor", "digest").agg(
         F.count("*").alias("copies"), F.first("n").alias("n"), F.first("content").alias("content")
     )
     found = passages.compare_runs(kinds, _decide(length))
-    cuts = passages.ranges_by_document(passages.shared_runs(marked, units, GRAM).join(found, ["anchor", "digest"]), length)
+    runs = passages.shared_runs(marked, units, keys)
+    if len(keys.crowded) == len(grams) - 1:
+        whole_run = F.array(F.struct(F.lit(0).alias("start"), F.col("n").alias("end")))
+        runs = runs.join(found, ["anchor", "digest"], "left").withColumn("ranges", F.when(F.col("anchor") == passages.REPEATED, whole_run).otherwise(F.col("ranges")))
+    else:
+        runs = runs.join(found, ["anchor", "digest"])
+    cuts = passages.ranges_by_document(runs, length)
     # The same rows as above, so that their exchange by doc_id is used again.
     whole = texts.where("doc_id IS NULL").withColumn("cuts", F.lit(None).cast(cuts.schema["cuts"].dataType))
     cut = judged.join(cuts, "doc_id", "left").unionByName(whole)

@@ -75,12 +75,13 @@ def remove_earlier_passages(documents: DataFrame, levels: tuple[int, ...] = LEVE
         windows = arrays.window_hash(hashes, units.length)
         return [windows[a:a + n].tobytes() for a, n in zip(starts.tolist(), sizes.tolist())]
 
-    kinds = passages.shared_runs(marked, units, shorter, content).groupBy("anchor", "digest").agg(
+    keys = passages.Keys((shorter,))
+    kinds = passages.shared_runs(marked, units, keys, content).groupBy("anchor", "digest").agg(
         F.min(F.struct("doc_id", "start")).alias("home"), F.first("content").alias("content")
     )
     homes = kinds.select("anchor", "digest", "home")
     found = passages.compare_runs(kinds, _decide)
-    runs = passages.shared_runs(marked, units, shorter).join(homes, ["anchor", "digest"]).join(found, ["anchor", "digest"], "left")
+    runs = passages.shared_runs(marked, units, keys).join(homes, ["anchor", "digest"]).join(found, ["anchor", "digest"], "left")
     at_home = F.struct("doc_id", "start") == F.col("home")
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("n").alias("end")))
     later = runs.select("doc_id", "start", F.when(at_home, F.col("ranges")).otherwise(whole).alias("ranges"))

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from adpulse.llm import passages, suffix_dedup
 from adpulse.llm.suffix_dedup import remove_repeated_strings
 from adpulse.llm.word_dedup import remove_earlier_passages
 
@@ -66,6 +67,31 @@ def test_bytes(documents):
     assert got == want
 
 
+def test_a_common_line_does_not_fill_one_task(spark, monkeypatch):
+    """Made-up texts with a line in common amid different text, and some longer repeats."""
+    rnd = random.Random(5)
+    noise = lambda n: "".join(rnd.choice("abcdefgh ") for _ in range(n))
+    line, twice = noise(150), noise(90)
+    texts = [noise(250) + line + noise(250) for _ in range(80)] + [noise(99) + line + twice + noise(150) for _ in range(30)]
+    rows = list(enumerate(texts)) + [(d + 200, t) for d, t in made_up_texts()]
+    largest, compare = spark.sparkContext.accumulator(0), suffix_dedup._decide
+
+    def watched(length):
+        def decide(table):
+            anchors = table.column("anchor").to_pylist()
+            largest.add(sum(anchors.count(a) > 20 for a in set(anchors)))
+            return compare(length)(table)
+
+        return decide
+
+    monkeypatch.setattr(suffix_dedup, "_decide", watched)
+    monkeypatch.setattr(passages, "MOST_PLACES", 20, raising=False)
+    cut = remove_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    got = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in cut.collect()}
+    assert got == brute_bytes(rows, 200)
+    assert largest.value == 0
+
+
 def test_words(documents):
     got = {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept"]) for r in remove_earlier_passages(documents).collect()}
     want = brute_words(made_up_texts(), 20)
