@@ -21,8 +21,9 @@ PRIME = (1 << 31) - 1
 BASES = (911_382_323, 1_972_663_091 % PRIME)
 SPAN = 16
 GROUPS = 64
-EMPTY = 0xFFFF
-WHOLE_DIGITS, GROUP_DIGITS = 16, 4
+# Least hashes of long texts are all small, so they need many bits to differ.
+EMPTY = 0xFFFFFFFF
+WHOLE_DIGITS, GROUP_DIGITS = 16, 8
 
 
 @lru_cache(maxsize=4)
@@ -74,7 +75,7 @@ def fingerprints(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     for base in BASES:
         prefix = prefix_array(data, base)
         whole.append(spans(prefix, base, a, b))
-    groups = np.full((len(sizes), GROUPS), EMPTY, np.uint16)
+    groups = np.full((len(sizes), GROUPS), EMPTY, np.uint32)
     n = max(0, len(data) - SPAN + 1)
     text = np.repeat(np.arange(len(sizes)), sizes)
     inside = np.flatnonzero(np.arange(n) + SPAN <= b[text[:n]])
@@ -83,7 +84,7 @@ def fingerprints(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     short = np.flatnonzero((sizes > 0) & (sizes < SPAN))
     mixed, owner = np.concatenate((mixed, whole[1][short])), np.concatenate((owner, short))
     mixed = arrays.mix(mixed)
-    value = ((mixed >> np.uint64(32)) % np.uint64(EMPTY)).astype(np.uint16)
+    value = ((mixed >> np.uint64(32)) % np.uint64(EMPTY)).astype(np.uint32)
     np.minimum.at(groups.reshape(-1), owner * GROUPS + (mixed % np.uint64(GROUPS)).astype(np.int64), value)
     return np.column_stack((*whole, groups.astype(np.uint64)))
 
@@ -95,7 +96,7 @@ def fingerprint(text: pa.Array) -> pa.Array:
     out = []
     for batch in arrays.slices([pa.record_batch([text], ["text"])]):
         rows = fingerprints(*arrays.text_bytes(batch.column("text")))
-        groups = rows[:, 2:].astype(">u2").tobytes().hex()
+        groups = rows[:, 2:].astype(">u4").tobytes().hex()
         width = GROUPS * GROUP_DIGITS
         out += [f"{a:08x}{b:08x}{groups[i * width:(i + 1) * width]}" for i, (a, b) in enumerate(rows[:, :2].tolist())]
     return pa.array(out, pa.string())
@@ -108,7 +109,7 @@ def likeness(one: pa.Array, two: pa.Array) -> pa.Array:
     digits = lambda column: np.array([list(bytes.fromhex(f)) for f in column.to_pylist()], np.uint8).reshape(len(column), -1)
     a, b = digits(one), digits(two)
     equal = (a == b).all(axis=1)
-    a, b = (x[:, WHOLE_DIGITS // 2:].copy().view(np.uint16) for x in (a, b))
+    a, b = (x[:, WHOLE_DIGITS // 2:].copy().view(np.uint32) for x in (a, b))
     filled = np.maximum(1, ((a != EMPTY) | (b != EMPTY)).sum(axis=1))
     jaccard = ((a == b) & (a != EMPTY)).sum(axis=1) / filled
     return pa.array(np.where(equal, 1.0, 2 * jaccard / (1 + jaccard)))

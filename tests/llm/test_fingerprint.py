@@ -26,6 +26,12 @@ def test_common_start_of_pairs():
     assert fingerprint.common_start(*pack(one), *pack(two)).tolist() == want
 
 
+def test_long_unrelated_texts_agree_in_no_group():
+    data = np.random.default_rng(8).integers(97, 123, 2 << 20).astype(np.uint8)
+    one, two = fingerprint.fingerprints(data, np.array([0, 1 << 20, 2 << 20]))[:, 2:]
+    assert (one == two).sum() <= 1
+
+
 def test_likeness(spark):
     rnd = np.random.default_rng(1)
     text = lambda: " ".join(map(str, rnd.integers(0, 10**6, 900)))
