@@ -70,6 +70,15 @@ class Block:
         return Block(*(getattr(self, f)[start:stop] for f in ("ids", "whole", "turned", "length", "rest")))
 
 
+def exact_products(queries: np.ndarray, tried: np.ndarray, q: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """The products of the pairs (q, c); all at once where many of them are wanted."""
+    rows = np.unique(q)
+    if len(q) * 16 > len(rows) * len(tried):
+        return (queries[rows] @ tried.T)[np.searchsorted(rows, q), c]
+    lots = range(0, len(q), 1 << 16)
+    return np.concatenate([np.zeros(0), *(np.einsum("ij,ij->i", queries[q[i:i + (1 << 16)]], tried[c[i:i + (1 << 16)]]) for i in lots)])
+
+
 def best_of(block: Block, queries: Block, floor: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query row, candidate id and score of each query's ``k`` best in the block, those
     below ``floor`` left out. Ties go to the smaller id; a query never finds its own id."""
@@ -84,9 +93,7 @@ def best_of(block: Block, queries: Block, floor: np.ndarray, k: int) -> tuple[np
         most = queries.turned[open_] @ tried.turned.T + queries.rest[open_, None] * tried.rest + 0.5
         q, c = np.nonzero(most >= floor[open_, None])
         q = open_[q]
-        exact = np.concatenate([
-            np.einsum("ij,ij->i", queries.whole[q[i:i + 65536]], tried.whole[c[i:i + 65536]]) for i in range(0, len(q), 65536)
-        ] or [np.zeros(0)])
+        exact = exact_products(queries.whole, tried.whole, q, c)
         good = (exact >= floor[q]) & (queries.ids[q] != tried.ids[c])
         row, ids, score = np.append(row, q[good]), np.append(ids, tried.ids[c[good]]), np.append(score, exact[good])
         order = np.lexsort((ids, -score, row))
@@ -163,7 +170,7 @@ def largest_products(rows: DataFrame, queries: DataFrame, k: int = NEAREST) -> D
     kind = rows.schema["vector"].dataType.simpleString()
     asked = queries.mapInArrow(first_floor, f"vec_id long, vector {kind}, floor double")
     asked = asked.select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"), F.lit(QUERIES).alias("side"), "vec_id", "vector", "floor")
-    pairs = dealt.union(asked).repartition(blocks, "block").sortWithinPartitions("block", "side").mapInArrow(search, "query_id long, vec_id long, score long")
+    pairs = dealt.union(asked).repartitionById(blocks, F.col("block").cast("int")).sortWithinPartitions("block", "side").mapInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return pairs.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

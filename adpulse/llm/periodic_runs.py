@@ -45,8 +45,9 @@ def boundaries(hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, n
     """For each octave P the boundaries whose next P words come again one period later in
     the same text, and the number of that text."""
     octave, longest = FIRST_OCTAVE, int(np.diff(offsets).max(initial=0))
+    prefix, down = arrays.prefix_hash(hashes), arrays.powers(len(hashes) + 1)[1]
     while octave == FIRST_OCTAVE or LEAST_TIMES * octave <= longest:
-        grams = arrays.window_hash(hashes, octave)
+        grams = (prefix[octave:] - prefix[:-octave]) * down[:max(0, len(hashes) + 1 - octave)]
         rows = -(-len(grams) // octave)
         # Zeros fill up the last row; no hash is expected to be 0.
         grams = np.concatenate((grams, np.zeros((rows + 1) * octave - len(grams), np.uint64))).reshape(-1, octave)
