@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,57 +12,91 @@ from adpulse.operators import audit as a
 from adpulse.operators import serving as s
 from adpulse.plans.inputs import Inputs
 from adpulse.plans.runs import fresh_store, store_insights, store_mart
-from adpulse.sources.tables import Store
+from adpulse.sources.tables import Store, read_partitioned
 
 # The page's default question, as a caller would send it: ROAS per campaign.
 DEFAULT_QUESTION_SQL = (
     "SELECT campaign_id, ad_revenue, ad_cost, clicks FROM mart.daily_campaign_kpi "
     "WHERE event_date BETWEEN '2026-02-15' AND '2026-02-19' ORDER BY ad_revenue DESC"
 )
+# Expressions that run code from outside Spark's own functions.
+FOREIGN_CODE = {"CallMethodViaReflection", "TryReflect", "PythonUDF", "ScalaUDF", "HiveSimpleUDF", "HiveGenericUDF"}
+# Text in quotes, which is never a name.
+LITERALS = r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")"""
+
+ServingTables = dict[str, Callable[[SparkSession], DataFrame]]
 
 
 class RefusedQuery(ValueError):
     """Raised when the audit refuses a caller's statement."""
 
 
-# Functions that call Java methods by name.
-JAVA_CALLS = {"reflect", "java_method", "try_reflect"}
-
-
-def serving_tables(inputs: Inputs, store: Store) -> dict[str, DataFrame]:
-    """The stored mart, the stored insights and the latest one, by their serving names."""
-    insights = store_insights(inputs.spark, inputs.table("insight_summaries"), store)
+def serving_tables(inputs: Inputs, store: Store) -> ServingTables:
+    """How any session reads the stored mart, the stored insights and the latest one."""
+    store_insights(inputs.spark, inputs.table("insight_summaries"), store)
+    store_mart(inputs.spark, inputs.mart, store)
+    insights = lambda spark: read_partitioned(spark, store.insights, schemas.INSIGHT_SCHEMA).select(*schemas.INSIGHT_COLUMNS)
     return {
-        schemas.MART_TABLE: store_mart(inputs.spark, inputs.mart, store),
+        schemas.MART_TABLE: lambda spark: read_partitioned(spark, store.mart, schemas.MART_SCHEMA).select(*schemas.MART_COLUMNS),
         schemas.INSIGHT_TABLE: insights,
-        schemas.LATEST_INSIGHT_VIEW: s.latest_insight(insights),
+        schemas.LATEST_INSIGHT_VIEW: lambda spark: s.latest_insight(insights(spark)),
     }
 
 
-def check_parsed(spark: SparkSession, sql_text: str, table: str) -> None:
-    """Refuses a statement that, as Spark parses it, reads anything but ``table`` or
-    calls Java methods. The audit's rules look at words and miss some ways to do so."""
-    plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(sql_text).toString()
-    read = {r.replace(", ", ".").lower() for r in re.findall(r"UnresolvedRelation \[([^\]]*)\]", plan)}
-    called = {f.lower() for f in re.findall(r"'(\w+)\(", plan)} | {f.lower() for f in re.findall(r"(\w+)`?\s*\(", sql_text)}
-    if read != {table.lower()} or called & JAVA_CALLS:
-        raise RefusedQuery("statement refused: it reads or calls more than the policy allows")
+def _each(sequence) -> Iterator:
+    return (sequence.apply(i) for i in range(sequence.size()))
 
 
-def run_adhoc(spark: SparkSession, sql_text: str, policy: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+def resolved_names(plan) -> Iterator[str]:
+    """What an analysed plan reads, as Spark resolved it: ``view <name>`` for temporary
+    views, the kind of node for anything else; and ``code <class>`` for FOREIGN_CODE."""
+    def called(expression) -> Iterator[str]:
+        kind = expression.getClass().getSimpleName()
+        if kind in FOREIGN_CODE:
+            yield f"code {kind}"
+        for child in _each(expression.children()):
+            yield from called(child)
+
+    for expression in _each(plan.expressions()):
+        yield from called(expression)
+    for subquery in _each(plan.subqueries()):
+        yield from resolved_names(subquery)
+    if plan.nodeName() == "View" and plan.isTempView():
+        yield f"view {plan.desc().identifier().table()}"
+    elif not plan.children().size():
+        yield plan.nodeName()
+    else:
+        for child in _each(plan.children()):
+            yield from resolved_names(child)
+
+
+def run_adhoc(spark: SparkSession, sql_text: str, policy: DataFrame, tables: ServingTables) -> DataFrame:
     """Audits one statement strictly, applies the limit rule and runs it on ``tables``,
-    with the result capped at the maximum row count. The tables are bound to this one
-    statement: the session's catalog is neither read nor changed."""
+    with the result capped at the maximum row count.
+
+    The statement runs in a session of its own, where only the table that it names is a
+    view, so its columns can be qualified and the table given an alias. The caller's
+    session and the catalog are not changed. The audit's rules look at words; what Spark
+    then makes of the statement has the last say: reading anything but that view, or
+    calling code from outside Spark, is refused.
+    """
     log = spark.createDataFrame([(0, sql_text)], "query_id bigint, model_output string")
     audited = a.sql_limit_rewrite(a.sql_policy_audit(log, policy, strict=True))
     verdict = audited.select("accepted", "reason", "safe_sql", "table_name").first()
     if not verdict["accepted"]:
         raise RefusedQuery(f"statement refused: {verdict['reason']}")
     name = verdict["table_name"]
-    check_parsed(spark, verdict["safe_sql"], name)
-    plain = verdict["safe_sql"].replace("{", "{{").replace("}", "}}")
-    bound = re.sub(rf"(?i)(\bfrom\s+){re.escape(name)}", r"\1{table}", plain, count=1)
-    return spark.sql(bound, table=tables[name]).limit(s.ADHOC_MAX_ROWS)
+    view = name.split(".")[-1]
+    session = spark.newSession()
+    tables[name](session).createTempView(view)
+    # Views have no database; every second part stands between two literals.
+    parts = re.split(LITERALS, verdict["safe_sql"])
+    parts[::2] = [re.sub(rf"(?i)(?<![\w.`]){re.escape(name)}(?!\w)", view, p) for p in parts[::2]]
+    out = session.sql("".join(parts))
+    used = set(resolved_names(out._jdf.queryExecution().analyzed()))
+    if used != {f"view {view}"}:
+        raise RefusedQuery("statement refused: it reads or calls more than the policy allows")
+    return out.limit(s.ADHOC_MAX_ROWS)
 
 
 def adhoc_question_run(spark: SparkSession, root: str, sql_text: str = DEFAULT_QUESTION_SQL) -> DataFrame:

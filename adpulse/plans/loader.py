@@ -7,13 +7,14 @@ Nothing in the store is ever changed; every load adds a version:
    aggregates;
 3. the deliveries of the affected days, stored and new, go through the load decision,
    and the mart rows of those days are written;
-4. last, the ledger version is written: every delivery of the affected days with its
-   unit's decision. It is the commit record.
-
-Readers take each day from its newest committed ledger version and see only the rows
-that it names. So a (file_day, shard) changes with both feeds at once, a replaced or
-emptied delivery leaves nothing behind, and what a stopped load had written is never
-looked at. The ledger has one row per delivery and load, not per data row.
+4. last, the ledger version is written: every delivery taken in so far with its unit's
+   decision. It is the commit record.
+
+Readers take the newest committed ledger version alone and see only the rows that it
+names. So a (file_day, shard) changes with both feeds at once, a replaced or emptied
+delivery leaves nothing behind, and what a stopped load had written is never looked at.
+The ledger has one row per delivery, not per data row, and a load costs the same however
+many came before it.
 """
 
 from __future__ import annotations
@@ -29,25 +30,27 @@ from adpulse.functions.dates import hour_start
 from adpulse.operators import ledger as ledger_ops
 from adpulse.operators import mart as mart_ops
 from adpulse.sources.landing import Landing, only_batches
-from adpulse.sources.tables import Store, by_partition, materialise, read_partitioned
+from adpulse.sources.tables import Store, by_partition, materialise
 
 UNIT = ["file_day", "shard"]
 STATE_SCHEMA = (
     "batch_id bigint, feed string, file_name string, file_day string, shard int, header string, "
     "arrived_at timestamp_ntz, header_ok boolean, valid boolean, rows bigint, written_in string, "
-    "status string, ad_batch_id bigint, payment_batch_id bigint, deliveries bigint, version string"
+    "status string, ad_batch_id bigint, payment_batch_id bigint, deliveries bigint, day_version string"
 )
 DELIVERY = ["batch_id", "feed", "file_name", "file_day", "shard", "header", "arrived_at", "header_ok", "valid", "rows", "written_in"]
-WRITTEN = ", version string, event_date {}, batch_id bigint"
+# The version that wrote a row and the row's day are folders.
+WRITTEN = ", batch_id bigint, version string, event_date {}"
 RAW_AD_TABLE_SCHEMA = schemas.RAW_AD_SCHEMA.split(", ", 1)[1] + WRITTEN.format("string")
 RAW_PAYMENT_TABLE_SCHEMA = schemas.RAW_PAYMENT_SCHEMA.split(", ", 1)[1] + WRITTEN.format("string")
 AD_PARTIAL_SCHEMA = (
-    "campaign_id string, impressions bigint, clicks bigint, conversions bigint, ad_cost double, ad_revenue double" + WRITTEN.format("date")
+    "campaign_id string, impressions bigint, clicks bigint, conversions bigint, ad_cost double, ad_revenue double, rows bigint" + WRITTEN.format("date")
 )
 PAYMENT_PARTIAL_SCHEMA = (
     "campaign_id string, payments_total bigint, payments_success bigint, payments_failed bigint, pay_amount_success double" + WRITTEN.format("date")
 )
 HOURLY_PARTIAL_SCHEMA = "window_start timestamp_ntz, event_type string, events bigint" + WRITTEN.format("date")
+PARTIALS = {"ad": AD_PARTIAL_SCHEMA, "payment": PAYMENT_PARTIAL_SCHEMA, "hourly": HOURLY_PARTIAL_SCHEMA}
 MART_VERSION_SCHEMA = ", ".join(c for c in schemas.MART_SCHEMA.split(", ") if c.split()[0] != "event_date") + ", version string, event_date date"
 
 
@@ -65,27 +68,36 @@ class DeliveryLoader:
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.store.path("loads", *parts))
         return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _versions(self) -> list[str]:
-        """Committed ledger versions, oldest first. Spark adds the marker last."""
-        path, files = self._folder("ledger")
+    def _written_versions(self, name: str) -> list[str]:
+        """The version folders under one of the store's tables, oldest first."""
+        path, files = self._folder(name)
         if not files.exists(path):
             return []
-        names = [f.getPath().getName() for f in files.listStatus(path)]
-        return sorted(n for n in names if n.startswith("version=") and files.exists(self._folder("ledger", n, "_SUCCESS")[0]))
-
-    def _read(self, name: str, schema: str) -> DataFrame:
-        path, files = self._folder(name)
-        return read_partitioned(self.spark, path.toString(), schema) if files.exists(path) else self.spark.createDataFrame([], schema)
+        return sorted(n for n in (f.getPath().getName() for f in files.listStatus(path)) if n.startswith("version="))
+
+    def _newest(self) -> str | None:
+        """The newest committed ledger version. Spark adds the marker last."""
+        committed = lambda v: self._folder("ledger", v, "_SUCCESS")
+        for version in reversed(self._written_versions("ledger")):
+            marker, files = committed(version)
+            if files.exists(marker):
+                return version
+        return None
+
+    def _read(self, name: str, schema: str, versions: list[str]) -> DataFrame:
+        """A table's rows of the given versions; no other folder is listed."""
+        wanted = {f"version={v}" for v in versions}
+        base = self.store.path("loads", name)
+        paths = [f"{base}/{v}" for v in self._written_versions(name) if v in wanted]
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def state(self) -> DataFrame:
-        """Every delivery taken in, with its unit's newest decision."""
-        versions = self._versions()
-        if not versions:
+        """Every delivery taken in, with its unit's newest decision and the version that
+        holds its day's mart rows."""
+        newest = self._newest()
+        if newest is None:
             return self.spark.createDataFrame([], STATE_SCHEMA)
-        base = self.store.path("loads", "ledger")
-        rows = self.spark.read.schema(STATE_SCHEMA).option("basePath", base).parquet(*(f"{base}/{v}" for v in versions))
-        newest = rows.groupBy("file_day").agg(F.max("version").alias("version"))
-        return rows.join(newest, ["file_day", "version"], "left_semi")
+        return self.spark.read.schema(STATE_SCHEMA).parquet(self.store.path("loads", "ledger", newest))
 
     def ledger(self) -> DataFrame:
         """The stored load decision, one row per (file_day, shard)."""
@@ -100,7 +112,8 @@ class DeliveryLoader:
         """The written rows of the deliveries that ``state`` has loaded, with their shard."""
         loaded = state.where((F.col("batch_id") == F.col("ad_batch_id")) | (F.col("batch_id") == F.col("payment_batch_id")))
         named = loaded.select("batch_id", F.col("written_in").alias("version"), "shard")
-        return self._read(name, schema).join(named, ["batch_id", "version"])
+        versions = [r[0] for r in named.select("version").distinct().collect()]
+        return self._read(name, schema, versions).join(named, ["batch_id", "version"])
 
     def raw_ads(self, with_shard: bool = False) -> DataFrame:
         rows = self._loaded(schemas.AD_FEED, RAW_AD_TABLE_SCHEMA, self.state())
@@ -110,14 +123,15 @@ class DeliveryLoader:
         rows = self._loaded(schemas.PAYMENT_FEED, RAW_PAYMENT_TABLE_SCHEMA, self.state())
         return rows.select(*schemas.PAYMENT_COLUMNS, *(["shard"] if with_shard else []))
 
-    def partial(self, name: str, schema: str, state: DataFrame | None = None) -> DataFrame:
+    def partial(self, name: str, state: DataFrame | None = None) -> DataFrame:
         """Partial aggregates of the loaded deliveries: ``ad``, ``payment`` or ``hourly``."""
-        return self._loaded(f"partial_{name}", schema, self.state() if state is None else state)
+        return self._loaded(f"partial_{name}", PARTIALS[name], self.state() if state is None else state)
 
     def mart(self) -> DataFrame:
         """The stored mart rows of each day's newest version."""
-        days = self.state().select(F.to_date("file_day").alias("event_date"), "version").distinct()
-        return self._read("mart", MART_VERSION_SCHEMA).join(days, ["event_date", "version"], "left_semi").select(*schemas.MART_COLUMNS)
+        days = self.state().select(F.to_date("file_day").alias("event_date"), F.col("day_version").alias("version")).distinct()
+        versions = [r[0] for r in days.select("version").distinct().collect()]
+        return self._read("mart", MART_VERSION_SCHEMA, versions).join(days, ["event_date", "version"], "left_semi").select(*schemas.MART_COLUMNS)
 
     # ------------------------------------------------------------------ apply
     def new_deliveries(self, batches: DataFrame) -> DataFrame:
@@ -127,8 +141,8 @@ class DeliveryLoader:
     def apply(self, landing: Landing, new_batches: DataFrame) -> DataFrame:
         """Takes in ``new_batches`` (landing_batches rows) and returns the decision
         rows of the (file_day, shard) units whose loaded pair changed."""
-        versions = self._versions()
-        number = 1 + int(versions[-1].split("=")[1].split("-")[0]) if versions else 1
+        newest = self._newest()
+        number = 1 + int(newest.split("=")[1].split("-")[0]) if newest else 1
         version = f"{number:010d}-{uuid.uuid4().hex}"
         new = materialise(self.new_deliveries(new_batches), self.store.path("loads", "work"))
         sub = only_batches(landing, new)
@@ -136,7 +150,8 @@ class DeliveryLoader:
         fresh = ledger_ops.delivery_validity(sub, ledger_ops.header_check(new)).withColumn("written_in", F.lit(version))
         fresh = materialise(fresh.select(*DELIVERY), self.store.path("loads", "work"))
         days = fresh.select("file_day").distinct()
-        old = self.state().join(days, "file_day", "left_semi")
+        state = self.state()
+        old = state.join(days, "file_day", "left_semi")
         history = old.select(*DELIVERY).unionByName(fresh)
         decided = history.join(ledger_ops.decide_pairs(history), UNIT).select(*DELIVERY, "status", "ad_batch_id", "payment_batch_id", "deliveries")
         decided = materialise(decided, self.store.path("loads", "work"))
@@ -152,35 +167,37 @@ class DeliveryLoader:
             for job in jobs:
                 job.result()
         if self.partials:
-            mart = mart_from_partials(self.partial("ad", AD_PARTIAL_SCHEMA, decided), self.partial("payment", PAYMENT_PARTIAL_SCHEMA, decided))
-            self._write(mart.withColumn("version", F.lit(version)), "mart", ["version", "event_date"])
+            mart = mart_from_partials(self.partial("ad", decided), self.partial("payment", decided))
+            self._write(mart.withColumn("version", F.lit(version)), "mart", "campaign_id")
         before = old.select(*UNIT, F.col("ad_batch_id").alias("old_ad"), F.col("payment_batch_id").alias("old_pay")).distinct()
         units = decided.select(*UNIT, "status", "ad_batch_id", "payment_batch_id", "deliveries").distinct().join(before, UNIT, "left")
         same = F.col("ad_batch_id").eqNullSafe(F.col("old_ad")) & F.col("payment_batch_id").eqNullSafe(F.col("old_pay"))
         changed = materialise(units.where(~same).drop("old_ad", "old_pay"), self.store.path("loads", "work"))
-        self._commit(decided, version)
+        others = state.join(days, "file_day", "left_anti")
+        self._commit(others.unionByName(decided.withColumn("day_version", F.lit(version))), version)
         return changed
 
     # --------------------------------------------------------------- helpers
-    def _write(self, rows: DataFrame, name: str, partition_by: list[str]) -> None:
-        """Adds a version's rows; its folder is new, so nothing is replaced."""
-        by_partition(rows, partition_by).write.mode("append").partitionBy(*partition_by).parquet(self.store.path("loads", name))
+    def _write(self, rows: DataFrame, name: str, order: str) -> None:
+        """Adds a version's rows by day, sorted by ``order`` within each file; its folder
+        is new, so nothing is replaced."""
+        place = ["version", "event_date"]
+        by_partition(rows, place).sortWithinPartitions(*place, order).write.mode("append").partitionBy(*place).parquet(self.store.path("loads", name))
 
     def _write_rows(self, rows: DataFrame, deliveries: DataFrame, feed: str, version: str) -> None:
         """Writes the typed rows of one feed's deliveries, and then their partials
         from what was written, so the delivered text is parsed once."""
         typed = ledger_ops.typed_rows(rows.join(deliveries, "batch_id", "left_semi"), feed, ["batch_id"])
-        place = ["version", "event_date", "batch_id"]
-        self._write(typed.withColumn("version", F.lit(version)), feed, place)
+        self._write(typed.withColumn("version", F.lit(version)), feed, "batch_id")
         if not self.partials:
             return
         is_ad = feed == schemas.AD_FEED
-        written = self._read(feed, RAW_AD_TABLE_SCHEMA if is_ad else RAW_PAYMENT_TABLE_SCHEMA).where(F.col("version") == version)
+        written = self._read(feed, RAW_AD_TABLE_SCHEMA if is_ad else RAW_PAYMENT_TABLE_SCHEMA, [version])
         if is_ad:
-            self._write(_ad_partials(written), "partial_ad", place)
-            self._write(_hourly_partials(written), "partial_hourly", place)
+            self._write(_ad_partials(written), "partial_ad", "batch_id")
+            self._write(_hourly_partials(written), "partial_hourly", "batch_id")
         else:
-            self._write(_payment_partials(written), "partial_payment", place)
+            self._write(_payment_partials(written), "partial_payment", "batch_id")
 
     def _commit(self, decided: DataFrame, version: str) -> None:
         decided.write.parquet(self.store.path("loads", "ledger", f"version={version}"))
@@ -194,7 +211,8 @@ def _ad_partials(typed: DataFrame) -> DataFrame:
         F.count_if(kind == "conversion").alias("conversions"),
         F.sum("cost").alias("ad_cost"),
         F.sum("revenue").alias("ad_revenue"),
-    ).select("campaign_id", "impressions", "clicks", "conversions", "ad_cost", "ad_revenue", "version", "event_date", "batch_id")
+        F.count(F.lit(1)).alias("rows"),
+    )
 
 
 def _payment_partials(typed: DataFrame) -> DataFrame:
@@ -204,7 +222,7 @@ def _payment_partials(typed: DataFrame) -> DataFrame:
         F.count_if(status == "success").alias("payments_success"),
         F.count_if(status == "failed").alias("payments_failed"),
         F.sum(F.when(status == "success", F.col("amount")).otherwise(F.lit(0.0))).alias("pay_amount_success"),
-    ).select("campaign_id", "payments_total", "payments_success", "payments_failed", "pay_amount_success", "version", "event_date", "batch_id")
+    )
 
 
 def _hourly_partials(typed: DataFrame) -> DataFrame:
@@ -212,7 +230,7 @@ def _hourly_partials(typed: DataFrame) -> DataFrame:
     return rows.groupBy(
         "version", F.to_date("event_date").alias("event_date"), "batch_id",
         hour_start(F.col("event_ts")).alias("window_start"), "event_type",
-    ).agg(F.count(F.lit(1)).alias("events")).select("window_start", "event_type", "events", "version", "event_date", "batch_id")
+    ).agg(F.count(F.lit(1)).alias("events"))
 
 
 def mart_from_partials(ad: DataFrame, pay: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,9 +40,25 @@ def store_mart(spark: SparkSession, mart: DataFrame, store: Store) -> DataFrame:
     return read_partitioned(spark, store.mart, schemas.MART_SCHEMA).select(*schemas.MART_COLUMNS)
 
 
+def published_mart(spark: SparkSession, mart: DataFrame, folder: str, days: list[str] | None = None) -> DataFrame:
+    """Makes ``mart`` the content of the catalog's mart table, or of its ``days`` only, and
+    returns the table."""
+    spark.sql("CREATE DATABASE IF NOT EXISTS mart")
+    publish_table(schemas.MART_TABLE, mart, folder, days)
+    return spark.table(schemas.MART_TABLE).select(*schemas.MART_COLUMNS)
+
+
 def rebuild_mart(spark: SparkSession, root: str) -> DataFrame:
-    """The whole mart over all loaded history, written and read back."""
-    return store_mart(spark, Inputs(spark, root).mart, fresh_store(spark, "rebuild_mart"))
+    """The whole mart over all loaded history, stored under its catalog name."""
+    return published_mart(spark, Inputs(spark, root).mart, new_run_dir(spark, "rebuild_mart"))
+
+
+def refresh_mart_days(spark: SparkSession, root: str, first: str, last: str) -> DataFrame:
+    """Replaces the mart table's days from ``first`` to ``last``, computed from their own
+    deliveries; the files of all other days stay as they are."""
+    start, end = date.fromisoformat(first), date.fromisoformat(last)
+    days = [str(start + timedelta(i)) for i in range((end - start).days + 1)]
+    return published_mart(spark, Inputs(spark, root, (first, last)).mart, new_run_dir(spark, "refresh_mart_days"), days)
 
 
 def refresh_after(spark: SparkSession, landing: Landing, store: Store, cutoff: str) -> DataFrame:
@@ -68,28 +86,30 @@ def mart_raw_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return mart_ops.mart_raw_reconciliation(inputs.raw_ads, inputs.raw_payments, stored)
 
 
-def loaded_store(spark: SparkSession, root: str, name: str) -> DeliveryLoader:
-    """A new store that has taken in every delivery."""
-    landing = Inputs(spark, root).landing
-    loader = DeliveryLoader(spark, fresh_store(spark, name), partials=False)
-    loader.apply(landing, landing.batches)
-    return loader
+def _loaded_table(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    spark.sql("CREATE DATABASE IF NOT EXISTS raw")
+    publish_table(name, rows, new_run_dir(spark, "raw_load"))
+    return spark.table(name).select(*rows.columns)
 
 
 def raw_ad_load(spark: SparkSession, root: str) -> DataFrame:
-    """The stored raw ad rows after loading every delivery."""
-    return loaded_store(spark, root, "raw_ad_load").raw_ads()
+    """The rows of all loaded ad deliveries, stored by day under the raw table's name."""
+    return _loaded_table(spark, schemas.RAW_AD_TABLE, Inputs(spark, root).raw_ads)
 
 
 def raw_payment_load(spark: SparkSession, root: str) -> DataFrame:
-    """The stored raw payment rows after loading every delivery."""
-    return loaded_store(spark, root, "raw_payment_load").raw_payments()
+    """The rows of all loaded payment deliveries, stored by day under the raw table's name."""
+    return _loaded_table(spark, schemas.RAW_PAYMENT_TABLE, Inputs(spark, root).raw_payments)
 
 
 # ---------------------------------------------------------- day runs, backfill
 def _score_days(loader: DeliveryLoader, days: DataFrame) -> DataFrame:
-    ads, pays, mart = loader.raw_ads(), loader.raw_payments(), loader.mart()
-    counts = q.dq_row_counts(ads, pays, mart, days)
+    """The quality checks of ``days``; row counts come from the stored partials."""
+    mart = loader.mart()
+    counts = days
+    for name, rows in (("ad_rows", loader.partial("ad").select("event_date", "rows")), ("payment_rows", loader.partial("payment").select("event_date", F.col("payments_total").alias("rows"))), ("mart_rows", mart.select("event_date", F.lit(1).alias("rows")))):
+        counts = counts.join(rows.groupBy("event_date").agg(F.sum("rows").alias(name)), "event_date", "left")
+    counts = counts.na.fill(0, ["ad_rows", "payment_rows", "mart_rows"])
     checks = counts.join(q.dq_duplicate_keys(mart, days), "event_date").join(q.dq_fail_rate(mart, days), "event_date")
     return q.dq_score(checks)
 
@@ -199,7 +219,7 @@ def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
     schema = ", ".join(f"{c} string" for c in schemas.AD_COLUMNS) + ", day string"
     return (
         spark.read.schema(schema).option("header", True).option("enforceSchema", False)
-        .option("multiLine", True).option("basePath", path)
+        .option("multiLine", True).option("escape", '"').option("basePath", path)
         # An unquoted empty field is NULL, a quoted one an empty string.
         .option("nullValue", "\u0000").option("emptyValue", "").csv(path)
     )

@@ -5,20 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.plans.inputs import Inputs
+from adpulse.plans.loader import DeliveryLoader
 from adpulse.plans.runs import fresh_store, unit_row_counts
-from adpulse.sources.landing import table_path
 from adpulse.streaming import deliveries as d
 
 
-def _run(spark: SparkSession, root: str, name: str):
-    landing = lambda: Inputs(spark, root).landing
-    return d.run_delivery_stream(spark, file_glob(table_path(root, "landing_batches")), landing, fresh_store(spark, name))
+# Days of arrival that one micro-batch takes in when the whole history is streamed.
+HISTORY_DAYS = 30
 
 
-def file_glob(path: str) -> str:
-    """A glob matching exactly ``path``: the file stream source watches folders
-    or globs, and a glob lets it watch a single delivered table file."""
-    return f"{path[:-1]}[{path[-1]}]"
+def _run(spark: SparkSession, root: str, name: str) -> DeliveryLoader:
+    return d.run_delivery_stream(spark, lambda: Inputs(spark, root).landing, fresh_store(spark, name), HISTORY_DAYS)
 
 
 def streaming_raw_append(spark: SparkSession, root: str) -> DataFrame:

@@ -42,19 +42,32 @@ class Store:
         return "/".join([self.root, *parts])
 
 
-def publish_table(name: str, rows: DataFrame, folder: str, day_col: str = "event_date") -> None:
+def publish_table(name: str, rows: DataFrame, folder: str, days: list[str] | None = None, day_col: str = "event_date") -> None:
     """Makes ``rows`` the content of the catalog table ``name``, creating it if missing.
 
-    The rows go to a new folder under ``folder``, sorted by day so that a day's readers
-    skip the other row groups, and the table is then pointed there. Readers see the old
-    rows or the new ones, and the old files stay for whoever still reads them.
+    The table is partitioned by day. The rows go to a new folder under ``folder``, and the
+    catalog's partitions are then pointed there one by one: readers see a day as it was or
+    as it is now, and old files stay for whoever still reads them. With ``days`` only those
+    days are replaced, and every other partition keeps its files. A replaced day without
+    rows is dropped.
     """
     spark, path = rows.sparkSession, f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    by_partition(rows, [day_col]).sortWithinPartitions(day_col).write.parquet(path)
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-    else:
-        spark.catalog.createTable(name, path, source="parquet", schema=rows.schema)
+    by_partition(rows, [day_col]).write.partitionBy(day_col).parquet(path)
+    day_type = rows.schema[day_col].dataType.simpleString()
+    written = {str(r[0]) for r in read_partitioned(spark, path, f"{day_col} {day_type}").distinct().collect()}
+    if not spark.catalog.tableExists(name):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != day_col)
+        spark.sql(f"CREATE TABLE {name} ({columns}, {day_col} {day_type}) USING parquet PARTITIONED BY ({day_col}) LOCATION '{path}-new'")
+    held = {r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    partition = lambda day: f"PARTITION ({day_col} = '{day}')"
+    place = lambda day: f"LOCATION '{path}/{day_col}={day}'"
+    for day in sorted(written & held):
+        spark.sql(f"ALTER TABLE {name} {partition(day)} SET {place(day)}")
+    if written - held:
+        spark.sql(f"ALTER TABLE {name} ADD " + " ".join(f"{partition(d)} {place(d)}" for d in sorted(written - held)))
+    gone = (held if days is None else held & set(days)) - written
+    if gone:
+        spark.sql(f"ALTER TABLE {name} DROP " + ", ".join(map(partition, sorted(gone))))
 
 
 def by_partition(df: DataFrame, partition_by: list[str]) -> DataFrame:
@@ -127,6 +140,7 @@ def export_csv_by_day(rows: DataFrame, path: str, columns: list[str], day_col: s
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
+        .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", False)

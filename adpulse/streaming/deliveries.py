@@ -1,69 +1,65 @@
 """Keeps the raw tables, the mart and running aggregates current as deliveries arrive.
 
-The stream is the ``landing_batches`` table read with ``readStream``; each
-micro-batch of new deliveries goes through :class:`DeliveryLoader` in
-``foreachBatch``. Spark's checkpoint records which source files were processed,
-and the loader's own state records which deliveries were taken in, so a restart
-neither skips nor double-loads a delivery. A delivery that replaces an earlier
-one takes its place in the next ledger version, and the running aggregates are
-sums of per-delivery partials, so late files update their own day however late
-they are.
+The stream hands out stretches of the landing table in arrival order (see
+:mod:`adpulse.streaming.arrivals`); the deliveries of each go through
+:class:`DeliveryLoader` in ``foreachBatch``. Spark's checkpoint records which stretches
+were processed, and the loader's own state records which deliveries were taken in, so a
+restart neither skips nor double-loads a delivery. A delivery that replaces an earlier
+one takes its place in the next ledger version, and the running aggregates are sums of
+per-delivery partials, so late files update their own day however late they are.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.plans.loader import HOURLY_PARTIAL_SCHEMA, PAYMENT_PARTIAL_SCHEMA, DeliveryLoader
+from adpulse.plans.loader import DeliveryLoader
 from adpulse.sources.landing import Landing
 from adpulse.sources.tables import Store
+from adpulse.streaming import arrivals
 
-BATCH_SCHEMA = (
-    "batch_id bigint, feed string, file_name string, file_day string, shard int, "
-    "header string, arrived_at timestamp_ntz"
-)
 
+def run_delivery_stream(spark: SparkSession, landing: Landing | Callable[[], Landing], store: Store, days: int = 1) -> DeliveryLoader:
+    """Takes in every delivery that has arrived, ``days`` days of arrival per micro-batch,
+    and stops.
 
-def run_delivery_stream(
-    spark: SparkSession,
-    batches_path: str,
-    landing: Landing | Callable[[], Landing],
-    store: Store,
-    files_per_trigger: int | None = None,
-) -> DeliveryLoader:
-    """Processes every delivery file available under ``batches_path`` and stops.
-
-    ``landing`` supplies the delivered data rows by batch_id. Give a function that
-    reads them where rows may land after the start; it is called for every micro-batch.
-    The checkpoint
-    lives in the store, so calling this again resumes where it stopped.
+    ``landing`` supplies the deliveries and their rows. Give a function that reads them
+    where rows may land after the start; it is called for every micro-batch. The checkpoint
+    lives in the store, so calling this again resumes where it stopped. A delivery that is
+    listed late, under an earlier arrival time, is taken in with the next micro-batch.
     """
     loader = DeliveryLoader(spark, store)
-    reader = spark.readStream.schema(BATCH_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    stream = reader.parquet(batches_path)
+    current = landing if callable(landing) else lambda: landing
+    spark.dataSource.register(arrivals.ArrivalSource)
+    marks = arrivals.arrival_marks(current().batches, days)
+    if not marks:
+        return loader
 
-    def take_in(batch: DataFrame, batch_id: int) -> None:
-        loader.apply(landing() if callable(landing) else landing, batch)
+    def take_in(stretch: DataFrame, _: int) -> None:
+        for row in stretch.collect():
+            tables = current()
+            loader.apply(tables, tables.batches.where(arrivals.up_to(row["until_time"], row["until_id"])))
 
     query = (
-        stream.writeStream.foreachBatch(take_in)
-        .option("checkpointLocation", store.path("checkpoints", "deliveries"))
-        .trigger(availableNow=True)
+        spark.readStream.format(arrivals.FORMAT).option("marks", json.dumps(marks)).load()
+        .writeStream.foreachBatch(take_in)
+        .option("checkpointLocation", store.path("checkpoints", "arrivals"))
         .start()
     )
-    query.awaitTermination()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
     return loader
 
 
 def payment_fail_rate(loader: DeliveryLoader) -> DataFrame:
     """Running failure rate per (day, campaign) from the per-delivery partials."""
-    partial = loader.partial("payment", PAYMENT_PARTIAL_SCHEMA)
-    agg = partial.groupBy("event_date", "campaign_id").agg(
+    agg = loader.partial("payment").groupBy("event_date", "campaign_id").agg(
         F.sum("payments_total").alias("payments_total"), F.sum("payments_failed").alias("payments_failed")
     )
     return agg.withColumn("fail_rate", F.col("payments_failed") / F.col("payments_total"))
@@ -71,5 +67,4 @@ def payment_fail_rate(loader: DeliveryLoader) -> DataFrame:
 
 def hourly_event_counts(loader: DeliveryLoader) -> DataFrame:
     """Ad events per event-time hour and type from the per-delivery partials."""
-    partial = loader.partial("hourly", HOURLY_PARTIAL_SCHEMA)
-    return partial.groupBy("window_start", "event_type").agg(F.sum("events").alias("events"))
+    return loader.partial("hourly").groupBy("window_start", "event_type").agg(F.sum("events").alias("events"))

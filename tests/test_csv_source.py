@@ -3,12 +3,13 @@
 import os
 import tempfile
 
+from adpulse import schemas
 from adpulse.operators import ledger
-from adpulse.sources.csv_files import read_csv_landing
+from adpulse.sources.csv_files import deliveries, file_pieces, list_files, read_csv_landing, read_headers
 
 
 def _write(folder, name, text):
-    with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+    with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
         f.write(text)
 
 
@@ -41,3 +42,29 @@ def test_headers_bind_by_name_and_missing_columns_are_flagged(spark):
     assert checked[batches["ad_events_20260216_00001.csv"].batch_id].extra_columns == ["placement"]
     pays = landing.payment_rows.collect()
     assert len(pays) == 1 and pays[0].fail_reason is None and pays[0].amount == "30"
+
+
+def test_large_files_are_read_in_pieces(spark):
+    """Every way to cut a made-up file with line breaks, quotes and commas inside quotes
+    gives the rows of the whole file."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ids = ["A1", "a\nb", 'say ""x""', "1,2", "", "é\r\n\n", '""', "last"]
+    header = ",".join(schemas.AD_COLUMNS)
+    lines = [f'2026-02-16,,click,"{i}",A{n},7,iOS,KR,0.5,0' for n, i in enumerate(ids * 3)]
+    _write(folder, "ad_events_20260216_00000.csv", "\n".join([header, *lines]))
+    size = os.path.getsize(os.path.join(folder, "ad_events_20260216_00000.csv"))
+    want = sorted((f"A{n}", i.replace('""', '"') or None) for n, i in enumerate(ids * 3))
+    for piece in (size + 1, size, size // 2, 97, 31, 30, 29):
+        landing = read_csv_landing(spark, folder, piece)
+        assert sorted((r.ad_id, r.campaign_id) for r in landing.ad_rows.collect()) == want
+    assert landing.payment_rows.count() == 0
+    pieces = file_pieces(deliveries(read_headers(list_files(spark, folder))), size // 4)
+    assert pieces.count() >= 4
+
+
+def test_only_the_start_of_a_file_is_read_for_its_header(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(folder, "ad_events_20260216.csv"), "wb") as f:
+        f.write("﻿event_date,cost\r\n".encode())
+        f.truncate(1 << 40)
+    assert read_headers(list_files(spark, folder)).first()["header"] == "event_date,cost"

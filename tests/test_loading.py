@@ -165,19 +165,51 @@ def test_redelivery_replaces_rows_of_its_unit_only(spark):
 
 def test_stream_in_many_batches_equals_batch_load(spark):
     l = scenario(spark)
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for row in sorted(l.batches.collect(), key=lambda r: (r.arrived_at, r.batch_id)):
-        spark.createDataFrame([row], BATCH_SCHEMA).write.mode("append").parquet(folder)
-    store = _store()
-    streamed = run_delivery_stream(spark, folder, l, store, files_per_trigger=2)
-    again = run_delivery_stream(spark, folder, l, store, files_per_trigger=2)
     batch = DeliveryLoader(spark, _store())
     batch.apply(l, l.batches)
+    store = _store()
+    # The first four deliveries arrive on one day, the others later.
+    early = Landing(l.batches.where(F.col("arrived_at") < F.lit(at(10))), l.ad_rows, l.payment_rows)
+    run_delivery_stream(spark, early, store)
+    streamed = run_delivery_stream(spark, l, store)
+    again = run_delivery_stream(spark, l, store)
     assert _tables(streamed) == _tables(batch) == _tables(again)
     rates = {(r.event_date, r.campaign_id): (r.payments_total, r.payments_failed) for r in payment_fail_rate(streamed).collect()}
     assert rates[(dt.date(2026, 2, 16), "C001")] == (2, 1) and rates[(dt.date(2026, 2, 17), "C002")] == (1, 0)
 
 
+def test_stream_takes_deliveries_in_arrival_order_and_resumes(spark, monkeypatch):
+    l = scenario(spark)
+    # Made-up arrivals on three days; the rows of the table are in no order.
+    days = F.when(F.col("batch_id").isin(1, 2, 8, 9), 0).when(F.col("batch_id").isin(3, 4), 1).otherwise(2)
+    spread = l.batches.withColumn("arrived_at", F.timestamp_add("DAY", days, F.col("arrived_at")))
+    l = Landing(spread.orderBy(F.rand(1)), l.ad_rows, l.payment_rows)
+    taken, apply, stop = [], DeliveryLoader.apply, [2]
+
+    def watched(self, tables, batches):
+        if len(taken) == stop[0]:
+            stop[0] = None
+            raise RuntimeError("stopped")
+        taken.append(sorted(r.batch_id for r in self.new_deliveries(batches).collect()))
+        return apply(self, tables, batches)
+
+    monkeypatch.setattr(DeliveryLoader, "apply", watched)
+    store = _store()
+    with pytest.raises(Exception, match="stopped"):
+        run_delivery_stream(spark, l, store)
+    streamed = run_delivery_stream(spark, l, store)
+    monkeypatch.undo()
+    order = sorted(l.batches.collect(), key=lambda r: (r.arrived_at, r.batch_id))
+    assert len(taken) >= 3
+    ends = [max((r.arrived_at, r.batch_id) for r in order if r.batch_id in lot) for lot in taken]
+    starts = [min((r.arrived_at, r.batch_id) for r in order if r.batch_id in lot) for lot in taken]
+    assert all(end < start for end, start in zip(ends, starts[1:]))
+    assert sorted(b for lot in taken for b in lot) == list(range(1, 10))
+    whole = DeliveryLoader(spark, _store())
+    whole.apply(l, l.batches)
+    assert _tables(streamed) == _tables(whole)
+
+
 def test_day_run_twice_is_the_same(spark):
     l = scenario(spark)
     store = _store()

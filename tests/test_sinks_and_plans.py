@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from adpulse import schemas
@@ -60,6 +61,21 @@ def test_serving_tables_are_published_by_name(spark, tiny):
     assert spark.table("mart_daily_insight_latest").first().event_date == "2999-01-01"
 
 
+def test_refreshed_day_leaves_other_partitions_alone(spark, tiny):
+    rebuilt = runs.rebuild_mart(spark, tiny)
+    want = sorted(map(str, rebuilt.collect()))
+    before = {f.split("event_date=")[1][:10]: f for f in rebuilt.inputFiles()}
+    refreshed = runs.refresh_mart_days(spark, tiny, "2026-02-16", "2026-02-17")
+    after = {f.split("event_date=")[1][:10]: f for f in refreshed.inputFiles()}
+    assert {d for d in before if before[d] != after.get(d)} == {"2026-02-16"}
+    assert sorted(map(str, refreshed.collect())) == want
+    # A day that is replaced by no rows goes; the others stay.
+    runs.published_mart(spark, refreshed.limit(0), _folder(), ["2026-02-16"])
+    left = spark.table(schemas.MART_TABLE).select(F.col("event_date").cast("string")).distinct().collect()
+    assert {r[0] for r in left} == set(before) - {"2026-02-16"}
+    spark.sql(f"DROP TABLE {schemas.MART_TABLE}")
+
+
 def test_payments_are_credited_to_the_last_click(spark):
     at = lambda day, hour: dt.datetime(2026, 2, day, hour)
     # Made up for the test: user, time, campaign; then what each payment is credited to.
@@ -90,9 +106,23 @@ def test_adhoc_runner_refuses_and_caps(spark, tiny):
         "DELETE FROM mart_daily_insight",
         f"{kpi_table} campaign_id IN (TABLE raw.payment_events)",
         f"{kpi_table} reflect('java.lang.System', 'getProperty', 'user.dir') <> ''",
+        f"{kpi_table} try_reflect('java.lang.System', 'getProperty', 'user.dir') <> ''",
+        f"{kpi_table} EXISTS (TABLE mart_daily_insight)",
+        "SELECT campaign_id FROM mart.daily_campaign_kpi UNION TABLE raw.payment_events",
     ):
-        with pytest.raises(adhoc.RefusedQuery):
+        with pytest.raises((adhoc.RefusedQuery, AnalysisException)):
             adhoc.run_adhoc(spark, refused, policy, tables)
+    spark.sql("CREATE TABLE raw.own_notes AS SELECT 'C001' AS campaign_id")
+    with pytest.raises(adhoc.RefusedQuery, match="reads or calls"):
+        adhoc.run_adhoc(spark, f"{kpi_table} campaign_id IN (TABLE raw.own_notes)", policy, tables)
+    spark.sql("DROP TABLE raw.own_notes")
+    for named in (
+        "SELECT daily_campaign_kpi.campaign_id FROM mart.daily_campaign_kpi WHERE daily_campaign_kpi.clicks > 0",
+        "SELECT mart.daily_campaign_kpi.campaign_id FROM mart.daily_campaign_kpi",
+        "SELECT k.campaign_id FROM mart.daily_campaign_kpi AS k ORDER BY k.clicks",
+        "SELECT campaign_id FROM mart.daily_campaign_kpi k WHERE k.campaign_id <> 'mart.daily_campaign_kpi'",
+    ):
+        assert adhoc.run_adhoc(spark, named, policy, tables).count() > 0
     out = adhoc.run_adhoc(spark, "SELECT event_date, ctr FROM mart.daily_campaign_kpi WHERE campaign_id <> '{x}' LIMIT 99999", policy, tables)
     assert out.columns == ["event_date", "ctr"] and 0 < out.count() <= 5000
     assert adhoc.run_adhoc(spark, "SELECT headline FROM mart_daily_insight_latest", policy, tables).count() == 1
