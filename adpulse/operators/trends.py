@@ -126,10 +126,12 @@ def campaign_revenue_rank_daily(mart: DataFrame, n: int = 5) -> DataFrame:
     return ranked.where(F.col("rank") <= n).withColumn("rank", F.col("rank").cast("int"))
 
 
-# A revenue drop: ad revenue is at most REVENUE_DROP_SHARE of the day's conversions
-# times the trailing week's revenue per conversion. A failure spike: a binomial z-score
-# of at least FAIL_Z against the trailing week's pooled failure rate, which is taken as
-# MIN_FAIL_RATE at least.
+# A revenue drop: on a day with MIN_CONVERSIONS or more, ad revenue is at most
+# REVENUE_DROP_SHARE of the day's conversions times the trailing week's revenue per
+# conversion. A failure spike: a binomial z-score of at least FAIL_Z against the trailing
+# week's pooled failure rate, which is taken as MIN_FAIL_RATE at least. After a week in
+# which every payment failed nothing can be a spike, and the z-score is NULL.
+MIN_CONVERSIONS = 5
 REVENUE_DROP_SHARE = 0.5
 FAIL_Z = 3.0
 MIN_FAIL_RATE = 0.01
@@ -154,10 +156,11 @@ def campaign_anomaly_flags(mart: DataFrame, days: int = WINDOW_DAYS) -> DataFram
     )
     p = F.greatest(F.col("w7_fail_rate"), F.lit(MIN_FAIL_RATE))
     n = F.col("payments_total").cast("double")
-    z = (F.col("payments_failed") - n * p) / F.sqrt(n * p * (1 - p))
+    z = F.try_divide(F.col("payments_failed") - n * p, F.sqrt(n * p * (1 - p)))
     out = out.withColumn("fail_z", F.when(F.col("w7_fail_rate").isNotNull() & (n > 0), z))
     drop = (
-        (F.col("expected_revenue") > 0)
+        (F.col("conversions") >= MIN_CONVERSIONS)
+        & (F.col("expected_revenue") > 0)
         & (F.col("ad_revenue") <= F.col("expected_revenue") * REVENUE_DROP_SHARE)
     )
     spike = F.col("fail_z") >= FAIL_Z

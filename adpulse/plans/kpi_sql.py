@@ -263,11 +263,11 @@ x AS (
 z AS (
   SELECT *, CASE WHEN w7_fail_rate IS NOT NULL AND payments_total > 0 THEN
               (payments_failed - payments_total * greatest(w7_fail_rate, 0.01))
-              / sqrt(payments_total * greatest(w7_fail_rate, 0.01) * (1 - greatest(w7_fail_rate, 0.01))) END AS fail_z
+              / nullif(sqrt(payments_total * greatest(w7_fail_rate, 0.01) * (1 - greatest(w7_fail_rate, 0.01))), 0) END AS fail_z
   FROM x
 ),
 f AS (
-  SELECT *, coalesce(expected_revenue > 0 AND ad_revenue <= expected_revenue * 0.5, false) AS revenue_drop,
+  SELECT *, coalesce(conversions >= 5 AND expected_revenue > 0 AND ad_revenue <= expected_revenue * 0.5, false) AS revenue_drop,
          coalesce(fail_z >= 3.0, false) AS fail_spike
   FROM z
 )
@@ -348,3 +348,55 @@ sides AS (
 SELECT campaign_id, sum(r)::BIGINT AS recorded_payments, sum(ra) AS recorded_amount,
        sum(c)::BIGINT AS credited_payments, sum(ca) AS credited_amount
 FROM sides GROUP BY campaign_id"""
+
+
+CAMPAIGN_USER_FUNNEL_SQL = LOAD_CHAIN_SQL + """,
+e AS (
+  SELECT DISTINCT campaign_id c, user_id u, event_ts t, event_type k FROM raw_ad
+  WHERE event_type IN ('impression', 'click', 'conversion') AND campaign_id IS NOT NULL AND user_id IS NOT NULL AND event_ts IS NOT NULL
+  UNION
+  SELECT campaign_id, user_id, event_ts, 'payment' FROM raw_pay
+  WHERE status = 'success' AND campaign_id IS NOT NULL AND user_id IS NOT NULL AND event_ts IS NOT NULL
+),
+s1 AS (SELECT c, u, min(t) t1 FROM e WHERE k = 'impression' GROUP BY ALL),
+s2 AS (SELECT c, u, min(t) t2 FROM e JOIN s1 USING (c, u) WHERE k = 'click' AND t >= t1 GROUP BY ALL),
+s3 AS (SELECT c, u, min(t) t3 FROM e JOIN s2 USING (c, u) WHERE k = 'conversion' AND t >= t2 GROUP BY ALL),
+s4 AS (SELECT c, u, min(t) t4 FROM e JOIN s3 USING (c, u) WHERE k = 'payment' AND t >= t3 GROUP BY ALL)
+SELECT c AS campaign_id, count(t1) AS viewers, count(t2) AS clickers, count(t3) AS converters, count(t4) AS payers,
+       avg(epoch_us(t4) - epoch_us(t1)) / 3.6e9 AS hours_to_payment
+FROM s1 LEFT JOIN s2 USING (c, u) LEFT JOIN s3 USING (c, u) LEFT JOIN s4 USING (c, u) GROUP BY c"""
+
+CAMPAIGN_AUDIENCE_OVERLAP_SQL = LOAD_CHAIN_SQL + """,
+m AS (SELECT DISTINCT campaign_id c, user_id u FROM raw_ad WHERE event_type = 'impression' AND campaign_id IS NOT NULL AND user_id IS NOT NULL),
+n AS (SELECT c, count(*) users FROM m GROUP BY c),
+p AS (SELECT a.c a, b.c b, count(*) shared FROM m a JOIN m b USING (u) WHERE a.c < b.c GROUP BY ALL)
+SELECT a AS campaign_a, b AS campaign_b, x.users AS users_a, y.users AS users_b, shared AS shared_users,
+       shared / least(x.users, y.users) AS overlap
+FROM p JOIN n x ON x.c = a JOIN n y ON y.c = b"""
+
+# The estimates of the job are within 2% of these counts.
+RANGE_REACH_SQL = LOAD_CHAIN_SQL + """,
+m AS (SELECT CAST(event_date AS DATE) d, campaign_id c, user_id u FROM raw_ad WHERE event_type = 'impression' AND campaign_id IS NOT NULL AND user_id IS NOT NULL),
+ends AS (SELECT unnest(generate_series(min(d), max(d), INTERVAL 1 DAY))::DATE e FROM m),
+ranges AS (SELECT e, n FROM ends, (VALUES (7), (28)) v(n))
+SELECT c AS campaign_id, e AS range_end, n AS range_days, count(*) AS impressions, count(DISTINCT u)::DOUBLE AS reach_estimate
+FROM ranges JOIN m ON d BETWEEN e - (n - 1) AND e GROUP BY ALL"""
+
+ORDER_HISTORY_SQL = """
+WITH d AS (
+  SELECT batch_id, file_day, shard, row_number() OVER (ORDER BY arrived_at, batch_id) rn FROM landing_batches WHERE feed = 'payment_events'
+),
+o AS (SELECT DISTINCT d.*, order_id FROM d JOIN payment_events USING (batch_id) WHERE order_id IS NOT NULL),
+seen AS (
+  SELECT n.batch_id, n.order_id, bool_or(e.rn IS NOT NULL AND e.file_day = n.file_day AND e.shard = n.shard) same_file,
+         bool_or(e.rn IS NOT NULL AND (e.file_day <> n.file_day OR e.shard <> n.shard)) other_file, count(e.rn) = 0 is_new
+  FROM o n LEFT JOIN o e ON e.order_id = n.order_id AND e.rn < n.rn GROUP BY ALL
+),
+previous AS (SELECT batch_id, lag(batch_id) OVER (PARTITION BY file_day, shard ORDER BY rn) AS before FROM d),
+dropped AS (
+  SELECT p.batch_id, count(*) n FROM previous p JOIN o ON o.batch_id = p.before
+  WHERE NOT EXISTS (FROM o x WHERE x.batch_id = p.batch_id AND x.order_id = o.order_id) GROUP BY ALL
+)
+SELECT d.batch_id, file_day, shard, count(order_id) AS order_ids, count(*) FILTER (is_new) AS new_ids,
+       count(*) FILTER (same_file) AS same_file_ids, count(*) FILTER (other_file) AS other_file_ids, coalesce(any_value(n), 0) AS dropped_ids
+FROM d LEFT JOIN seen USING (batch_id) LEFT JOIN dropped USING (batch_id) GROUP BY d.batch_id, file_day, shard"""

@@ -34,6 +34,9 @@ def all_sql() -> dict[str, str]:
         "campaign_period_summary": k.CAMPAIGN_PERIOD_SUMMARY_SQL,
         "hourly_campaign_kpi": k.HOURLY_CAMPAIGN_KPI_SQL,
         "payer_cohort_value": k.PAYER_COHORT_VALUE_SQL,
+        "campaign_user_funnel": k.CAMPAIGN_USER_FUNNEL_SQL,
+        "campaign_audience_overlap": k.CAMPAIGN_AUDIENCE_OVERLAP_SQL,
+        "order_history_check_run": k.ORDER_HISTORY_SQL,
         "restated_kpi_days": k.RESTATED_KPI_DAYS_SQL,
         "payment_attribution_run": k.PAYMENT_ATTRIBUTION_SQL,
         "daily_overview_run": i.DAILY_OVERVIEW_SQL,

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adpulse.operators import audience, changes
 from adpulse.operators import serving as s
 from adpulse.plans.inputs import Inputs
+from adpulse.session import new_run_dir
+from adpulse.sources.tables import overwrite_partitions, read_partitioned
 
 SLICE_START, SLICE_END = "2026-02-10", "2026-02-16"
 SLICE_COLUMNS = ["event_date", "campaign_id", "ad_revenue", "ctr"]
@@ -56,3 +59,38 @@ def approx_payment_amount_quantiles(spark: SparkSession, root: str) -> DataFrame
 def payer_cohort_value(spark: SparkSession, root: str) -> DataFrame:
     """What each week's new payers bring in over the following weeks."""
     return s.payer_cohort_value(Inputs(spark, root).raw_payments)
+
+
+def campaign_user_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Each campaign's users from first view to payment."""
+    inputs = Inputs(spark, root)
+    return audience.campaign_user_funnel(inputs.raw_ads, inputs.raw_payments)
+
+
+def campaign_audience_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Campaigns that reach the same users."""
+    return audience.campaign_audience_overlap(Inputs(spark, root).raw_ads)
+
+
+def store_reach(spark: SparkSession, summaries: DataFrame, path: str) -> DataFrame:
+    """Stores daily reach summaries under ``path``, replacing only their own days, and
+    returns all that are stored."""
+    overwrite_partitions(summaries, path, ["event_date"])
+    return read_partitioned(spark, path, "campaign_id string, impressions bigint, users binary, event_date date")
+
+
+def range_reach_run(spark: SparkSession, root: str) -> DataFrame:
+    """Users reached by each campaign in the 7 and 28 days that end with every day, from
+    stored daily summaries."""
+    path = f"{new_run_dir(spark, 'range_reach')}/daily_reach"
+    return audience.trailing_reach(store_reach(spark, audience.daily_reach_summaries(Inputs(spark, root).raw_ads), path))
+
+
+def campaign_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """When campaigns' daily revenue or cost moved to a new level."""
+    return changes.campaign_level_shifts(Inputs(spark, root).mart)
+
+
+def day_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """What drove each day's change in ad revenue."""
+    return changes.day_change_drivers(Inputs(spark, root).raw_ads, new_run_dir(spark, "day_change_drivers"))

@@ -3,7 +3,7 @@ smallest tables and on the copy with nulls, repeats and repeated keys."""
 
 import pytest
 
-from adpulse.plans import audit, insights, kpi, loading, oracle, quality, runs, seeds, serving, streams, trends
+from adpulse.plans import audit, insights, kpi, loading, oracle, order_history, quality, runs, seeds, serving, streams, trends
 from tests.compare import assert_same, duck
 
 QUERIES = {
@@ -47,6 +47,9 @@ QUERIES = {
     "device_country_kpi": serving.device_country_kpi,
     "hourly_event_profile": serving.hourly_event_profile,
     "campaign_daily_reach": serving.campaign_daily_reach,
+    "campaign_user_funnel": serving.campaign_user_funnel,
+    "campaign_audience_overlap": serving.campaign_audience_overlap,
+    "order_history_check_run": order_history.order_history_check_run,
     "date_seeds": seeds.date_seeds,
     "export_feed_csv": runs.export_feed_csv,
     "backfill_days_run": runs.backfill_days_run,
