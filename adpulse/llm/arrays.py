@@ -7,6 +7,7 @@ text is a few vector operations and no Python loop over characters.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -19,6 +20,15 @@ BASE = 0x9E3779B97F4A7C15
 WHITE_SPACE = b" \t\n\v\f\r"
 
 
+def return_memory() -> None:
+    """Hands freed memory back to the system. A Python worker lives on after its task, and
+    several wait on every executor, so what each of them kept would add up."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``SLICE_BYTES`` of text; a longer text
     comes alone and whole."""
@@ -30,6 +40,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
             stop = max(row + 1, int(np.searchsorted(ends, start + SLICE_BYTES, side="right")))
             yield batch.slice(row, stop - row)
             row = stop
+    return_memory()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -80,17 +91,20 @@ def byte_values(fold_case: bool = False) -> np.ndarray:
     return values
 
 
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    factors = np.full((2, n), [[BASE], [pow(BASE, -1, 1 << 64)]], np.uint64)
+    factors[:, 0] = 1
+    return tuple(np.multiply.accumulate(factors, axis=1))
+
+
+_slice_powers = lru_cache(maxsize=1)(_powers)
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """BASE ** i and BASE ** -i modulo 2 ** 64 for i below n."""
-    if len(_powers["up"]) < n:
-        for name, base in (("up", BASE), ("down", pow(BASE, -1, 1 << 64))):
-            factors = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
-            factors[0] = 1
-            _powers[name] = np.multiply.accumulate(factors)
-    return _powers["up"][:n], _powers["down"][:n]
+    """BASE ** i and BASE ** -i modulo 2 ** 64 for i below n. Those for a slice of text are
+    kept; a longer text gets its own."""
+    up, down = _slice_powers(SLICE_BYTES + 1) if n <= SLICE_BYTES + 1 else _powers(n)
+    return up[:n], down[:n]
 
 
 def prefix_hash(values: np.ndarray) -> np.ndarray:

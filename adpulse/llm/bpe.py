@@ -19,6 +19,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.llm import arrays
+
 # How byte-level tokenizers of this family split a text into words.
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -149,6 +151,8 @@ class Tokenizer:
                     packed += codec.encode(texts[at:at + TEXTS_AT_ONCE].to_pylist())
                 columns = [pa.array(packed, pa.binary()), pa.array(map(codec.decode, packed), pa.string())]
                 yield pa.StructArray.from_arrays(columns, ["token_ids", "decoded"])
+            del codec
+            arrays.return_memory()
 
         self._codes = codes
 

@@ -32,7 +32,7 @@ def fold_messages(log: DataFrame) -> DataFrame:
     ``log`` has conv_id, turn, message_id, seq, kind, role and text. Kinds: ``open``,
     ``edit`` and ``regenerate`` set the message's text (null: empty) and drop what was
     there; ``delta`` appends to it. Events apply by seq; equal seqs apply resets first,
-    then by text. Role is that of the newest event that names one, else null. Any other
+    then by text. An event that was logged twice counts once. Role is that of the newest event that names one, else null. Any other
     kind is ignored. Returns conv_id, turn, message_id, role, text.
     """
     text = F.coalesce("text", F.lit(""))
@@ -42,11 +42,14 @@ def fold_messages(log: DataFrame) -> DataFrame:
         .groupBy("conv_id", "turn", "message_id")
         .agg(
             F.max(F.when(resets, F.col("seq"))).alias("since"),
-            F.max_by("role", F.when(F.col("role").isNotNull(), F.col("seq"))).alias("role"),
-            F.sort_array(F.collect_list(F.struct("seq", (~resets).alias("delta"), text.alias("text")))).alias("events"),
+            F.max_by("role", F.when(F.col("role").isNotNull(), F.struct("seq"))).alias("role"),
+            F.sort_array(F.collect_set(F.struct("seq", (~resets).alias("delta"), text.alias("text")))).alias("events"),
         )
     )
-    live = F.filter("events", lambda e: F.col("since").isNull() | (e["seq"] >= F.col("since")))
+    # The last reset, and the deltas after it.
+    reset = F.filter("events", lambda e: ~e["delta"] & e["seq"].eqNullSafe(F.col("since")))
+    deltas = F.filter("events", lambda e: e["delta"] & (F.col("since").isNull() | (e["seq"] >= F.col("since"))))
+    live = F.concat(F.slice(F.reverse(reset), 1, 1), deltas)
     return folded.select("conv_id", "turn", "message_id", "role", F.array_join(F.transform(live, lambda e: e["text"]), "").alias("text"))
 
 

@@ -104,9 +104,9 @@ def _alive(batch: pa.RecordBatch, units: Units, gram: int | None) -> tuple[np.nd
     return hashes, offsets, _known(window_anchors(hashes, offsets, units.length, gram)[0], batch)
 
 
-def shared_anchors(documents: DataFrame, units: Units, gram: int, folder: str, shorter: int | None = None) -> DataFrame:
+def shared_anchors(documents: DataFrame, units: Units, gram: int, folder: str, shorter: int | None = None) -> tuple[DataFrame, DataFrame]:
     """doc_id and anchors: those of its anchors that occur at more than one place in
-    all of ``documents``. With ``shorter``, documents bring the anchors of that length,
+    all of ``documents``; and those anchors with their counts. With ``shorter``, documents bring the anchors of that length,
     and only windows that have one of them are looked at.
 
     The repeated anchors are written under ``folder``. Read back, they are dealt out anew
@@ -127,9 +127,15 @@ def shared_anchors(documents: DataFrame, units: Units, gram: int, folder: str, s
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     places = documents.mapInArrow(anchors, f"anchor long, doc_id {kind}")
-    repeated = materialise(places.groupBy("anchor").count().where("count > 1").select("anchor"), folder)
+    repeated = materialise(places.groupBy("anchor").count().where("count > 1"), folder)
     # A text's anchors are at most as many as its units.
-    return places.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    return places.join(repeated.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")), repeated
+
+
+def crowded_anchors(counted: DataFrame) -> np.ndarray:
+    """The anchors with more than MOST_PLACES places: one number for so many at most."""
+    rows = counted.where(F.col("count") > MOST_PLACES).select("anchor").collect()
+    return np.array([r["anchor"] for r in rows], np.int64).view(np.uint64)
 
 
 def shared_keys(documents: DataFrame, units: Units, grams: tuple[int, ...], folder: str) -> tuple[DataFrame, Keys]:
@@ -154,19 +160,19 @@ def shared_keys(documents: DataFrame, units: Units, grams: tuple[int, ...], fold
     for gram in grams:
         counted = materialise(places(keys, gram).groupBy("anchor").count().where("count > 1"), folder)
         repeated = counted if repeated is None else repeated.union(counted)
-        # One number for every MOST_PLACES places at most.
-        crowded = [r["anchor"] for r in counted.where(F.col("count") > MOST_PLACES).select("anchor").collect()] if gram < units.length else []
-        if not crowded:
+        crowded = crowded_anchors(counted) if gram < units.length else []
+        if not len(crowded):
             break
-        keys = Keys(grams, (*keys.crowded, np.array(crowded, np.int64).view(np.uint64)))
+        keys = Keys(grams, (*keys.crowded, crowded))
     return places(keys).join(repeated.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")), keys
 
 
 def shared_runs(documents: DataFrame, units: Units, keys: Keys, content: Callable[..., list[bytes]] | None = None) -> DataFrame:
-    """Runs of windows with a shared key: anchor, digest (equal for equal runs),
-    doc_id, start and n (first window and number of windows), content.
+    """Runs of windows with a shared key: anchor, digest (equal for equal runs), doc_id,
+    row, start and n (first window and number of windows), content.
 
-    ``documents`` bring their shared anchors. ``content`` gets the batch, the unit
+    ``documents`` bring their shared anchors, and in ``row`` a number that tells texts
+    with the same id apart. ``content`` gets the batch, the unit
     hashes and the runs' starts and sizes, and says what is needed to compare runs;
     without it that column is null. Where whole windows are the keys, the anchor is
     REPEATED.
@@ -191,15 +197,35 @@ def shared_runs(documents: DataFrame, units: Units, keys: Keys, content: Callabl
                     pa.array(least[starts].view(np.int64)),
                     pa.array(digest.view(np.int64)),
                     batch.column("doc_id").take(pa.array(text[starts])),
+                    batch.column("row").take(pa.array(text[starts])),
                     pa.array((starts - offsets[text[starts]]).astype(np.int32)),
                     pa.array(sizes.astype(np.int32)),
                     pa.array(content(batch, hashes, starts, sizes), pa.binary()) if content else pa.nulls(len(starts), pa.binary()),
                 ],
-                ["anchor", "digest", "doc_id", "start", "n", "content"],
+                ["anchor", "digest", "doc_id", "row", "start", "n", "content"],
             )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.mapInArrow(runs, f"anchor long, digest long, doc_id {kind}, start int, n int, content binary")
+    return documents.mapInArrow(runs, f"anchor long, digest long, doc_id {kind}, row long, start int, n int, content binary")
+
+
+def single_windows(documents: DataFrame, units: Units, gram: int, chosen: np.ndarray) -> DataFrame:
+    """window (its hash), doc_id, row and start of every window whose anchor is chosen."""
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.slices(batches):
+            hashes, offsets = units.split(*arrays.text_bytes(batch.column("text")))
+            least, inside, _ = window_anchors(hashes, offsets, units.length, gram)
+            if not len(least):
+                continue
+            places = np.flatnonzero(inside & _among(least, chosen))
+            text = np.searchsorted(offsets, places, side="right") - 1
+            own = [batch.column(c).take(pa.array(text)) for c in ("doc_id", "row")]
+            found = arrays.window_hash(hashes, units.length)[places].view(np.int64)
+            yield pa.record_batch([pa.array(found), *own, pa.array((places - offsets[text]).astype(np.int32))], ["window", "doc_id", "row", "start"])
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.mapInArrow(windows, f"window long, doc_id {kind}, row long, start int")
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -219,6 +245,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         held.append(batch)
     if held:
         yield pa.Table.from_batches(held)
+    arrays.return_memory()
 
 
 def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -249,18 +276,20 @@ def compare_runs(kinds: DataFrame, decide: Callable[[pa.Table], list[np.ndarray]
 
 
 def ranges_by_document(runs: DataFrame, length: int) -> DataFrame:
-    """doc_id and cuts: the units that the picked windows of each text cover. ``runs``
-    has doc_id, start and ranges."""
-    cut = F.explode("ranges").alias("r")
+    """doc_id and cuts: the units that the picked windows of each text cover, with the
+    text's ``row``. ``runs`` has doc_id, row, start and ranges."""
+    cut = F.struct((F.col("start") + F.col("r.start")).alias("start"), (F.col("start") + F.col("r.end") + length - 1).alias("end"), "row")
     return (
-        runs.select("doc_id", "start", cut)
-        .select("doc_id", F.struct((F.col("start") + F.col("r.start")).alias("start"), (F.col("start") + F.col("r.end") + length - 1).alias("end")).alias("cut"))
+        runs.select("doc_id", "row", "start", F.explode("ranges").alias("r"))
+        .select("doc_id", cut.alias("cut"))
         .groupBy("doc_id")
         .agg(F.collect_list("cut").alias("cuts"))
     )
 
 
-def cut_marks(cuts: pa.Array, row: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of one row's cuts."""
-    own = cuts.slice(row, 1).flatten()
-    return own.field("start").to_numpy(zero_copy_only=False), own.field("end").to_numpy(zero_copy_only=False)
+def cut_marks(cuts: pa.Array, place: int, row: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the cuts at one place that belong to the text ``row``; others
+    belong to texts with the same id."""
+    own = cuts.slice(place, 1).flatten()
+    start, end, rows = (own.field(f).to_numpy(zero_copy_only=False) for f in ("start", "end", "row"))
+    return start[rows == row], end[rows == row]

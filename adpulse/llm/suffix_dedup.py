@@ -106,12 +106,12 @@ def _decide(length: int):
 
 
 @F.arrow_udf(T.StructType().add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary"))
-def _cut(text: pa.Array, cuts: pa.Array) -> pa.Array:
+def _cut(text: pa.Array, cuts: pa.Array, rows: pa.Array) -> pa.Array:
     out = []
     for row in range(len(text)):
         data = np.frombuffer((text[row].as_py() or "").encode(), np.uint8)
         if cuts[row].is_valid:
-            gone = passages.covered(len(data), *passages.cut_marks(cuts, row))
+            gone = passages.covered(len(data), *passages.cut_marks(cuts, row, rows[row].as_py()))
             out.append((len(data), int(gone.sum()), len(passages.true_ranges(gone)[0]), data[~gone].tobytes()))
         else:
             out.append((len(data), 0, 0, data.tobytes()))
@@ -133,10 +133,11 @@ def remove_repeated_strings(documents: DataFrame, length: int = LENGTH, keep: tu
     Returns doc_id, the columns named in ``keep``, n_bytes, n_removed, n_spans (maximal removed stretches) and kept
     (the remaining bytes, which may end inside a character), one row for each row of
     ``documents``. A null text counts as empty. Rows with a null id are neither cut nor
-    compared; ids must not repeat, or the rows that share one get each other's cuts.
+    compared. Rows may share an id: each is a text of its own, so a repeated row is cut
+    where its text is long enough.
     """
     units = passages.Units(_bytes_as_units, length)
-    texts = documents.select("doc_id", "text", *keep)
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("row"), *keep)
     judged = texts.where("doc_id IS NOT NULL")
     grams = (GRAM, (GRAM + length) // 2, length)
     anchors, keys = passages.shared_keys(judged, units, grams, new_run_dir(documents.sparkSession, "repeated-strings"))
@@ -160,7 +161,7 @@ def remove_repeated_strings(documents: DataFrame, length: int = LENGTH, keep: tu
     # The same rows as above, so that their exchange by doc_id is used again.
     whole = texts.where("doc_id IS NULL").withColumn("cuts", F.lit(None).cast(cuts.schema["cuts"].dataType))
     cut = judged.join(cuts, "doc_id", "left").unionByName(whole)
-    return cut.select("doc_id", *keep, _cut("text", "cuts").alias("c")).select("doc_id", *keep, "c.*")
+    return cut.select("doc_id", *keep, _cut("text", "cuts", "row").alias("c")).select("doc_id", *keep, "c.*")
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from adpulse.llm.samples import sample_per_class
 
 # Labelled texts per class to learn from; more of them are sampled down to about this.
 MAX_TRAINING_DOCUMENTS = 3_000
-WINDOW, STRIDE = 40, 32
+WINDOW, STRIDE = 40, 20
 HIDDEN = 8
 GRAM = 5
 SLOT_BITS = 20

@@ -2,7 +2,8 @@
 
 Windows of 5 words are counted first. Only those that occur more than once are extended
 to 10 words and counted again, and what is still repeated is extended to 20. Most text
-drops out at the first level, so few long windows are ever compared.
+drops out at the first level, so few long windows are ever compared. Around 10 words that
+very many texts share, Spark itself finds the first place of every long window.
 """
 
 from __future__ import annotations
@@ -32,21 +33,22 @@ def _decide(table: pa.Table) -> list[np.ndarray]:
     home = table.column("home").combine_chunks()
     document = np.repeat(home.field("doc_id").to_numpy(zero_copy_only=False), sizes)
     first = np.cumsum(sizes) - sizes
+    row = np.repeat(home.field("row").to_numpy(zero_copy_only=False), sizes)
     place = np.repeat(home.field("start").to_numpy(zero_copy_only=False) - first, sizes) + np.arange(sizes.sum())
     joined = np.concatenate(hashes)
-    order = np.lexsort((place, document, joined))
+    order = np.lexsort((place, row, document, joined))
     earlier = np.zeros(len(joined), bool)
     earlier[order[1:]] = joined[order[1:]] == joined[order[:-1]]
     return np.split(earlier, first[1:])
 
 
 @F.arrow_udf(T.StructType().add("n_words", "long").add("n_removed", "long").add("kept", "string"))
-def _cut(text: pa.Array, cuts: pa.Array) -> pa.Array:
+def _cut(text: pa.Array, cuts: pa.Array, rows: pa.Array) -> pa.Array:
     n_words, n_removed, kept = [], [], []
     for row in range(len(text)):
         words = (text[row].as_py() or "").encode().split()
         n_words.append(len(words))
-        gone = passages.covered(len(words), *passages.cut_marks(cuts, row)) if cuts[row].is_valid else np.zeros(0, bool)
+        gone = passages.covered(len(words), *passages.cut_marks(cuts, row, rows[row].as_py())) if cuts[row].is_valid else np.zeros(0, bool)
         n_removed.append(int(gone.sum()))
         kept.append(b" ".join(w for w, g in zip(words, gone) if not g) if len(gone) else b" ".join(words))
     columns = [pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
@@ -61,35 +63,43 @@ def remove_earlier_passages(documents: DataFrame, levels: tuple[int, ...] = LEVE
     Each level is twice the one before. Returns doc_id, n_words, n_removed and kept (the
     remaining words, joined by single spaces), one row for each row of ``documents``. A
     null text has no words. ``doc_id`` is a number; rows with a null id are neither cut
-    nor compared, and ids must not repeat.
+    nor compared. Rows that share an id but not the text are different documents, in an
+    arbitrary but fixed order; repeated rows are one document and get the same result.
     """
     units = passages.Units(_words_as_units, levels[-1])
-    texts = documents.select("doc_id", "text")
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("row"))
     judged = texts.where("doc_id IS NOT NULL")
     marked, shorter, folder = judged, None, new_run_dir(documents.sparkSession, "earlier-passages")
     for level in levels[:-1]:
-        marked = judged.join(passages.shared_anchors(marked, units, level, folder, shorter), "doc_id")
-        shorter = level
+        anchors, counted = passages.shared_anchors(marked, units, level, folder, shorter)
+        marked, shorter = judged.join(anchors, "doc_id"), level
+    crowded = passages.crowded_anchors(counted)
 
     def content(_: pa.RecordBatch, hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> list[bytes]:
         windows = arrays.window_hash(hashes, units.length)
         return [windows[a:a + n].tobytes() for a, n in zip(starts.tolist(), sizes.tolist())]
 
-    keys = passages.Keys((shorter,))
-    kinds = passages.shared_runs(marked, units, keys, content).groupBy("anchor", "digest").agg(
-        F.min(F.struct("doc_id", "start")).alias("home"), F.first("content").alias("content")
+    keys, place = passages.Keys((shorter,)), F.struct("doc_id", "row", "start")
+    # The same anchor always means the same way, so no window is missed between the two.
+    few = lambda runs: runs.where(~F.col("anchor").isin(crowded.view(np.int64).tolist())) if len(crowded) else runs
+    kinds = few(passages.shared_runs(marked, units, keys, content)).groupBy("anchor", "digest").agg(
+        F.min(place).alias("home"), F.first("content").alias("content")
     )
     homes = kinds.select("anchor", "digest", "home")
     found = passages.compare_runs(kinds, _decide)
-    runs = passages.shared_runs(marked, units, keys).join(homes, ["anchor", "digest"]).join(found, ["anchor", "digest"], "left")
-    at_home = F.struct("doc_id", "start") == F.col("home")
+    runs = few(passages.shared_runs(marked, units, keys)).join(homes, ["anchor", "digest"]).join(found, ["anchor", "digest"], "left")
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("n").alias("end")))
-    later = runs.select("doc_id", "start", F.when(at_home, F.col("ranges")).otherwise(whole).alias("ranges"))
+    later = runs.select("doc_id", "row", "start", F.when(place == F.col("home"), F.col("ranges")).otherwise(whole).alias("ranges"))
+    if len(crowded):
+        windows = passages.single_windows(judged, units, shorter, crowded)
+        first = windows.groupBy("window").agg(F.min(place).alias("home"))
+        repeated = windows.join(first, "window").where(place != F.col("home"))
+        later = later.union(repeated.withColumn("n", F.lit(1)).select("doc_id", "row", "start", whole))
     cuts = passages.ranges_by_document(later, units.length)
     # The same rows as above, so that their exchange by doc_id is used again.
     unjudged = texts.where("doc_id IS NULL").withColumn("cuts", F.lit(None).cast(cuts.schema["cuts"].dataType))
     cut = judged.join(cuts, "doc_id", "left").unionByName(unjudged)
-    return cut.select("doc_id", _cut("text", "cuts").alias("c")).select("doc_id", "c.*")
+    return cut.select("doc_id", _cut("text", "cuts", "row").alias("c")).select("doc_id", "c.*")
 
 
 def documents_without_earlier_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -37,6 +37,17 @@ def test_deltas_edits_and_regenerations_fold(spark):
     assert got == {(1, 0): ("user", "hello"), (1, 1): ("assistant", "good"), (2, None): (None, "x")}
 
 
+def test_events_logged_twice_count_once(spark):
+    rows = [
+        (1, 0, 10, 1, "open", "user", "helo", 0), (1, 0, 10, 2, "edit", None, "hello", 0),
+        (1, 1, 11, 1, "open", "assistant", "", 0), (1, 1, 11, 2, "regenerate", None, "Well, ", 0),
+        (1, 1, 11, 3, "delta", None, "ha", 0), (1, 1, 11, 4, "delta", None, "ha", 0),
+        (1, 2, 12, None, "open", "user", "bye", 0),
+    ]
+    once, twice = (chat.format_chats(log_of(spark, r)).first()["formatted"] for r in (rows, rows + rows))
+    assert once == twice == "[INST]user[/INST]hello</s>[INST]assistant[/INST]Well, haha</s>[INST]user[/INST]bye</s>"
+
+
 def test_repeated_turns_and_empty_log(spark):
     rows = [(1, 0, m, 0, "open", "user", t, 0) for m, t in ((1, "b"), (2, "a"), (3, "a"))]
     assert chat.format_chats(log_of(spark, rows)).first()["formatted"] == "".join(f"[INST]user[/INST]{t}</s>" for t in "aab")

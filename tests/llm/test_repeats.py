@@ -4,8 +4,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from adpulse.llm import passages, suffix_dedup
+from adpulse.llm import passages, suffix_dedup, word_dedup
 from adpulse.llm.suffix_dedup import remove_repeated_strings
 from adpulse.llm.word_dedup import remove_earlier_passages
 
@@ -85,7 +86,7 @@ def test_a_common_line_does_not_fill_one_task(spark, monkeypatch):
         return decide
 
     monkeypatch.setattr(suffix_dedup, "_decide", watched)
-    monkeypatch.setattr(passages, "MOST_PLACES", 20, raising=False)
+    monkeypatch.setattr(passages, "MOST_PLACES", 20)
     cut = remove_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
     got = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in cut.collect()}
     assert got == brute_bytes(rows, 200)
@@ -102,3 +103,43 @@ def test_words(documents):
 def test_empty_table(documents):
     assert remove_repeated_strings(documents.limit(0)).count() == 0
     assert remove_earlier_passages(documents.limit(0)).count() == 0
+
+
+def test_common_words_do_not_fill_one_task(spark, monkeypatch):
+    """Made-up texts with 15 words in common amid different words, and some longer repeats."""
+    rnd = random.Random(7)
+    words = lambda n: " ".join(str(rnd.randrange(10 ** 6)) for _ in range(n))
+    line, twice = words(15), words(9)
+    texts = [f"{words(30)} {line} {words(30)}" for _ in range(60)] + [f"{words(9)} {line} {twice} {words(20)}" for _ in range(20)]
+    rows = list(enumerate(texts)) + [(d + 200, t) for d, t in made_up_texts()]
+    largest, compare = spark.sparkContext.accumulator(0), word_dedup._decide
+
+    def watched(table):
+        anchors = table.column("anchor").to_pylist()
+        largest.add(sum(anchors.count(a) > 20 for a in set(anchors)))
+        return compare(table)
+
+    monkeypatch.setattr(word_dedup, "_decide", watched)
+    monkeypatch.setattr(passages, "MOST_PLACES", 20)
+    cut = remove_earlier_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept"]) for r in cut.collect()} == brute_words(rows, 20)
+    assert largest.value == 0
+
+
+def test_ids_that_repeat(spark):
+    """Rows that share an id keep their own cuts, whatever the length of their texts."""
+    texts = [t for _, t in made_up_texts()]
+    rows = spark.createDataFrame([(i // 3, t) for i, t in enumerate(texts)] + [(0, texts[0])] * 2, "doc_id long, text string")
+    rows = rows.withColumn("row", F.xxhash64("text")).collect()
+    frame = spark.createDataFrame([(r["doc_id"], r["text"]) for r in rows], "doc_id long, text string").repartition(3)
+
+    want = brute_bytes([(i, r["text"]) for i, r in enumerate(rows)], 200)
+    got = [(r["doc_id"], bytes(r["kept"])) for r in remove_repeated_strings(frame).collect()]
+    assert sorted(got) == sorted((rows[i]["doc_id"], w[3]) for i, w in want.items())
+
+    # Repeated rows are one document for the passages.
+    documents = sorted({(r["doc_id"], r["row"], r["text"]) for r in rows}, key=lambda r: r[:2])
+    place = {d[:2]: i for i, d in enumerate(documents)}
+    want = brute_words([(i, d[2]) for i, d in enumerate(documents)], 20)
+    got = [(r["doc_id"], r["kept"]) for r in remove_earlier_passages(frame).collect()]
+    assert sorted(got) == sorted((r["doc_id"], want[place[r["doc_id"], r["row"]]][2]) for r in rows)
