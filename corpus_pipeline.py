@@ -4,6 +4,10 @@ Toxic documents go, one document of each near-duplicate group stays, long repeat
 strings are cut out, documents that contain a benchmark item go, and what is left is
 turned into tokens. Each stage is written as Parquet and read again by the next, so a
 lost executor costs one stage at most.
+
+Null and empty texts are neither toxic nor repeated and pass every stage, with no tokens
+at the end. Of repeated rows with one id all stay or all go. Rows without an id are scored,
+searched and turned into tokens, but not compared with others. An empty table stays empty.
 """
 
 from __future__ import annotations
