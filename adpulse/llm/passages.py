@@ -209,25 +209,6 @@ def shared_runs(documents: DataFrame, units: Units, keys: Keys, content: Callabl
     return documents.mapInArrow(runs, f"anchor long, digest long, doc_id {kind}, row long, start int, n int, content binary")
 
 
-def single_windows(documents: DataFrame, units: Units, gram: int, chosen: np.ndarray) -> DataFrame:
-    """window (its hash), doc_id, row and start of every window whose anchor is chosen."""
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.slices(batches):
-            hashes, offsets = units.split(*arrays.text_bytes(batch.column("text")))
-            least, inside, _ = window_anchors(hashes, offsets, units.length, gram)
-            if not len(least):
-                continue
-            places = np.flatnonzero(inside & _among(least, chosen))
-            text = np.searchsorted(offsets, places, side="right") - 1
-            own = [batch.column(c).take(pa.array(text)) for c in ("doc_id", "row")]
-            found = arrays.window_hash(hashes, units.length)[places].view(np.int64)
-            yield pa.record_batch([pa.array(found), *own, pa.array((places - offsets[text]).astype(np.int32))], ["window", "doc_id", "row", "start"])
-
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.mapInArrow(windows, f"window long, doc_id {kind}, row long, start int")
-
-
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Sorted batches regrouped into tables of about ``GROUP_ROWS`` rows, so that no
     value of ``key`` is cut in two."""

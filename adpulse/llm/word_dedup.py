@@ -8,6 +8,8 @@ very many texts share, Spark itself finds the first place of every long window.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ from pyspark.sql import types as T
 
 from adpulse.llm import arrays, passages
 from adpulse.session import new_run_dir
+from adpulse.sources.tables import materialise
 
 LEVELS = (5, 10, 20)
 IN_WORD = arrays.separated_by(arrays.WHITE_SPACE)
@@ -42,6 +45,27 @@ def _decide(table: pa.Table) -> list[np.ndarray]:
     return np.split(earlier, first[1:])
 
 
+def _later_windows(kinds: DataFrame) -> DataFrame:
+    """The same as ``_decide`` finds, as anchor, digest and ranges, with every window of the
+    distinct runs as a row of its own, so that no task needs a whole family."""
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                found = np.frombuffer(batch.column("content")[row].as_py(), np.int64)
+                same = pa.array(np.full(len(found), row))
+                own = [batch.column(c).take(same) for c in ("anchor", "digest", "doc_id", "row")]
+                nth = np.arange(len(found), dtype=np.int32)
+                yield pa.record_batch([*own, pa.array(nth + np.int32(batch.column("start")[row].as_py())), pa.array(nth), pa.array(found)], ["anchor", "digest", "doc_id", "row", "start", "nth", "window"])
+
+    rows = kinds.select("anchor", "digest", "home.*", "content")
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    places = rows.mapInArrow(windows, f"anchor long, digest long, doc_id {kind}, row long, start int, nth int, window long")
+    place = F.struct("doc_id", "row", "start")
+    later = places.join(places.groupBy("window").agg(F.min(place).alias("first")), "window").where(place != F.col("first"))
+    return later.groupBy("anchor", "digest").agg(F.collect_list(F.struct(F.col("nth").alias("start"), (F.col("nth") + 1).alias("end"))).alias("ranges"))
+
+
 @F.arrow_udf(T.StructType().add("n_words", "long").add("n_removed", "long").add("kept", "string"))
 def _cut(text: pa.Array, cuts: pa.Array, rows: pa.Array) -> pa.Array:
     n_words, n_removed, kept = [], [], []
@@ -80,21 +104,19 @@ def remove_earlier_passages(documents: DataFrame, levels: tuple[int, ...] = LEVE
         return [windows[a:a + n].tobytes() for a, n in zip(starts.tolist(), sizes.tolist())]
 
     keys, place = passages.Keys((shorter,)), F.struct("doc_id", "row", "start")
-    # The same anchor always means the same way, so no window is missed between the two.
-    few = lambda runs: runs.where(~F.col("anchor").isin(crowded.view(np.int64).tolist())) if len(crowded) else runs
-    kinds = few(passages.shared_runs(marked, units, keys, content)).groupBy("anchor", "digest").agg(
+    kinds = passages.shared_runs(marked, units, keys, content).groupBy("anchor", "digest").agg(
         F.min(place).alias("home"), F.first("content").alias("content")
     )
+    if len(crowded):
+        kinds = materialise(kinds, folder)
+        common = F.col("anchor").isin(crowded.view(np.int64).tolist())
+        found = passages.compare_runs(kinds.where(~common), _decide).union(_later_windows(kinds.where(common)))
+    else:
+        found = passages.compare_runs(kinds, _decide)
     homes = kinds.select("anchor", "digest", "home")
-    found = passages.compare_runs(kinds, _decide)
-    runs = few(passages.shared_runs(marked, units, keys)).join(homes, ["anchor", "digest"]).join(found, ["anchor", "digest"], "left")
+    runs = passages.shared_runs(marked, units, keys).join(homes, ["anchor", "digest"]).join(found, ["anchor", "digest"], "left")
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("n").alias("end")))
     later = runs.select("doc_id", "row", "start", F.when(place == F.col("home"), F.col("ranges")).otherwise(whole).alias("ranges"))
-    if len(crowded):
-        windows = passages.single_windows(judged, units, shorter, crowded)
-        first = windows.groupBy("window").agg(F.min(place).alias("home"))
-        repeated = windows.join(first, "window").where(place != F.col("home"))
-        later = later.union(repeated.withColumn("n", F.lit(1)).select("doc_id", "row", "start", whole))
     cuts = passages.ranges_by_document(later, units.length)
     # The same rows as above, so that their exchange by doc_id is used again.
     unjudged = texts.where("doc_id IS NULL").withColumn("cuts", F.lit(None).cast(cuts.schema["cuts"].dataType))
