@@ -61,9 +61,13 @@ def _later_windows(kinds: DataFrame) -> DataFrame:
     rows = kinds.select("anchor", "digest", "home.*", "content")
     kind = rows.schema["doc_id"].dataType.simpleString()
     places = rows.mapInArrow(windows, f"anchor long, digest long, doc_id {kind}, row long, start int, nth int, window long")
-    place = F.struct("doc_id", "row", "start")
-    later = places.join(places.groupBy("window").agg(F.min(place).alias("first")), "window").where(place != F.col("first"))
-    return later.groupBy("anchor", "digest").agg(F.collect_list(F.struct(F.col("nth").alias("start"), (F.col("nth") + 1).alias("end"))).alias("ranges"))
+    # Each window's first place says in which run it stands; all others are later ones.
+    first = places.groupBy("window").agg(F.min(F.struct("doc_id", "row", "start", "anchor", "digest", "nth")).alias("at"))
+    firsts = first.groupBy("at.anchor", "at.digest").agg(F.collect_list("at.nth").alias("firsts"))
+    every = F.sequence(F.lit(0), (F.octet_length("content") / 8).cast("int") - 1)
+    later = F.array_except(every, F.coalesce("firsts", F.array().cast("array<int>")))
+    ranges = F.transform(later, lambda i: F.struct(i.alias("start"), (i + 1).alias("end")))
+    return kinds.join(firsts, ["anchor", "digest"], "left").select("anchor", "digest", ranges.alias("ranges"))
 
 
 @F.arrow_udf(T.StructType().add("n_words", "long").add("n_removed", "long").add("kept", "string"))
