@@ -11,7 +11,7 @@ from adpulse.streaming import deliveries as d
 
 
 # Days of arrival that one micro-batch takes in when the whole history is streamed.
-HISTORY_DAYS = 60
+HISTORY_DAYS = 90
 
 
 def _run(spark: SparkSession, root: str, name: str) -> DeliveryLoader:
