@@ -27,6 +27,9 @@ BLOCKS = 8
 # Items are searched for in lots of about this many bytes, each sent to the executors.
 LOT_BYTES = 4_000_000
 FILTER_BITS = 20
+# Windows of a text whose fingerprints are made at a time, and pairs of a window and an
+# item that are looked at together. They bound the memory for texts and items of any length.
+TILE, PAIRS = 1 << 16, 1 << 22
 IN_WORD = arrays.letters_and_digits()
 
 
@@ -49,6 +52,14 @@ def simhash(ones: np.ndarray, total: int) -> np.ndarray:
     return np.packbits(2 * ones > total, axis=-1)
 
 
+def windows_over(places: np.ndarray, width: int, total: int) -> np.ndarray:
+    """Starts of all windows of ``width`` among ``total`` shingles that cover a place."""
+    change = np.zeros(total + 1, np.int64)
+    np.add.at(change, np.maximum(places - width + 1, 0), 1)
+    np.add.at(change, places + 1, -1)
+    return np.flatnonzero(np.cumsum(change)[:max(0, total - width + 1)])
+
+
 class ItemIndex:
     """The items with the same shingle size, ready to be searched for."""
 
@@ -68,7 +79,9 @@ class ItemIndex:
         # near[block][value]: the items whose own block is within the block's share of
         # the radius. By the pigeonhole principle no fingerprint within it is missed.
         distance = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None, None] ^ self.prints)
-        self.near = (distance <= RADIUS // BLOCKS).transpose(2, 0, 1)
+        near = (distance <= RADIUS // BLOCKS).transpose(2, 0, 1)
+        self.of_size = {size: np.flatnonzero(self.sizes == size) for size in np.unique(self.sizes).tolist()}
+        self.near = {size: near[:, :, own] for size, own in self.of_size.items()}
 
     def items_in(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places and items of all shingles that some item has."""
@@ -78,26 +91,41 @@ class ItemIndex:
         nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         return np.repeat(places, count), self.owners[np.repeat(low, count) + nth]
 
+    def within_radius(self, size: int, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Fingerprints and items of ``size`` words that differ in ``RADIUS`` bits at most."""
+        own, near = self.of_size[size], self.near[size]
+        found = []
+        step = max(1, PAIRS // len(own))
+        for low in range(0, len(prints), step):
+            some = prints[low:low + step]
+            close = np.zeros((len(some), len(own)), bool)
+            for block in range(BLOCKS):
+                close |= near[block][some[:, block]]
+            window, item = np.nonzero(close)
+            hit = np.bitwise_count(some[window] ^ self.prints[own[item]]).sum(axis=1) <= RADIUS
+            found.append((window[hit] + low, own[item[hit]]))
+        return tuple(np.concatenate(part) for part in zip(*found))
+
     def search(self, grams: np.ndarray, places: np.ndarray, items: np.ndarray, similar: float) -> Iterator[tuple[int, int, float]]:
         """Best window of every item found in one text: item, first word, similarity.
         Windows without any shingle of an item of their size can't be similar to one."""
-        sums = bit_sums(grams)
-        best: dict[int, tuple[float, int]] = {}
+        starts = {}
         for size in np.unique(self.sizes[items]).tolist():
-            width = size - self.shingle + 1
-            met = np.unique(places[self.sizes[items] == size])
-            starts = np.unique((met[:, None] - np.arange(width)).ravel())
-            starts = starts[(starts >= 0) & (starts + width <= len(grams))]
-            prints = simhash(sums[starts + width] - sums[starts], width)
-            close = np.zeros((len(starts), len(self.ids)), bool)
-            for block in range(BLOCKS):
-                close |= self.near[block][prints[:, block]]
-            window, item = np.nonzero(close & (self.sizes == size))
-            distance = np.bitwise_count(prints[window] ^ self.prints[item]).sum(axis=1)
-            for w, i in zip(window[distance <= RADIUS].tolist(), item[distance <= RADIUS].tolist()):
-                start = int(starts[w])
-                common = (Counter(grams[start:start + width].tolist()) & self.bags[i]).total()
-                best[i] = max(best.get(i, (0.0, 0)), (common / (2 * width - common), -start))
+            starts[size] = windows_over(places[self.sizes[items] == size], size - self.shingle + 1, len(grams))
+        best: dict[int, tuple[float, int]] = {}
+        for tile in range(0, len(grams), TILE):
+            here = {size: s[slice(*np.searchsorted(s, (tile, tile + TILE)))] for size, s in starts.items()}
+            here = {size: s for size, s in here.items() if len(s)}
+            if not here:
+                continue
+            sums = bit_sums(grams[tile:tile + TILE + max(here)])
+            for size, own in here.items():
+                width = size - self.shingle + 1
+                prints = simhash(sums[own - tile + width] - sums[own - tile], width)
+                for w, i in zip(*(found.tolist() for found in self.within_radius(size, prints))):
+                    start = int(own[w])
+                    common = (Counter(grams[start:start + width].tolist()) & self.bags[i]).total()
+                    best[i] = max(best.get(i, (0.0, 0)), (common / (2 * width - common), -start))
         for i, (similarity, start) in best.items():
             if similarity >= similar:
                 yield i, -start, similarity

@@ -1,15 +1,13 @@
 """Language identification by prediction by partial matching.
 
-Each language has a tree of byte contexts: how often each byte followed the two, one
-or no bytes before it. An unseen byte escapes to the shorter context. The statistics
-are frozen after training, so a text's exact code length in every language is a sum of
-stored costs, and the language that codes the text shortest is the answer.
+Each language has a tree of byte contexts: how often each byte followed the four, three,
+two, one or no bytes before it. An unseen byte escapes to the shorter context. The
+statistics are frozen after training, so a text's exact code length in every language is
+a sum of stored costs, and the language that codes the text shortest is the answer.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,72 +18,83 @@ from adpulse.llm.samples import sample_per_class
 
 # Training documents per language; more of them are sampled down to about this many.
 MAX_TRAINING_DOCUMENTS = 2_000
-FOLD = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.int32)
+# Bytes before a byte that its cost can depend on: two characters of most scripts.
+ORDER = 4
+FOLD = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.int64)
 
 
 def contexts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For every byte, the number made of the two bytes before it and itself. A text
-    starts as if after two spaces; A-Z count as a-z."""
+    """For every byte, the number made of the ``ORDER`` bytes before it and itself. A text
+    starts as if after spaces; A-Z count as a-z."""
     folded = FOLD[data]
-    padded = np.concatenate(([32, 32], folded))
-    one, two = padded[1:-1], padded[:-2]
-    starts = offsets[:-1][np.diff(offsets) > 0]
-    one[starts] = 32
-    two = two.copy()
-    two[starts] = 32
-    return (two << 16) | (one << 8) | folded
-
-
-def _costs(keys: np.ndarray, counts: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bits of every seen (context, byte), and the bits to escape each context.
-    ``shorter`` has as many entries as there are contexts."""
-    total = np.bincount(keys >> 8, counts, len(shorter))
-    distinct = np.bincount(keys >> 8, minlength=len(shorter))
-    seen = np.log2((total + distinct)[keys >> 8] / counts)
-    return seen, np.log2(np.maximum(total + distinct, 1) / np.maximum(distinct, 1))
+    place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
+    keys = folded.copy()
+    for back in range(1, ORDER + 1):
+        keys |= np.where(place < back, 32, np.roll(folded, back)) << (8 * back)
+    return keys
+
+
+def _rows(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where ``wanted`` numbers stand in the sorted ``known`` ones; its length if nowhere."""
+    at = np.searchsorted(known, wanted)
+    found = known[np.minimum(at, len(known) - 1)] == wanted if len(known) else np.zeros(len(wanted), bool)
+    return np.where(found, at, len(known))
+
+
+def _costs(model: dict, keys: np.ndarray) -> np.ndarray:
+    """Bits of each key's last byte after the bytes before it, in every language."""
+    bits = model["single"][keys & 0xFF]
+    for order, level in enumerate(model["levels"], 1):
+        keys_here = keys & ((1 << 8 * (order + 1)) - 1)
+        bits += level["escapes"][_rows(level["contexts"], keys_here >> 8)]
+        row = _rows(level["keys"], keys_here)
+        seen = row < len(level["keys"])
+        bits[seen] = level["bits"][row[seen]]
+    return bits
+
+
+def _count(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """How often each byte followed each context of ``ORDER`` bytes."""
+    column = pa.record_batch([pa.array(texts, pa.large_string())], ["text"])
+    keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for batch in arrays.slices([column]):
+        more, times = np.unique(contexts(*arrays.text_bytes(batch.column("text"))), return_counts=True)
+        keys, where = np.unique(np.concatenate((keys, more)), return_inverse=True)
+        counts = np.bincount(where, np.concatenate((counts, times))).astype(np.int64)
+    return keys, counts
 
 
 def fit(texts_by_language: dict[str, list[str]]) -> dict:
-    """Frozen context trees: for seen three-byte strings the bits in every language,
-    and the tables that all others fall back to."""
+    """Frozen context trees. For each length of context, all strings seen in any language
+    have their bits in every language, and all contexts their bits to escape."""
     languages = sorted(texts_by_language)
-    counted = []
-    for language in languages:
-        column = pa.array(texts_by_language[language], pa.large_string())
-        counted.append(np.unique(contexts(*arrays.text_bytes(column)), return_counts=True))
-    keys = np.unique(np.concatenate([k for k, _ in counted])) if counted else np.zeros(0, np.int64)
-    bits = np.zeros((len(keys), len(languages)), np.float32)
-    pairs = np.zeros((1 << 16, len(languages)), np.float32)
-    escapes = np.zeros((1 << 16, len(languages)), np.float32)
-    for at, (own, counts) in enumerate(counted):
-        single = np.bincount(own & 0xFF, counts, 256)
-        alone = np.log2((single.sum() + 256) / (single + 1))
-        pair_keys, where = np.unique(own & 0xFFFF, return_inverse=True)
-        seen, escape = _costs(pair_keys, np.bincount(where, counts), np.zeros(256))
-        pairs[:, at] = np.repeat(escape, 256) + np.tile(alone, 256)
-        pairs[pair_keys, at] = seen
-        seen, escapes[:, at] = _costs(own, counts, np.zeros(1 << 16))
-        bits[:, at] = escapes[keys >> 8, at] + pairs[keys & 0xFFFF, at]
-        bits[np.searchsorted(keys, own), at] = seen
-    return {"languages": languages, "keys": keys, "bits": bits, "pairs": pairs, "escapes": escapes}
-
-
-@lru_cache(maxsize=1)
-def _places(keys: bytes) -> np.ndarray:
-    """Row of every three-byte string in the table of seen ones; -1 if unseen."""
-    places = np.full(1 << 24, -1, np.int32)
-    known = np.frombuffer(keys, np.int64)
-    places[known] = np.arange(len(known))
-    return places
+    counted = [_count(texts_by_language[language]) for language in languages]
+    single = np.array([np.bincount(k & 0xFF, n, 256) for k, n in counted]).reshape(-1, 256).T
+    model = {"languages": languages, "single": np.log2((single.sum(axis=0) + 256) / (single + 1)).astype(np.float32), "levels": []}
+    for order in range(1, ORDER + 1):
+        own = []
+        for keys, counts in counted:
+            keys, where = np.unique(keys & ((1 << 8 * (order + 1)) - 1), return_inverse=True)
+            own.append((keys, np.bincount(where, counts, len(keys))))
+        known = np.unique(np.concatenate([np.zeros(0, np.int64), *(k for k, _ in own)]))
+        before, context = np.unique(known >> 8, return_inverse=True)
+        # The last row stands for contexts that no language has: they cost nothing to leave.
+        escapes = np.zeros((len(before) + 1, len(languages)), np.float32)
+        bits = _costs(model, known)
+        for at, (keys, counts) in enumerate(own):
+            where = np.searchsorted(before, keys >> 8)
+            total, distinct = np.bincount(where, counts, len(before)), np.bincount(where, minlength=len(before))
+            escapes[:-1, at] = np.log2(np.maximum(total + distinct, 1) / np.maximum(distinct, 1))
+            bits[:, at] += escapes[context, at]
+            bits[np.searchsorted(known, keys), at] = np.log2((total + distinct)[where] / counts)
+        model["levels"].append({"keys": known, "bits": bits, "contexts": before, "escapes": escapes})
+    return model
 
 
 def code_lengths(model: dict, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Bits that each text takes in each language."""
-    key = contexts(data, offsets)
-    place = _places(model["keys"].astype(np.int64).tobytes())[key]
-    bits = model["bits"][place]
-    unseen = np.flatnonzero(place < 0)
-    bits[unseen] = model["escapes"][key[unseen] >> 8] + model["pairs"][key[unseen] & 0xFFFF]
+    kinds, where = np.unique(contexts(data, offsets), return_inverse=True)
+    bits = _costs(model, kinds)[where]
     out = np.zeros((len(offsets) - 1, bits.shape[1]))
     full = np.diff(offsets) > 0
     if full.any():

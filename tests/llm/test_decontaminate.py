@@ -56,3 +56,12 @@ def test_odd_rows(spark):
     assert {(1, 1), (1, 7), (2, 1), (3, 2), (6, 6), (None, 1)} <= got.keys()
     assert find_items(spark, documents.limit(0), items).count() == 0
     assert find_items(spark, documents, items.limit(0)).count() == 0
+
+
+def test_item_far_inside_a_long_text(spark):
+    item = " ".join(f"w{i}" for i in range(60))
+    texts = [" ".join(f"filler{i}" for i in range(before)) + f" {item} end" for before in (65_500, 65_536, 140_000)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, item), (2, " ".join(f"filler{i}" for i in range(131_050, 131_100)))], "item_id long, text string")
+    got = sorted((r["doc_id"], r["item_id"], r["start"], r["similarity"]) for r in find_items(spark, documents, items).collect())
+    assert got == [(0, 1, 65_500, 1.0), (1, 1, 65_536, 1.0), (2, 1, 140_000, 1.0), (2, 2, 131_050, 1.0)]

@@ -18,13 +18,40 @@ def test_held_out_documents(spark, tiny):
     assert np.mean([r["lang_pred"] == true[r["doc_id"]] for r in held_out]) > 0.97
 
 
+def plain_code_length(learned, text):
+    """Bits of ``text`` by counting every context anew for each byte."""
+    fold = lambda t: b"    " + bytes(b + 32 if 65 <= b <= 90 else b for b in t.encode())
+    seen = [(t[i - 4:i], t[i]) for t in map(fold, learned) for i in range(4, len(t))]
+    text, bits = fold(text), 0.0
+    for i in range(4, len(text)):
+        for order in (4, 3, 2, 1):
+            after = [b for context, b in seen if context[4 - order:] == text[i - order:i]]
+            kinds = len(set(after))
+            if text[i] in after:
+                bits += math.log2((len(after) + kinds) / after.count(text[i]))
+                break
+            if after:
+                bits += math.log2((len(after) + kinds) / kinds)
+        else:
+            bits += math.log2((len(seen) + 256) / (1 + sum(b == text[i] for _, b in seen)))
+    return bits
+
+
+def test_code_lengths_against_plain_counting():
+    learned = {"x": ["abab", "The cat sat", ""], "y": ["это кот", "кот это"], "z": ["ток отэ"]}
+    texts = ["ab", "", "abz", "the CAT sat on это", "кот", "ток", "\x00", "aaaaaaaa"]
+    bits = code_lengths(fit(learned), *arrays.text_bytes(pa.array(texts, pa.large_string())))
+    want = [[plain_code_length(learned[language], text) for language in "xyz"] for text in texts]
+    assert np.allclose(bits, want, rtol=1e-5)
+
+
 def test_code_length_by_hand():
     model = fit({"x": ["abab"]})
     bits = code_lengths(model, *arrays.text_bytes(pa.array(["ab", "", "abz"], pa.large_string())))[:, 0]
-    # "a" after two spaces and "b" after " a" were each seen once among one kind.
+    # "a" after spaces and "b" after "   a" were each seen once among one kind.
     assert bits[0] == 2 and bits[1] == 0
-    # "z" escapes "ab" (1 of 2), then "b" (1 of 2), then is new among 4 + 256.
-    assert math.isclose(bits[2], 2 + 1 + 1 + math.log2(260), rel_tol=1e-5)
+    # "z" escapes "  ab", " ab", "ab" (each 1 of 2) and "b" (1 of 2), then is new among 4 + 256.
+    assert math.isclose(bits[2], 2 + 4 + math.log2(260), rel_tol=1e-5)
 
 
 def test_odd_rows(spark):
