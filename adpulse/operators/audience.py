@@ -22,22 +22,24 @@ def campaign_user_funnel(ads: DataFrame, payments: DataFrame) -> DataFrame:
     """Per campaign, the users who saw it, then clicked, then converted, then paid, and the
     mean hours from the first view to the payment.
 
-    Each step is the earliest event at or after the step before. Repeated events are
-    collapsed before the shuffle, which all four steps share.
+    Each step is the earliest event at or after the step before. A user's events are sorted
+    once, and all steps are found while reading them in that order, so a task keeps its
+    sorted events and nothing else for each user.
     """
     steps = ["impression", "click", "conversion", "payment"]
-    events = ads.where(F.col("event_type").isin(steps[:3])).select("campaign_id", "user_id", "event_ts", "event_type")
-    paid = payments.where("status = 'success'").select("campaign_id", "user_id", "event_ts", F.lit("payment").alias("event_type"))
-    rows = events.unionByName(paid).where("campaign_id IS NOT NULL AND user_id IS NOT NULL AND event_ts IS NOT NULL")
-    # All the same moments of one user, campaign and kind become one row.
-    path = rows.repartition("campaign_id", "user_id").groupBy("campaign_id", "user_id", "event_ts", "event_type").agg(F.lit(1).alias("one"))
+    step = F.array_position(F.array(*map(F.lit, steps)), F.col("event_type")).cast("tinyint").alias("step")
+    events = ads.where(F.col("event_type").isin(steps[:3])).select("campaign_id", "user_id", "event_ts", step)
+    paid = payments.where("status = 'success'").select("campaign_id", "user_id", "event_ts", F.lit(len(steps)).cast("tinyint").alias("step"))
+    path = events.unionByName(paid).where("campaign_id IS NOT NULL AND user_id IS NOT NULL AND event_ts IS NOT NULL")
     own = Window.partitionBy("campaign_id", "user_id")
+    path = path.withColumn("nth", F.row_number().over(own.orderBy("event_ts")))
     before: Column | None = None
-    for step in steps:
-        reached = F.col("event_type") == step
-        path = path.withColumn(step, F.min(F.when(reached if before is None else reached & (F.col("event_ts") >= before), F.col("event_ts"))).over(own))
-        before = F.col(step)
-    users = path.groupBy("campaign_id", "user_id").agg(*[F.first(s).alias(s) for s in steps]).where("impression IS NOT NULL")
+    for number, name in enumerate(steps, 1):
+        reached = F.col("step") == number
+        path = path.withColumn(name, F.min(F.when(reached if before is None else reached & (F.col("event_ts") >= before), F.col("event_ts"))).over(own))
+        before = F.col(name)
+    # Every row of a user has all steps; one is enough.
+    users = path.where("nth = 1 AND impression IS NOT NULL")
     hours = F.timestamp_diff("MICROSECOND", F.col("impression"), F.col("payment")) / 3.6e9
     names = ["viewers", "clickers", "converters", "payers"]
     return users.groupBy("campaign_id").agg(*[F.count(s).alias(n) for s, n in zip(steps, names)], F.avg(hours).alias("hours_to_payment"))

@@ -4,6 +4,7 @@ plain versions."""
 import datetime as dt
 import os
 import random
+import re
 import statistics
 import tempfile
 from itertools import combinations, product
@@ -43,6 +44,21 @@ def test_a_stored_day_is_replaced_alone(spark):
     assert audience.reach_between(stored, "2026-01-01", "2026-01-01").collect() == [("C1", 2, 1.0)]
 
 
+def test_funnel_keeps_no_state_for_each_user(spark):
+    """Steps at the same moment count, earlier ones don't; nothing but a campaign is a key in memory."""
+    at = lambda hour: dt.datetime(2026, 1, 1, hour)
+    event = lambda user, hour, kind: ("C1", user, at(hour), kind)
+    ads = [event("a", 1, "impression"), event("a", 1, "click"), event("a", 2, "conversion"), event("a", 9, "impression")] * 2
+    ads += [event("b", 5, "impression"), event("b", 4, "click"), event("b", 6, "conversion"), event("c", 3, "click"), event("d", 3, "view")]
+    columns = "campaign_id string, user_id string, event_ts timestamp_ntz"
+    payments = spark.createDataFrame([event("a", 1, "success"), event("a", 4, "success"), event("a", 3, "failed")], f"{columns}, status string")
+    funnel = audience.campaign_user_funnel(spark.createDataFrame(ads, f"{columns}, event_type string"), payments)
+    assert funnel.collect() == [("C1", 2, 1, 1, 1, 3.0)]
+    plan = funnel._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", plan)
+    assert keys and not any("user_id" in k for k in keys)
+
+
 def plain_shifts(values):
     found, base, up, down = [], [], [], []
     m = s = None
