@@ -78,10 +78,13 @@ def _anchor_places(least: np.ndarray, grams: np.ndarray, length: int, gram: int)
 @dataclass(frozen=True)
 class Keys:
     """Windows are keyed by their anchor of the first length in ``grams``; those whose
-    anchor is crowded by that of the next length, and so on. Equal windows have equal keys."""
+    anchor is crowded by that of the next length, and so on. Equal windows have equal keys.
+    Keys of the first ``counted`` lengths (None: of all) matter only where documents bring
+    them along as shared."""
 
     grams: tuple[int, ...]
     crowded: tuple[np.ndarray, ...] = ()
+    counted: int | None = None
 
     def levels(self, hashes: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each length the keys of its windows, 0 for all others, and all grams."""
@@ -183,7 +186,8 @@ def shared_runs(documents: DataFrame, units: Units, keys: Keys, content: Callabl
             hashes, offsets = units.split(*arrays.text_bytes(batch.column("text")))
             least = np.zeros(max(0, len(hashes) - units.length + 1), np.uint64)
             for gram, own, _ in keys.levels(hashes, offsets, units.length):
-                own = np.where((own > 0) & _known(own, batch), own, 0)
+                if gram in keys.grams[:keys.counted]:
+                    own = np.where((own > 0) & _known(own, batch), own, 0)
                 least |= own if gram < units.length else np.where(own > 0, np.uint64(REPEATED), np.uint64(0))
             if not least.any():
                 continue

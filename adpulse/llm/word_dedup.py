@@ -3,7 +3,9 @@
 Windows of 5 words are counted first. Only those that occur more than once are extended
 to 10 words and counted again, and what is still repeated is extended to 20. Most text
 drops out at the first level, so few long windows are ever compared. Around 10 words that
-very many texts share, Spark itself finds the first place of every long window.
+very many texts share, windows are compared by the longer runs of words they have in
+common. Where very many texts share those too, Spark itself finds the first place of every
+window.
 """
 
 from __future__ import annotations
@@ -101,20 +103,26 @@ def remove_earlier_passages(documents: DataFrame, levels: tuple[int, ...] = LEVE
     for level in levels[:-1]:
         anchors, counted = passages.shared_anchors(marked, units, level, folder, shorter)
         marked, shorter = judged.join(anchors, "doc_id"), level
-    crowded = passages.crowded_anchors(counted)
+    keys, place = passages.Keys((shorter,)), F.struct("doc_id", "row", "start")
+    common = passages.crowded_anchors(counted)
+    if len(common):
+        # Nearly a whole window: few different windows have such words in common.
+        keys = passages.Keys((shorter, units.length - max(1, units.length // 10)), (common,), counted=1)
 
     def content(_: pa.RecordBatch, hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> list[bytes]:
         windows = arrays.window_hash(hashes, units.length)
         return [windows[a:a + n].tobytes() for a, n in zip(starts.tolist(), sizes.tolist())]
 
-    keys, place = passages.Keys((shorter,)), F.struct("doc_id", "row", "start")
     kinds = passages.shared_runs(marked, units, keys, content).groupBy("anchor", "digest").agg(
         F.min(place).alias("home"), F.first("content").alias("content")
     )
-    if len(crowded):
+    crowded = []
+    if len(common):
         kinds = materialise(kinds, folder)
-        common = F.col("anchor").isin(crowded.view(np.int64).tolist())
-        found = passages.compare_runs(kinds.where(~common), _decide).union(_later_windows(kinds.where(common)))
+        crowded = passages.crowded_anchors(kinds.groupBy("anchor").count())
+    if len(crowded):
+        chosen = F.col("anchor").isin(crowded.view(np.int64).tolist())
+        found = passages.compare_runs(kinds.where(~chosen), _decide).union(_later_windows(kinds.where(chosen)))
     else:
         found = passages.compare_runs(kinds, _decide)
     homes = kinds.select("anchor", "digest", "home")

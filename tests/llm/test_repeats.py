@@ -126,6 +126,26 @@ def test_common_words_do_not_fill_one_task(spark, monkeypatch):
     assert largest.value == 0
 
 
+def test_different_text_around_common_words_is_not_dealt_out(spark, monkeypatch):
+    """Made-up texts with 16 words in common: of the windows around them, none is a row of its own."""
+    rnd = random.Random(11)
+    words = lambda n: " ".join(str(rnd.randrange(10 ** 6)) for _ in range(n))
+    line = words(16)
+    rows = [(d, f"{words(30)} {line} {words(30)}") for d in range(60)]
+    rows += [(d + 100, t) for d, t in rows[:5]] + [(200, f"{words(5)} {rows[7][1]} {words(5)}")]
+    dealt, later = [], word_dedup._later_windows
+
+    def watched(kinds):
+        dealt.append(kinds.agg(F.sum(F.octet_length("content") / 8)).first()[0])
+        return later(kinds)
+
+    monkeypatch.setattr(word_dedup, "_later_windows", watched)
+    monkeypatch.setattr(passages, "MOST_PLACES", 5)
+    cut = remove_earlier_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept"]) for r in cut.collect()} == brute_words(rows, 20)
+    assert not any(dealt)
+
+
 def test_ids_that_repeat(spark):
     """Rows that share an id keep their own cuts, whatever the length of their texts."""
     texts = [t for _, t in made_up_texts()]
