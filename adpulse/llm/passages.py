@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -86,17 +87,23 @@ class Keys:
     crowded: tuple[np.ndarray, ...] = ()
     counted: int | None = None
 
-    def levels(self, hashes: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each length the keys of its windows, 0 for all others, and all grams."""
-        left = None
+    def levels(self, hashes: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length the keys of its windows, 0 for all others, all grams, and where
+        in ``hashes`` they start. Longer anchors are only looked for where a window needs one."""
+        at, left = np.arange(len(hashes)), None
         for level, gram in enumerate(self.grams[:len(self.crowded) + 1]):
             least, inside, grams = window_anchors(hashes, offsets, length, gram)
             left = inside if left is None else left
             if not left.any():
                 return
             more = left & _among(least, self.crowded[level]) if level < len(self.crowded) else np.zeros(len(left), bool)
-            yield gram, np.where(left & ~more, least, 0), grams
-            left = more
+            yield gram, np.where(left & ~more, least, 0), grams, at
+            if not more.any():
+                return
+            starts, ends = true_ranges(more)
+            near = covered(len(hashes), starts, ends + length - 1)
+            hashes, at = hashes[near], at[near]
+            left, offsets = more[near[:len(more)]][:len(hashes) - length + 1], np.array([0, len(hashes)])
 
 
 def _alive(batch: pa.RecordBatch, units: Units, gram: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
@@ -147,27 +154,33 @@ def shared_keys(documents: DataFrame, units: Units, grams: tuple[int, ...], fold
     a window, so what is still crowded there is repeated and needs no comparison."""
     kind = documents.schema["doc_id"].dataType.simpleString()
 
-    def places(keys: Keys, only: int | None = None) -> DataFrame:
+    def places(keys: Keys, wanted: int) -> DataFrame:
         def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in arrays.slices(batches):
                 hashes, offsets = units.split(*arrays.text_bytes(batch.column("text")))
-                for gram, least, all_grams in keys.levels(hashes, offsets, units.length):
-                    if only in (None, gram):
+                for gram, least, all_grams, at in keys.levels(hashes, offsets, units.length):
+                    if gram == wanted:
                         chosen = _anchor_places(least, all_grams, units.length, gram)
-                        text = np.searchsorted(offsets, chosen, side="right") - 1
+                        text = np.searchsorted(offsets, at[chosen], side="right") - 1
                         yield pa.record_batch([pa.array(all_grams[chosen].view(np.int64)), batch.column("doc_id").take(pa.array(text))], ["anchor", "doc_id"])
 
         return documents.mapInArrow(anchors, f"anchor long, doc_id {kind}")
 
-    keys, repeated = Keys(grams), None
+    keys, levels = Keys(grams), []
     for gram in grams:
-        counted = materialise(places(keys, gram).groupBy("anchor").count().where("count > 1"), folder)
-        repeated = counted if repeated is None else repeated.union(counted)
+        # Written once, so that the texts are not hashed again to find each one's shared keys.
+        found = materialise(places(keys, gram), folder)
+        counted = materialise(found.groupBy("anchor").count().where("count > 1"), folder)
         crowded = crowded_anchors(counted) if gram < units.length else []
         if not len(crowded):
+            levels.append((found, counted))
             break
         keys = Keys(grams, (*keys.crowded, crowded))
-    return places(keys).join(repeated.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")), keys
+        # As few as the numbers in ``crowded``.
+        common = F.broadcast(counted.where(F.col("count") > MOST_PLACES))
+        levels.append((found.join(common, "anchor", "left_anti"), counted))
+    found, repeated = (reduce(DataFrame.union, tables) for tables in zip(*levels))
+    return found.join(repeated.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")), keys
 
 
 def shared_runs(documents: DataFrame, units: Units, keys: Keys, content: Callable[..., list[bytes]] | None = None) -> DataFrame:
@@ -185,24 +198,27 @@ def shared_runs(documents: DataFrame, units: Units, keys: Keys, content: Callabl
         for batch in arrays.slices(batches):
             hashes, offsets = units.split(*arrays.text_bytes(batch.column("text")))
             least = np.zeros(max(0, len(hashes) - units.length + 1), np.uint64)
-            for gram, own, _ in keys.levels(hashes, offsets, units.length):
+            for gram, own, _, at in keys.levels(hashes, offsets, units.length):
                 if gram in keys.grams[:keys.counted]:
                     own = np.where((own > 0) & _known(own, batch), own, 0)
-                least |= own if gram < units.length else np.where(own > 0, np.uint64(REPEATED), np.uint64(0))
+                keyed = np.flatnonzero(own)
+                least[at[keyed]] = own[keyed] if gram < units.length else REPEATED
             if not least.any():
                 continue
-            text = np.searchsorted(offsets, np.arange(len(least)), side="right") - 1
-            borders = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (text[1:] != text[:-1])])
+            first = np.r_[True, least[1:] != least[:-1]]
+            first[offsets[offsets < len(least)]] = True
+            borders = np.flatnonzero(first)
             sizes = np.diff(np.append(borders, len(least)))
             starts, sizes = borders[least[borders] > 0], sizes[least[borders] > 0]
+            text = pa.array(np.searchsorted(offsets, starts, side="right") - 1)
             digest = arrays.span_hash(arrays.prefix_hash(hashes), starts, starts + sizes + units.length - 1)
             yield pa.record_batch(
                 [
                     pa.array(least[starts].view(np.int64)),
                     pa.array(digest.view(np.int64)),
-                    batch.column("doc_id").take(pa.array(text[starts])),
-                    batch.column("row").take(pa.array(text[starts])),
-                    pa.array((starts - offsets[text[starts]]).astype(np.int32)),
+                    batch.column("doc_id").take(text),
+                    batch.column("row").take(text),
+                    pa.array((starts - offsets[text.to_numpy()]).astype(np.int32)),
                     pa.array(sizes.astype(np.int32)),
                     pa.array(content(batch, hashes, starts, sizes), pa.binary()) if content else pa.nulls(len(starts), pa.binary()),
                 ],

@@ -68,6 +68,18 @@ def same_prefix(text: bytes, one: np.ndarray, two: np.ndarray, length: int) -> n
     return same
 
 
+def may_repeat(text: bytes, wanted: np.ndarray, length: int) -> np.ndarray:
+    """The wanted suffixes without those whose first ``length`` bytes begin or end like no
+    other's: a string occurs twice only if both of its ends do."""
+    eights = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
+    starts = np.flatnonzero(wanted)
+    ends = arrays.mix(eights[starts] + arrays.mix(eights[starts + length - 8]))
+    slots = (ends >> np.uint64(64 - max(1, 4 * len(starts)).bit_length())).astype(np.int64)
+    left = np.zeros(len(wanted), bool)
+    left[starts[np.bincount(slots)[slots] > 1]] = True
+    return left
+
+
 def repeated_starts(pieces: list[bytes], sizes: list[int], length: int) -> list[np.ndarray]:
     """For each piece, which of its first ``sizes`` strings of ``length`` bytes start
     anywhere else in the pieces as well."""
@@ -76,7 +88,7 @@ def repeated_starts(pieces: list[bytes], sizes: list[int], length: int) -> list[
     wanted = np.zeros(len(text), bool)
     for offset, size in zip(offsets.tolist(), sizes):
         wanted[offset:offset + size] = True
-    order = sorted_suffixes(text, wanted, length)
+    order = sorted_suffixes(text, may_repeat(text, wanted, length), length)
     same = same_prefix(text, order[:-1], order[1:], length)
     found = np.zeros(len(text), bool)
     found[order[:-1][same]] = True

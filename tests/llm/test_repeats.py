@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -163,3 +164,46 @@ def test_ids_that_repeat(spark):
     want = brute_words([(i, d[2]) for i, d in enumerate(documents)], 20)
     got = [(r["doc_id"], r["kept"]) for r in remove_earlier_passages(frame).collect()]
     assert sorted(got) == sorted((r["doc_id"], want[place[r["doc_id"], r["row"]]][2]) for r in rows)
+
+
+def test_longer_keys_are_only_looked_for_where_a_window_needs_one(monkeypatch):
+    """Made-up numbers for the units of 30 texts; two stretches are in many of them."""
+    rnd = np.random.default_rng(2)
+    noise = lambda n: rnd.integers(1, 1 << 63, n, dtype=np.uint64)
+    line, longer = noise(9), noise(16)
+    texts = [np.concatenate((noise(rnd.integers(0, 300)), (line, longer, noise(3))[i % 3], noise(rnd.integers(0, 90)))) for i in range(30)]
+    hashes, offsets = np.concatenate(texts), np.cumsum([0, *map(len, texts)])
+    length, grams = 20, (4, 12, 20)
+    every = [passages.window_anchors(hashes, offsets, length, gram) for gram in grams]
+
+    want, crowded, left = [], [], every[0][1]
+    for least, _, _ in every:
+        values, counts = np.unique(least[left], return_counts=True)
+        more = left & np.isin(least, values[counts > 20]) & (len(want) < 2)
+        want.append(np.where(left & ~more, least, 0))
+        crowded.append(values[counts > 20])
+        left = more
+
+    looked_at, anchors = [], passages.window_anchors
+    monkeypatch.setattr(passages, "window_anchors", lambda h, *rest: looked_at.append(len(h)) or anchors(h, *rest))
+    got = list(passages.Keys(grams, tuple(crowded[:2])).levels(hashes, offsets, length))
+    for (gram, least, all_grams, at), keys, (_, _, whole) in zip(got, want, every, strict=True):
+        placed = np.zeros(len(keys), np.uint64)
+        placed[at[:len(least)]] = least
+        assert (placed == keys).all() and keys.any()
+        chosen = passages._anchor_places(least, all_grams, length, gram)
+        assert at[chosen].tolist() == passages._anchor_places(keys, whole, length, gram).tolist()
+    assert looked_at[0] == len(hashes) and looked_at[1] < len(hashes) / 2
+
+
+def test_only_strings_whose_ends_occur_again_are_sorted(monkeypatch):
+    """Made-up text: a passage that stands in two pieces amid bytes that occur once."""
+    rnd = random.Random(13)
+    noise = lambda n: bytes(rnd.randrange(97, 123) for _ in range(n))
+    passage = noise(260)
+    pieces = [noise(500) + passage + noise(500), noise(70) + passage + noise(900), noise(1200)]
+    handed, ordered = [], suffix_dedup.sorted_suffixes
+    monkeypatch.setattr(suffix_dedup, "sorted_suffixes", lambda text, wanted, depth: handed.append(int(wanted.sum())) or ordered(text, wanted, depth))
+    found = suffix_dedup.repeated_starts(pieces, [len(p) - 199 for p in pieces], 200)
+    assert [np.flatnonzero(f).tolist() for f in found] == [list(range(500, 561)), list(range(70, 131)), []]
+    assert 122 <= handed[0] < 1000
